@@ -11,23 +11,397 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebooks.sources import load_tables
+from closebooks.sources.configs import ExtractConfig, ScopeRule, Selection, SegmentRange
 
-#: Defaults shared by the jobs: the close date, run time and global currency.
+#: Defaults shared by the jobs: the close date, run time, instance and global currency.
 TODAY = date(2025, 1, 10)
 RUN_TS = datetime(2025, 1, 10, 14, 5, 9)
 GLOBAL_CURRENCY = "USD"
 INSTANCE = "ERP1"
+RATE_DATE = date(2024, 12, 31)
+CLOSE_PERIOD = "Dec-24"
+
+#: Example selection rules over chart 101: companies 01-03 with accounts
+#: 1000-2999 except 2990 and 2100, plus every account up to 1000.
+EXAMPLE_RULES = (
+    ScopeRule.of("r1", segment1=SegmentRange("01", "03"),
+                 segment3=SegmentRange("1000", "2999", "2990,,2100")),
+    ScopeRule.of("r2", segment3=SegmentRange(None, "1000")),
+)
 
 
 def _tables(spark: SparkSession, location: str):
     return load_tables(spark, location)
 
 
+# --- accounts and scope -------------------------------------------------------
+
+def account_scope(spark: SparkSession, location: str) -> DataFrame:
+    """Accounts of chart 101 selected by the example rules."""
+    from closebooks.operators.scope import account_scope as scope
+
+    t = _tables(spark, location)
+    return scope(t.gl_code_combinations, EXAMPLE_RULES, chart=101).select(
+        "code_combination_id", "chart_of_accounts_id", "concatenated_segments")
+
+
+def account_scope_balance_sheet(spark: SparkSession, location: str) -> DataFrame:
+    """Asset, liability and equity accounts of every chart under one open rule."""
+    from closebooks.operators.scope import account_scope as scope
+
+    t = _tables(spark, location)
+    return scope(t.gl_code_combinations, balance_sheet_only=True).select(
+        "code_combination_id", "chart_of_accounts_id", "account_type")
+
+
+def natural_account_values(spark: SparkSession, location: str) -> DataFrame:
+    """Natural-account position and value of every account."""
+    from closebooks.operators.accounts import natural_account_values as run
+
+    t = _tables(spark, location)
+    return run(t.gl_code_combinations, t.gl_ledgers)
+
+
+def account_descriptions(spark: SparkSession, location: str) -> DataFrame:
+    """Description of every account's natural-account value (language US)."""
+    from closebooks.operators.accounts import account_descriptions as run
+
+    t = _tables(spark, location)
+    return run(t.gl_code_combinations, t.gl_ledgers, t.gl_segment_values).select(
+        "code_combination_id", "natural_account", "accountdescription")
+
+
+def segment_catalog(spark: SparkSession, location: str) -> DataFrame:
+    """Display labels of segments 1-4 of each ledger's chart."""
+    from closebooks.operators.accounts import segment_catalog as run
+
+    return run(_tables(spark, location).gl_ledgers)
+
+
+def clean_fields(spark: SparkSession, location: str) -> DataFrame:
+    """Segment values without leading zeros and descriptions without symbols."""
+    from closebooks.functions.text import strip_special, strip_zeros
+
+    sv = _tables(spark, location).gl_segment_values
+    return sv.select("flex_value_set_id", "flex_value", "language",
+                     strip_zeros("flex_value").alias("stripped_value"),
+                     strip_special("description").alias("clean_description"))
+
+
+def fixed_descriptions(spark: SparkSession, location: str) -> DataFrame:
+    """Account descriptions as 50-character fields, plain and cleaned."""
+    from closebooks.functions.text import fixed_description
+    from closebooks.operators.accounts import account_descriptions as run
+
+    t = _tables(spark, location)
+    d = run(t.gl_code_combinations, t.gl_ledgers, t.gl_segment_values)
+    return d.select("code_combination_id",
+                    fixed_description("accountdescription").alias("fixed"),
+                    fixed_description("accountdescription", clean=True).alias("fixed_clean"))
+
+
+# --- calendars, currencies, rates --------------------------------------------
+
+def ledger_currencies(spark: SparkSession, location: str) -> DataFrame:
+    from closebooks.operators.currency import ledger_currencies as run
+
+    return run(_tables(spark, location).gl_ledgers, GLOBAL_CURRENCY)
+
+
+def period_by_name(spark: SparkSession, location: str) -> DataFrame:
+    """Calendar details of every (ledger, period name) found in journals or balances."""
+    from closebooks.operators.periods import period_by_name as run
+    from closebooks.operators.validation import requests_from_facts
+
+    t = _tables(spark, location)
+    req = requests_from_facts(t.gl_je_headers, t.gl_balances)
+    return run(req, t.gl_ledgers, t.gl_periods)
+
+
+def period_by_cutoff(spark: SparkSession, location: str) -> DataFrame:
+    """Period holding the close date minus 0, 10, 40 and 400 days per ledger."""
+    from closebooks.operators.periods import period_by_cutoff as run
+
+    t = _tables(spark, location)
+    return run(t.gl_ledgers, t.gl_periods, TODAY, (0, 10, 40, 400))
+
+
+def period_of_date(spark: SparkSession, location: str) -> DataFrame:
+    """Period of every journal line's effective date against its journal's period."""
+    from closebooks.operators.journals import unique_lines
+    from closebooks.operators.periods import period_of_date as run
+
+    t = _tables(spark, location)
+    return run(unique_lines(t.gl_je_lines), t.gl_je_headers, t.gl_ledgers, t.gl_periods)
+
+
+def conversion_rate_lookup(spark: SparkSession, location: str) -> DataFrame:
+    """Rate from each ledger currency to USD at every period end of 2019-2024."""
+    from closebooks.operators.currency import conversion_rate_lookup as run
+
+    t = _tables(spark, location)
+    return run(t.gl_ledgers, t.gl_periods, t.gl_daily_rates, GLOBAL_CURRENCY)
+
+
+def latest_rates(spark: SparkSession, location: str) -> DataFrame:
+    from closebooks.operators.currency import latest_rates as run
+
+    return run(_tables(spark, location).gl_daily_rates, RATE_DATE)
+
+
+def missing_inverse_pairs(spark: SparkSession, location: str) -> DataFrame:
+    from closebooks.operators.currency import missing_inverse_pairs as run
+
+    return run(_tables(spark, location).gl_daily_rates)
+
+
+def exchange_rate_extract(spark: SparkSession, location: str) -> DataFrame:
+    """Corporate rate snapshot as of 2024-12-31 with missing inverses."""
+    from closebooks.operators.currency import rate_snapshot
+
+    return rate_snapshot(_tables(spark, location).gl_daily_rates, RATE_DATE, "Corporate",
+                         "Corporate")
+
+
+def exchange_rate_extract_month_end(spark: SparkSession, location: str) -> DataFrame:
+    """Corporate snapshot at the month end before the base date 2025-01-15."""
+    from closebooks.operators.currency import effective_date, rate_snapshot
+
+    eff = effective_date(date(2025, 1, 15), "LAST", TODAY)
+    return rate_snapshot(_tables(spark, location).gl_daily_rates, eff, "Corporate", "Corporate")
+
+
+def exchange_rate_extract_all_types(spark: SparkSession, location: str) -> DataFrame:
+    """Snapshot of every type whose display name equals its code."""
+    from closebooks.operators.currency import rate_snapshot
+
+    return rate_snapshot(_tables(spark, location).gl_daily_rates, RATE_DATE, None)
+
+
+def line_rates_as_of(spark: SparkSession, location: str) -> DataFrame:
+    """Latest Corporate quote per foreign-currency journal line."""
+    from closebooks.operators.currency import line_rates_as_of as run
+    from closebooks.operators.journals import unique_lines
+
+    t = _tables(spark, location)
+    return run(unique_lines(t.gl_je_lines), t.gl_je_headers, t.gl_ledgers, t.gl_daily_rates)
+
+
+def format_amounts(spark: SparkSession, location: str) -> DataFrame:
+    """Journal line amounts under the 10.2 and 14.2 masks."""
+    from closebooks.functions.formats import format_amount
+    from closebooks.operators.journals import signed_amount, unique_lines
+
+    t = _tables(spark, location)
+    amt = F.round(signed_amount("accounted_dr", "accounted_cr"), 2).cast("decimal(20,2)")
+    return unique_lines(t.gl_je_lines).select(
+        "je_header_id", "je_line_num", amt.alias("amount"),
+        format_amount(amt, 10, 2).alias("text_10_2"),
+        format_amount(amt, 14, 2).alias("text_14_2"))
+
+
+def format_dates(spark: SparkSession, location: str) -> DataFrame:
+    """Period end dates under every date mask, and the two-digit period label."""
+    from closebooks.functions.formats import format_date, period_label
+
+    p = _tables(spark, location).gl_periods.dropDuplicates(["period_set_name", "period_name"])
+    return p.select("period_set_name", "period_name",
+                    format_date("end_date", "MM/DD/YYYY").alias("mdy_slash"),
+                    format_date("end_date", "MMDDYYYY").alias("mdy"),
+                    format_date("end_date", "DD/MM/YYYY").alias("dmy_slash"),
+                    format_date("end_date", "DDMMYYYY").alias("dmy"),
+                    period_label("period_num").alias("period_label"))
+
+
+# --- data quality and reconciliation -----------------------------------------
+
+def load_accounting_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Rows read and '' fields turned into NULL per table, after schema checks."""
+    from closebooks.sources.tables import load_report
+
+    return load_report(spark, location)
+
+
+def journal_line_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    from closebooks.operators.quality import journal_line_quarantine as run
+
+    t = _tables(spark, location)
+    return run(t.gl_je_lines, t.gl_je_headers, t.gl_code_combinations)
+
+
+def trial_balance_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    from closebooks.operators.quality import trial_balance_quarantine as run
+
+    return run(_tables(spark, location).xla_trial_balances)
+
+
+def balance_roll_forward_check(spark: SparkSession, location: str) -> DataFrame:
+    from closebooks.operators.quality import balance_roll_forward_check as run
+
+    return run(_tables(spark, location).gl_balances)
+
+
+def balances_from_journals(spark: SparkSession, location: str) -> DataFrame:
+    from closebooks.plans.reconciliation import balances_from_journals as run
+
+    t = _tables(spark, location)
+    return run(t.gl_je_lines, t.gl_je_headers, t.gl_ledgers, t.gl_periods)
+
+
+def balance_journal_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    from closebooks.plans.reconciliation import balance_journal_reconciliation as run
+
+    t = _tables(spark, location)
+    return run(t.gl_balances, t.gl_je_headers, t.gl_je_lines)
+
+
+def ap_subledger_gl_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    from closebooks.plans.reconciliation import ap_subledger_gl_reconciliation as run
+    from closebooks.plans.reconciliation import closing_requests
+
+    t = _tables(spark, location)
+    req = closing_requests(t.gl_ledgers, t.gl_periods).select("ledger_id", "period_name",
+                                                               "end_date")
+    return run(t.xla_trial_balances, t.gl_balances, t.gl_ledgers, req)
+
+
+# --- GL balances ----------------------------------------------------------------
+
 def gl_balance_extract(spark: SparkSession, location: str) -> DataFrame:
     """Closing GL balance per ledger, period, segment 1, natural account,
     description and currency, in global, local and transaction currency."""
     from closebooks.plans.gl_balances import gl_balance_extract as run
 
     return run(_tables(spark, location))
+
+
+def gl_balance_extract_non_summary(spark: SparkSession, location: str) -> DataFrame:
+    from closebooks.plans.gl_balances import gl_balance_extract as run
+
+    return run(_tables(spark, location), non_summary=True)
+
+
+def gl_balance_extract_non_summary_quirks(spark: SparkSession, location: str) -> DataFrame:
+    from closebooks.plans.gl_balances import gl_balance_extract as run
+
+    return run(_tables(spark, location), non_summary=True, reference_quirks=True).drop(
+        "fiscalyear", "period", "periodenddate", "ccy1", "ccy2")
+
+
+def gl_balance_hidden_segments(spark: SparkSession, location: str) -> DataFrame:
+    """GL balances with only segment 1 displayed."""
+    from closebooks.plans.gl_balances import gl_balances
+
+    cfg = ExtractConfig(selection=(Selection(1, "segment1", "segment1"),))
+    return gl_balances(_tables(spark, location), cfg).drop("periodenddate")
+
+
+def gl_balance_extract_by_cutoff(spark: SparkSession, location: str) -> DataFrame:
+    """GL balances of the period holding the close date minus 40 days."""
+    from closebooks.plans.by_cutoff import gl_balances_by_cutoff
+
+    return gl_balances_by_cutoff(_tables(spark, location), TODAY, 40).select(
+        "ledger_id", "period_name", "segment1", "natural_account", "accountdescription",
+        "ccy1amt", "ccy2amt", "ccy3", "ccy3amt")
+
+
+def gl_balance_extract_layout_options(spark: SparkSession, location: str) -> DataFrame:
+    """GL balances with a constant column, the ledger, the period end and cleaned segments."""
+    from closebooks.plans.gl_balances import gl_balances
+    from closebooks.sinks.layout import apply_layout
+
+    cfg = ExtractConfig(
+        selection=(Selection(1, "segment1", "segment1", strip_zeros=True),
+                   Selection(2, "natural_account", "natural_account", strip_special=True),
+                   Selection(10, "custom", "entity_tag", text="CLOSE-Q4")),
+        show_ledger=True, show_period_end=True)
+    df = gl_balances(_tables(spark, location), cfg)
+    return apply_layout(df, cfg).select(
+        "segment1", "natural_account", "entity_tag", "ledger", "period_name",
+        "accountdescription", "periodenddate", "ccy3", "ccy1amt", "ccy2amt", "ccy3amt")
+
+
+# --- GL transactions -----------------------------------------------------------
+
+def gl_transaction_extract(spark: SparkSession, location: str) -> DataFrame:
+    """Posted actual journal lines of every ledger and period in three currencies."""
+    from closebooks.plans.gl_transactions import gl_transaction_extract as run
+
+    return run(_tables(spark, location))
+
+
+def gl_transaction_extract_all_types(spark: SparkSession, location: str) -> DataFrame:
+    from closebooks.plans.gl_transactions import gl_transaction_extract_all_types as run
+
+    return run(_tables(spark, location))
+
+
+#: Extra columns of the example transaction extract, in output order.
+EXAMPLE_EXTRAS = ("je_category", "je_source", "journal_name", "line_description", "tax_code",
+                  "invoice_identifier", "reversal_period", "batch_name")
+
+
+def gl_transaction_extract_extras(spark: SparkSession, location: str) -> DataFrame:
+    from closebooks.plans.gl_transactions import gl_transactions
+
+    df = gl_transactions(_tables(spark, location), ExtractConfig(extras=EXAMPLE_EXTRAS))
+    return df.select("documentnumber", "je_line_num", "ledger_id", "period_name", "ccy1amt",
+                     "ccy2amt", "ccy3amt", *EXAMPLE_EXTRAS)
+
+
+def gl_transaction_extract_by_cutoff(spark: SparkSession, location: str) -> DataFrame:
+    """Journal lines of the period named by the close date minus 40 days."""
+    from closebooks.plans.by_cutoff import gl_transactions_by_cutoff
+
+    return gl_transactions_by_cutoff(_tables(spark, location), TODAY, 40).select(
+        "documentnumber", "je_line_num", "ledger_id", "period_name", "ccy1amt", "ccy2amt",
+        "ccy3amt")
+
+
+# --- subledgers ------------------------------------------------------------------
+
+def ap_balance_extract(spark: SparkSession, location: str) -> DataFrame:
+    from closebooks.plans.subledgers import ap_balance_extract as run
+
+    return run(_tables(spark, location))
+
+
+def ap_open_items(spark: SparkSession, location: str) -> DataFrame:
+    from closebooks.plans.subledgers import ap_open_items as run
+
+    return run(_tables(spark, location).xla_trial_balances, RATE_DATE)
+
+
+def ap_open_balance_extract(spark: SparkSession, location: str) -> DataFrame:
+    from closebooks.plans.subledgers import ap_open_balance_extract as run
+
+    return run(_tables(spark, location))
+
+
+def ar_balance_extract(spark: SparkSession, location: str) -> DataFrame:
+    from closebooks.plans.subledgers import ar_balance_extract as run
+
+    return run(_tables(spark, location))
+
+
+def ar_balance_extract_quirks(spark: SparkSession, location: str) -> DataFrame:
+    from closebooks.plans.subledgers import ar_balance_extract as run
+
+    return run(_tables(spark, location), reference_quirks=True).drop("fiscalyear", "period")
+
+
+def fixed_asset_extract(spark: SparkSession, location: str) -> DataFrame:
+    from closebooks.plans.subledgers import fixed_asset_extract as run
+
+    return run(_tables(spark, location), ExtractConfig(period_name=CLOSE_PERIOD))
+
+
+def fixed_asset_extract_filtered(spark: SparkSession, location: str) -> DataFrame:
+    """Assets of book CORP-NW-US, class CORPORATE, asset classes 1500-1599."""
+    from closebooks.plans.subledgers import fixed_asset_extract as run
+
+    return run(_tables(spark, location), ExtractConfig(period_name=CLOSE_PERIOD),
+               book_type_code="CORP-NW-US", book_class="CORPORATE", class_range=(1500, 1599))

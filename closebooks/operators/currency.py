@@ -202,10 +202,9 @@ def daily_asof(quotes: DataFrame, keys: list[str], date_col: str, value_col: str
                                 F.max_by(F.struct(F.col("_d").alias("d"), F.col("_v").alias("v")),
                                          "_d").alias("_last_quote"))
     days = span.select(*keys, F.explode(F.sequence("_first", "_last")).alias("_day"))
-    filled = days.join(q, [*[days[k] == q[k] for k in keys], days["_day"] == q["_d"]], "left") \
-        .select(*[days[k] for k in keys], "_day",
-                F.when(q["_d"].isNotNull(), F.struct(q["_d"].alias("d"), q["_v"].alias("v")))
-                .alias("_q"))
+    q_day = q.select(*keys, F.col("_d").alias("_day"),
+                     F.struct(F.col("_d").alias("d"), F.col("_v").alias("v")).alias("_q"))
+    filled = days.join(q_day, [*keys, "_day"], "left")
     w = (Window.partitionBy(*keys).orderBy("_day")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     daily = filled.select(*keys, "_day", F.last("_q", ignorenulls=True).over(w).alias("_carried"))

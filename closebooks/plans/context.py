@@ -11,6 +11,7 @@ a filter on the requested period reaches the fact scan through the join.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,13 +69,17 @@ def run_context(ledgers: DataFrame, periods: DataFrame, rates: DataFrame,
               .when(F.col("local_currency").isNull(), F.lit("LOCAL_CURRENCY_CODE_"))
               .when(F.col("rate").isNull(), F.lit("CONVERSION_RATE_NOT_FOUND"))
               .otherwise(F.lit("OK")))
-    return out.select(
+    ctx = out.select(
         "ledger_id", "period_name", "ledger_name", "chart_of_accounts_id", "period_set_name",
         "period_year", "period_num", "start_date", "end_date", "is_adjusting",
         "local_currency", "global_currency",
         F.when(status == "OK", F.col("rate")).alias("rate"),
         F.when(status == "OK", F.col("tier")).alias("rate_tier"),
         status.alias("status"))
+    # The context is tiny (ledgers x periods) and read by several branches of
+    # an extract's plan; keeping it on the executors computes it once.  A lost
+    # block is recomputed from its lineage.
+    return ctx.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def ok_context(ctx: DataFrame) -> DataFrame:
