@@ -405,3 +405,122 @@ def fixed_asset_extract_filtered(spark: SparkSession, location: str) -> DataFram
 
     return run(_tables(spark, location), ExtractConfig(period_name=CLOSE_PERIOD),
                book_type_code="CORP-NW-US", book_class="CORPORATE", class_range=(1500, 1599))
+
+
+# --- delivery --------------------------------------------------------------------
+
+#: Payload envelope ids and the submitter recorded in manifests.
+AID, SID, SUBMITTER, RUN_ID = "A1", "S1", "CLOSE_BATCH", "RUN1"
+
+
+def rendered_lines(spark: SparkSession, location: str) -> DataFrame:
+    """GL balance extract as numbered tab-delimited lines per ledger and period."""
+    from closebooks.plans.gl_balances import gl_balance_extract as run
+    from closebooks.sinks.render import rendered_gl_balance_lines
+
+    return rendered_gl_balance_lines(run(_tables(spark, location)))
+
+
+def delimited_files(spark: SparkSession, location: str) -> DataFrame:
+    """One CRLF file per ledger and period, read back line by line."""
+    from closebooks.plans.delivery import delimited_files as run
+    from closebooks.plans.gl_balances import gl_balance_extract
+    from closebooks.session import new_work_dir
+
+    out = new_work_dir(spark, "gl-balance-files")
+    return run(gl_balance_extract(_tables(spark, location)), out, INSTANCE, RUN_TS)
+
+
+def run_manifest(spark: SparkSession, location: str) -> DataFrame:
+    """Row count and output file per GL balance request."""
+    from closebooks.operators.validation import requests_from_facts
+    from closebooks.plans.delivery import gl_balance_file_name
+    from closebooks.plans.gl_balances import gl_balance_extract
+    from closebooks.sinks.outbox import run_manifest as manifest
+
+    t = _tables(spark, location)
+    return manifest(requests_from_facts(t.gl_balances), gl_balance_extract(t),
+                    gl_balance_file_name(INSTANCE, RUN_TS), RUN_TS, SUBMITTER)
+
+
+def json_payloads(spark: SparkSession, location: str) -> DataFrame:
+    """GL balance payloads of at most 5,000 rows, stored as ENC_J_ files."""
+    from closebooks.plans.delivery import config_code, gl_balance_payloads, \
+        write_payload_files
+    from closebooks.plans.gl_balances import gl_balance_extract
+    from closebooks.session import new_work_dir
+
+    payloads = gl_balance_payloads(gl_balance_extract(_tables(spark, location)), aid=AID,
+                                   sid=SID).persist()
+    write_payload_files(payloads, new_work_dir(spark, "gl-balance-json"), "ENC_J_",
+                        config_code("GLB"), RUN_TS)
+    return payloads
+
+
+def gl_transaction_payloads(spark: SparkSession, location: str) -> DataFrame:
+    """Journal line payloads with extra columns and a numeric batch id."""
+    from closebooks.plans.delivery import gl_transaction_payloads as run
+    from closebooks.plans.gl_transactions import gl_transactions
+
+    df = gl_transactions(_tables(spark, location), ExtractConfig(extras=EXAMPLE_EXTRAS))
+    return run(df, list(EXAMPLE_EXTRAS), RUN_TS, aid=AID, sid=SID)
+
+
+def exchange_rate_payloads(spark: SparkSession, location: str) -> DataFrame:
+    """The Corporate rate snapshot as one payload, stored as a text file."""
+    from closebooks.operators.currency import rate_snapshot
+    from closebooks.plans.delivery import exchange_rate_payload, write_payload_files
+    from closebooks.session import new_work_dir
+
+    snap = rate_snapshot(_tables(spark, location).gl_daily_rates, RATE_DATE, "Corporate",
+                         "Corporate")
+    if snap.limit(1).count() == 0:
+        raise RuntimeError("exchange rate snapshot is empty; no payload sent")
+    payload = exchange_rate_payload(snap, "FX-CORP_API", aid=AID, sid=SID).persist()
+    write_payload_files(payload.withColumn("chunk", F.lit(0)),
+                        new_work_dir(spark, "fx-json"), "ENC_J_", F.lit("FX-CORP"), RUN_TS)
+    return payload
+
+
+def encrypted_payloads(spark: SparkSession, location: str) -> DataFrame:
+    """GL balance payloads with filedata encrypted under a fresh random key."""
+    import os
+
+    from closebooks.plans.delivery import config_code, gl_balance_payloads, \
+        write_payload_files
+    from closebooks.plans.gl_balances import gl_balance_extract
+    from closebooks.session import new_work_dir
+    from closebooks.sinks.payloads import encrypt_payloads
+
+    key = spark.createDataFrame([(bytearray(os.urandom(32)),)], "key binary")
+    payloads = gl_balance_payloads(gl_balance_extract(_tables(spark, location)), aid=AID,
+                                   sid=SID)
+    enc = encrypt_payloads(payloads, key).select("ledger_id", "period_name", "chunk",
+                                                 "payload", "encrypted").persist()
+    write_payload_files(enc, new_work_dir(spark, "gl-balance-enc"), "ENC_EJ_",
+                        config_code("GLB"), RUN_TS)
+    return enc
+
+
+def api_outbox(spark: SparkSession, location: str) -> DataFrame:
+    """GL balance payloads of run RUN1 appended to a fresh outbox."""
+    from closebooks.plans.delivery import config_code, gl_balance_payloads
+    from closebooks.plans.gl_balances import gl_balance_extract
+    from closebooks.session import new_work_dir
+    from closebooks.sinks.outbox import append_outbox, outbox_rows, read_outbox
+
+    payloads = gl_balance_payloads(gl_balance_extract(_tables(spark, location)), aid=AID,
+                                   sid=SID)
+    rows = outbox_rows(payloads, config_code("GLB"), "GLBALS", RUN_ID, RUN_TS)
+    path = new_work_dir(spark, "outbox") + "/outbox"
+    append_outbox(rows, path)
+    return read_outbox(spark, path)
+
+
+def close_batch_run(spark: SparkSession, location: str) -> DataFrame:
+    """Every extract type for every ledger in Dec-24, with files and a manifest."""
+    from closebooks.plans.close_batch import close_batch_run as run
+    from closebooks.session import new_work_dir
+
+    return run(_tables(spark, location), CLOSE_PERIOD, RUN_TS,
+               new_work_dir(spark, "close-batch"), INSTANCE, GLOBAL_CURRENCY)
