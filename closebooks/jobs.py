@@ -524,3 +524,45 @@ def close_batch_run(spark: SparkSession, location: str) -> DataFrame:
 
     return run(_tables(spark, location), CLOSE_PERIOD, RUN_TS,
                new_work_dir(spark, "close-batch"), INSTANCE, GLOBAL_CURRENCY)
+
+
+# --- streams ----------------------------------------------------------------------
+
+def gl_transaction_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Journal lines read as a file stream, each posted line delivered once."""
+    from closebooks.session import new_work_dir
+    from closebooks.streaming.runs import stream_transactions
+
+    work = new_work_dir(spark, "gl-stream")
+    df = stream_transactions(_tables(spark, location), ExtractConfig(), location,
+                             "gl_je_lines.parquet", work, f"{work}/checkpoint")
+    return df.select("documentnumber", "je_line_num", "ledger_id", "period_name",
+                     "postingdate", "ccy1amt", "ccy2amt", "ccy3amt")
+
+
+def ap_balance_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Payables balances kept from trial-balance rows read as a stream."""
+    from closebooks.session import new_work_dir
+    from closebooks.streaming.runs import stream_payables
+
+    work = new_work_dir(spark, "ap-stream")
+    df = stream_payables(_tables(spark, location), ExtractConfig(), location,
+                         "xla_trial_balances.parquet", work, f"{work}/checkpoint")
+    df = df.filter((F.col("local") != 0) & (F.col("trans") != 0))
+    from closebooks.plans.common import currency_columns
+
+    df = df.withColumn("ccy3", F.col("trx_currency_code"))
+    return df.select("ledger_id", "period_name", "code_combination_id",
+                     *currency_columns(F.col("local"), F.col("trans"), round3=False)).select(
+        "ledger_id", "period_name", "code_combination_id", "ccy1amt", "ccy2amt", "ccy3",
+        "ccy3amt")
+
+
+def exchange_rate_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Corporate rate snapshot as of 2024-12-31 kept from quotes read as a stream."""
+    from closebooks.session import new_work_dir
+    from closebooks.streaming.runs import stream_rate_snapshot
+
+    work = new_work_dir(spark, "fx-stream")
+    return stream_rate_snapshot(spark, location, "gl_daily_rates.parquet", work,
+                                f"{work}/checkpoint", RATE_DATE, "Corporate")

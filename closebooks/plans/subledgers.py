@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from closebooks.functions.predicates import optional_eq, optional_range, up_to_day, \
     up_to_midnight
 from closebooks.operators.accounts import account_descriptions
-from closebooks.operators.cumulative import cumulative_sums, cut_day
+from closebooks.operators.cumulative import assign_buckets, cumulative_sums, cut_day, \
+    running_balances
 from closebooks.plans.common import currency_columns, period_columns, scoped_accounts
 from closebooks.plans.context import ok_context, run_context
 from closebooks.plans.reconciliation import closing_requests
@@ -59,6 +60,44 @@ def _in_ledger_chart(facts: DataFrame, tables, accounts: DataFrame) -> DataFrame
                                                         "chart_of_accounts_id"])
 
 
+def _payables_facts(tables, config: ExtractConfig, tb: DataFrame) -> DataFrame:
+    """Payables rows with a date whose account is in scope and in the ledger's chart."""
+    accounts = _account_cols(tables, config, enabled_only=False, typed_only=False)
+    rows = tb.filter((F.col("source_application_id") == PAYABLES_APPLICATION)
+                     & F.col("gl_date").isNotNull())
+    return _in_ledger_chart(rows.select("ledger_id", "code_combination_id", "trx_currency_code",
+                                        "gl_date", "acctd_rounded_dr", "acctd_rounded_cr",
+                                        "entered_rounded_dr", "entered_rounded_cr"),
+                            tables, accounts.select("code_combination_id",
+                                                    "chart_of_accounts_id"))
+
+
+PAYABLES_KEYS = ["code_combination_id", "trx_currency_code"]
+
+
+def payables_bucket_sums(tables, config: ExtractConfig, tb: DataFrame,
+                         requests: DataFrame) -> DataFrame:
+    """Payables movements summed per account, currency and period bucket."""
+    facts = _payables_facts(tables, config, tb)
+    b = assign_buckets(facts, cut_day(F.col("gl_date")),
+                       requests.select("ledger_id", "end_date"))
+    return b.groupBy("ledger_id", *PAYABLES_KEYS, "_bucket_end").agg(
+        F.sum(_z("acctd_rounded_cr") - _z("acctd_rounded_dr")).alias("local"),
+        F.sum(_z("entered_rounded_cr") - _z("entered_rounded_dr")).alias("trans"))
+
+
+def payables_from_sums(tables, config: ExtractConfig, sums: DataFrame,
+                       requests: DataFrame) -> DataFrame:
+    """Balances at each period end from bucket sums (possibly from several batches)."""
+    merged = sums.groupBy("ledger_id", *PAYABLES_KEYS, "_bucket_end").agg(
+        F.sum("local").alias("local"), F.sum("trans").alias("trans"))
+    run = running_balances(merged, PAYABLES_KEYS, ["local", "trans"],
+                           requests.select("ledger_id", "period_name", "end_date"))
+    accounts = _account_cols(tables, config, enabled_only=False, typed_only=False)
+    return (run.join(requests, ["ledger_id", "period_name", "end_date"])
+            .join(accounts.drop("chart_of_accounts_id"), "code_combination_id"))
+
+
 def payables_balances(tables, config: ExtractConfig = ExtractConfig(),
                       requests: DataFrame | None = None) -> DataFrame:
     """Credits minus debits of payables rows accumulated to each period end.
@@ -67,21 +106,9 @@ def payables_balances(tables, config: ExtractConfig = ExtractConfig(),
     ``local``, ``trans`` and the context columns; both amounts NULL-safe.
     """
     req = requests if requests is not None else period_end_requests(tables, config)
-    accounts = _account_cols(tables, config, enabled_only=False, typed_only=False)
-    tb = tables.xla_trial_balances.filter(
-        (F.col("source_application_id") == PAYABLES_APPLICATION) & F.col("gl_date").isNotNull())
-    facts = _in_ledger_chart(tb.select("ledger_id", "code_combination_id", "trx_currency_code",
-                                       "gl_date", "acctd_rounded_dr", "acctd_rounded_cr",
-                                       "entered_rounded_dr", "entered_rounded_cr"),
-                             tables, accounts.select("code_combination_id",
-                                                     "chart_of_accounts_id"))
-    sums = cumulative_sums(
-        facts, cut_day(F.col("gl_date")), ["code_combination_id", "trx_currency_code"],
-        {"local": _z("acctd_rounded_cr") - _z("acctd_rounded_dr"),
-         "trans": _z("entered_rounded_cr") - _z("entered_rounded_dr")},
-        req.select("ledger_id", "period_name", "end_date"))
-    return (sums.join(req, ["ledger_id", "period_name", "end_date"])
-            .join(accounts.drop("chart_of_accounts_id"), "code_combination_id"))
+    req = req.persist(StorageLevel.MEMORY_AND_DISK)
+    sums = payables_bucket_sums(tables, config, tables.xla_trial_balances, req)
+    return payables_from_sums(tables, config, sums, req)
 
 
 AP_COLUMNS = ["ledger_id", "period_name", "code_combination_id", "segment1", "natural_account",
