@@ -43,30 +43,52 @@ def resolve_rates(requests: DataFrame, rates: DataFrame) -> DataFrame:
     largest quote.  An older tier-1 quote beats a newer tier-2 one.  A NULL or
     zero result is not found: rate, date and tier are NULL.
 
-    The requests are joined to the quotes of their pair in both directions on
-    ``date <= as_of`` and reduced with conditional ``max(struct(date, rate))``
-    per request; requests are dimension-sized (ledgers x periods), so the
-    join output is bounded by requests times quotes of one pair.
+    As-of by sorting, not by fan-out: quotes are reduced to one row per
+    (pair, date) holding the three tiers' candidates, requests are unioned
+    in as rows of their pair dated ``as_of`` (after that day's quotes), and a
+    running ``last(..., ignorenulls)`` per pair carries each tier's latest
+    candidate to the requests.  The work is linear in quotes plus requests.
     """
     req = requests.select("from_currency", "to_currency", "as_of").distinct()
-    q_cols = ["user_conversion_type", "conversion_date", "conversion_rate"]
-    direct = rates.select(F.col("from_currency").alias("_f"), F.col("to_currency").alias("_t"),
-                          *q_cols, F.lit(True).alias("_direct"))
-    reverse = rates.select(F.col("to_currency").alias("_f"), F.col("from_currency").alias("_t"),
-                           *q_cols, F.lit(False).alias("_direct"))
-    quotes = direct.unionByName(reverse)
-    j = req.join(quotes, (req["from_currency"] == quotes["_f"])
-                 & (req["to_currency"] == quotes["_t"])
-                 & (quotes["conversion_date"] <= req["as_of"]))
     d, r = F.col("conversion_date"), F.col("conversion_rate")
     is_pe = F.col("user_conversion_type").startswith(PERIOD_END_PREFIX)
-    agg = j.groupBy("from_currency", "to_currency", "as_of").agg(
-        F.max(F.when(F.col("_direct") & is_pe & r.isNotNull(),
-                     F.struct(d.alias("d"), F.round(r, 8).cast(RATE_TYPE).alias("r")))).alias("t1"),
-        F.max(F.when(F.col("_direct"), F.struct(d.alias("d"), r.cast(RATE_TYPE).alias("r"))))
-        .alias("t2"),
-        F.max(F.when(~F.col("_direct"), F.struct(d.alias("d"), r.alias("r")))).alias("t3"))
-    out = req.join(agg, ["from_currency", "to_currency", "as_of"], "left")
+    direct = rates.select(F.col("from_currency").alias("_f"), F.col("to_currency").alias("_t"),
+                          d.alias("_d"),
+                          F.when(is_pe & r.isNotNull(), F.round(r, 8)).alias("_pe"),
+                          r.alias("_any"), F.lit(True).alias("_is_direct"))
+    reverse = rates.select(F.col("to_currency").alias("_f"), F.col("from_currency").alias("_t"),
+                           d.alias("_d"), F.lit(None).cast("decimal(21,8)")
+                           .alias("_pe"), r.alias("_any"), F.lit(False).alias("_is_direct"))
+    per_day = direct.unionByName(reverse).groupBy("_f", "_t", "_d").agg(
+        F.max("_pe").alias("_pe"),
+        F.max(F.when(F.col("_is_direct"), F.col("_any"))).alias("_t2"),
+        F.max(F.col("_is_direct").cast("int")).alias("_has_direct"),
+        F.max(F.when(~F.col("_is_direct"), F.col("_any"))).alias("_t3"),
+        F.max((~F.col("_is_direct")).cast("int")).alias("_has_reverse"))
+    quotes = per_day.select(
+        "_f", "_t", "_d", F.lit(1).alias("_order"),
+        F.when(F.col("_pe").isNotNull(), F.struct(F.col("_d").alias("d"),
+                                                   F.col("_pe").cast(RATE_TYPE).alias("r")))
+        .alias("_s1"),
+        F.when(F.col("_has_direct") == 1, F.struct(F.col("_d").alias("d"),
+                                                    F.col("_t2").cast(RATE_TYPE).alias("r")))
+        .alias("_s2"),
+        F.when(F.col("_has_reverse") == 1, F.struct(F.col("_d").alias("d"),
+                                                     F.col("_t3").alias("r")))
+        .alias("_s3"))
+    asked = req.select(F.col("from_currency").alias("_f"), F.col("to_currency").alias("_t"),
+                       F.col("as_of").alias("_d"), F.lit(2).alias("_order"),
+                       *[F.lit(None).cast(quotes.schema[c].dataType).alias(c)
+                         for c in ("_s1", "_s2", "_s3")])
+    w = (Window.partitionBy("_f", "_t").orderBy("_d", "_order")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = quotes.unionByName(asked).select(
+        "_f", "_t", "_d", "_order",
+        F.last("_s1", ignorenulls=True).over(w).alias("t1"),
+        F.last("_s2", ignorenulls=True).over(w).alias("t2"),
+        F.last("_s3", ignorenulls=True).over(w).alias("t3")).filter(F.col("_order") == 2)
+    out = carried.select(F.col("_f").alias("from_currency"), F.col("_t").alias("to_currency"),
+                         F.col("_d").alias("as_of"), "t1", "t2", "t3")
     inverse = F.round(F.try_divide(F.lit(1).cast("decimal(1,0)"), F.col("t3.r")), 12)
     same = F.col("from_currency") == F.col("to_currency")
     tier = (F.when(same, F.lit(0)).when(F.col("t1").isNotNull(), F.lit(1))
