@@ -264,3 +264,50 @@ def line_rates_as_of(lines: DataFrame, headers: DataFrame, ledgers: DataFrame,
     return out.select("je_header_id", "je_line_num", "from_currency", "to_currency",
                       "effective_date", F.col("_asof.d").alias("rate_date"),
                       F.col("_asof.v").cast("decimal(20,12)").alias("rate"))
+
+
+# Reference SQL (DuckDB) of queries in this module, over the accounting tables.
+LATEST_RATES_SQL = """
+SELECT from_currency, to_currency, conversion_type, user_conversion_type, conversion_date,
+       conversion_rate
+FROM (SELECT *, max(conversion_date) OVER (PARTITION BY from_currency, to_currency) AS latest
+      FROM gl_daily_rates
+      WHERE length(from_currency) = 3 AND length(to_currency) = 3
+        AND conversion_date <= DATE '2024-12-31')
+WHERE conversion_date = latest
+"""
+
+MISSING_INVERSE_PAIRS_SQL = """
+SELECT r.from_currency, r.to_currency, count(*) AS quotes,
+       min(r.conversion_date) AS first_date, max(r.conversion_date) AS last_date
+FROM gl_daily_rates r
+WHERE length(r.from_currency) = 3 AND length(r.to_currency) = 3
+  AND NOT EXISTS (SELECT 1 FROM gl_daily_rates b
+                  WHERE b.from_currency = r.to_currency AND b.to_currency = r.from_currency)
+GROUP BY r.from_currency, r.to_currency
+"""
+
+EXCHANGE_RATE_EXTRACT_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, max(conversion_date) OVER (PARTITION BY from_currency, to_currency) AS l
+                 FROM gl_daily_rates
+                 WHERE length(from_currency) = 3 AND length(to_currency) = 3
+                   AND conversion_date <= DATE '2024-12-31')
+  WHERE conversion_date = l),
+kept AS (
+  SELECT from_currency AS fromcurrency, to_currency AS tocurrency,
+         CAST(round(conversion_rate, 8) AS DECIMAL(20,8)) AS exchangerate,
+         'Corporate' AS typeid
+  FROM latest WHERE user_conversion_type = 'Corporate'),
+inv AS (
+  SELECT k.tocurrency AS fromcurrency, k.fromcurrency AS tocurrency,
+         CAST(round(abs(CAST(1 AS DECIMAL(38,20)) / CAST(k.exchangerate AS DECIMAL(38,20))), 8)
+              AS DECIMAL(20,8)) AS exchangerate, k.typeid
+  FROM kept k
+  WHERE k.exchangerate IS NOT NULL AND k.exchangerate <> 0
+    AND NOT EXISTS (SELECT 1 FROM kept b WHERE b.fromcurrency = k.tocurrency
+                                         AND b.tocurrency = k.fromcurrency))
+SELECT DATE '2024-12-31' AS date, fromcurrency, tocurrency, exchangerate, typeid FROM kept
+UNION ALL
+SELECT DATE '2024-12-31' AS date, fromcurrency, tocurrency, exchangerate, typeid FROM inv
+"""

@@ -114,3 +114,16 @@ def balance_roll_forward_check(balances: DataFrame) -> DataFrame:
     return df.filter(F.col("_has_prev") & F.coalesce(bad, F.lit(True))).select(
         *series, "period_name", "begin_balance_dr", "begin_balance_cr", "expected_dr",
         "expected_cr")
+
+
+# Reference SQL (DuckDB): trial-balance rows no payables extract can use.
+TRIAL_BALANCE_QUARANTINE_SQL = """
+SELECT ledger_id, invoice_id, reason, count(*) AS rows FROM (
+  SELECT ledger_id, invoice_id,
+         CASE WHEN gl_date IS NULL THEN 'NO_DATE'
+              WHEN acctd_rounded_dr IS NULL AND acctd_rounded_cr IS NULL
+               AND entered_rounded_dr IS NULL AND entered_rounded_cr IS NULL THEN 'NO_AMOUNT'
+         END AS reason
+  FROM xla_trial_balances)
+WHERE reason IS NOT NULL GROUP BY ALL
+"""

@@ -188,3 +188,14 @@ acc AS (
 
 def context_sql(global_currency: str = "USD") -> str:
     return RUN_CONTEXT_SQL_CTES.replace("{G}", global_currency)
+
+
+# Reference SQL (DuckDB) of the conversion-rate lookup: every ledger and period of
+# its set ending in 2019-2024, ledger currency to USD.
+CONVERSION_RATE_LOOKUP_SQL = "WITH " + context_sql("USD") + """
+SELECT b.ledger_id, b.period_name, b.local_currency AS from_currency,
+       b.global_currency AS to_currency, r.rate_date, r.rate, CAST(r.tier AS INTEGER) AS tier
+FROM ctx_base b LEFT JOIN resolved r
+  ON r.f = b.local_currency AND r.t = b.global_currency AND r.d = b.end_date
+WHERE b.end_date BETWEEN DATE '2019-01-01' AND DATE '2024-12-31'
+"""

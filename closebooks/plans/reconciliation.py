@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebooks.functions.predicates import up_to_day
 from closebooks.operators.journals import lines_with_headers, signed_amount
 from closebooks.operators.periods import ledger_calendar
 
@@ -79,16 +78,18 @@ def ap_subledger_gl_reconciliation(tb: DataFrame, balances: DataFrame, ledgers:
     """Accumulated payables per liability account against the GL closing balance.
 
     ``requests`` has ``ledger_id, period_name, end_date``.  The subledger side
-    sums credits minus debits of payables rows up to each period end; the GL
-    side is the account's closing credit balance in ledger currency.
+    sums credits minus debits of payables rows up to each period end (bucket
+    sums and a running total, never rows times periods); the GL side is the
+    account's closing credit balance in ledger currency.
     """
+    from closebooks.operators.cumulative import cumulative_sums, cut_day
+
     keys = ["ledger_id", "period_name", "code_combination_id"]
-    ap = (tb.filter(F.col("source_application_id") == 200)
-          .join(requests, "ledger_id")
-          .filter(up_to_day("gl_date", F.col("end_date")))
-          .groupBy(*keys)
-          .agg((F.sum(_zero("acctd_rounded_cr")) - F.sum(_zero("acctd_rounded_dr")))
-               .alias("ap_amount")))
+    rows = tb.filter((F.col("source_application_id") == 200) & F.col("gl_date").isNotNull())
+    ap = cumulative_sums(rows, cut_day(F.col("gl_date")), ["code_combination_id"],
+                         {"ap_amount": _zero("acctd_rounded_cr") - _zero("acctd_rounded_dr")},
+                         requests.select("ledger_id", "period_name", "end_date")
+                         ).select(*keys, "ap_amount")
     led = ledgers.select("ledger_id", F.col("currency_code").alias("_ledger_ccy"))
     gl = (balances.filter(F.col("actual_flag") == "A")
           .join(led, "ledger_id")
@@ -112,3 +113,28 @@ def closing_requests(ledgers: DataFrame, periods: DataFrame, first: str = "2019-
                     & F.col("end_date").between(F.lit(first).cast("date"),
                                                 F.lit(last).cast("date")))
             .select("ledger_id", "period_name", "period_year", "period_num", "end_date"))
+
+
+# Reference SQL (DuckDB): balance net movement against posted actual journal lines.
+BALANCE_JOURNAL_RECONCILIATION_SQL = """
+WITH bal AS (
+  SELECT ledger_id, code_combination_id, period_name,
+         sum(coalesce(period_net_dr_beq, 0) - coalesce(period_net_cr_beq, 0)) AS balance_net
+  FROM gl_balances WHERE actual_flag = 'A' GROUP BY ALL),
+lines AS (
+  SELECT DISTINCT ON (je_header_id, je_line_num) * FROM gl_je_lines WHERE status = 'P'),
+jnl AS (
+  SELECT h.ledger_id, l.code_combination_id, h.period_name,
+         sum(coalesce(l.accounted_dr, 0) - coalesce(l.accounted_cr, 0)) AS journal_net
+  FROM lines l JOIN gl_je_headers h ON h.je_header_id = l.je_header_id
+  WHERE h.actual_flag = 'A' AND h.posted_date IS NOT NULL GROUP BY ALL)
+SELECT coalesce(b.ledger_id, j.ledger_id) AS ledger_id,
+       coalesce(b.code_combination_id, j.code_combination_id) AS code_combination_id,
+       coalesce(b.period_name, j.period_name) AS period_name,
+       CAST(coalesce(b.balance_net, 0) AS DECIMAL(30,4)) AS balance_net,
+       CAST(coalesce(j.journal_net, 0) AS DECIMAL(30,4)) AS journal_net,
+       CAST(coalesce(b.balance_net, 0) - coalesce(j.journal_net, 0) AS DECIMAL(30,4)) AS difference
+FROM bal b FULL OUTER JOIN jnl j
+  ON b.ledger_id = j.ledger_id AND b.code_combination_id = j.code_combination_id
+ AND b.period_name = j.period_name
+"""

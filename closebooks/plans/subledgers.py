@@ -306,3 +306,17 @@ def fixed_asset_extract(tables, config: ExtractConfig = ExtractConfig(period_nam
                     "accountdescription",
                     *currency_columns(F.col("local"), F.col("local"), round3=True)
                     ).select(*FA_COLUMNS)
+
+
+# Reference SQL (DuckDB): open payables as of 2024-12-31.
+AP_OPEN_ITEMS_SQL = """
+SELECT ledger_id, invoice_id, code_combination_id, trx_currency_code,
+       CAST(sum(coalesce(acctd_rounded_cr, 0)) - sum(coalesce(acctd_rounded_dr, 0)) AS DECIMAL(30,4))
+         AS remaining_acctd,
+       CAST(sum(coalesce(entered_rounded_cr, 0)) - sum(coalesce(entered_rounded_dr, 0)) AS DECIMAL(30,4))
+         AS remaining_entered
+FROM xla_trial_balances
+WHERE source_application_id = 200 AND gl_date < TIMESTAMP '2025-01-01 00:00:00'
+GROUP BY ALL
+HAVING remaining_acctd <> 0 OR remaining_entered <> 0
+"""
