@@ -76,6 +76,9 @@ def running_balances(bucketed_sums: DataFrame, keys: list[str], measures: list[s
     key's first bucket on, with the measures summed up to that period end and
     the request columns (``period_name``, ``end_date`` ...) attached.
     """
+    # The bucket sums feed two branches (series starts and the running sum);
+    # keeping them, much smaller than the facts, scans the facts once.
+    bucketed_sums = bucketed_sums.persist(StorageLevel.MEMORY_AND_DISK)
     series = (bucketed_sums.groupBy("ledger_id", *keys)
               .agg(F.min("_bucket_end").alias("_from")))
     dense = series.join(requests, "ledger_id").filter(F.col("end_date") >= F.col("_from"))
