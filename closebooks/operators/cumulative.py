@@ -81,7 +81,22 @@ def running_balances(bucketed_sums: DataFrame, keys: list[str], measures: list[s
     bucketed_sums = bucketed_sums.persist(StorageLevel.MEMORY_AND_DISK)
     series = (bucketed_sums.groupBy("ledger_id", *keys)
               .agg(F.min("_bucket_end").alias("_from")))
-    dense = series.join(requests, "ledger_id").filter(F.col("end_date") >= F.col("_from"))
+    # The series table is small but expands to one row per period: spread it
+    # over all shuffle partitions (a fixed count, so adaptive execution does
+    # not merge it into one task).  The running-sum window reuses this
+    # partitioning on (ledger, keys).
+    n = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    series = series.repartition(n, "ledger_id", *keys)
+    # Each series takes its ledger's period ends from a small per-ledger list
+    # and explodes the ones from its first bucket on, inside its own partition.
+    req_cols = [c for c in requests.columns if c != "ledger_id"]
+    calendars = requests.groupBy("ledger_id").agg(
+        F.sort_array(F.collect_list(F.struct(*req_cols))).alias("_periods"))
+    dense = (series.join(calendars, "ledger_id")
+             .select("ledger_id", *keys,
+                     F.explode(F.filter("_periods", lambda p: p["end_date"] >= F.col("_from")))
+                     .alias("_p"))
+             .select("ledger_id", *keys, *[F.col(f"_p.{c}").alias(c) for c in req_cols]))
     joined = dense.join(bucketed_sums.withColumnRenamed("_bucket_end", "end_date"),
                         ["ledger_id", *keys, "end_date"], "left")
     w = (Window.partitionBy("ledger_id", *keys).orderBy("end_date")
@@ -89,7 +104,7 @@ def running_balances(bucketed_sums: DataFrame, keys: list[str], measures: list[s
     out = joined
     for m in measures:
         out = out.withColumn(m, F.sum(F.col(m)).over(w))
-    return out.drop("_from")
+    return out
 
 
 def cumulative_sums(facts: DataFrame, cut: Column, keys: list[str],
