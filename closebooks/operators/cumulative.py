@@ -82,11 +82,11 @@ def running_balances(bucketed_sums: DataFrame, keys: list[str], measures: list[s
     series = (bucketed_sums.groupBy("ledger_id", *keys)
               .agg(F.min("_bucket_end").alias("_from")))
     # The series table is small but expands to one row per period: spread it
-    # over all shuffle partitions (a fixed count, so adaptive execution does
-    # not merge it into one task).  The running-sum window reuses this
-    # partitioning on (ledger, keys).
+    # over all shuffle partitions with a fixed-count shuffle on a hash of the
+    # key, which adaptive execution keeps (it would merge a shuffle on the
+    # aggregation keys themselves into a single task for a table this small).
     n = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    series = series.repartition(n, "ledger_id", *keys)
+    series = series.repartition(n, F.xxhash64("ledger_id", *keys))
     # Each series takes its ledger's period ends from a small per-ledger list
     # and explodes the ones from its first bucket on, inside its own partition.
     req_cols = [c for c in requests.columns if c != "ledger_id"]

@@ -80,7 +80,7 @@ SCHEMAS: dict[str, str] = {
         "date_ineffective timestamp_ntz, dist_date_ineffective timestamp_ntz, date_retired date"),
 }
 
-#: String columns kept raw (never NULL by contract with the ERP export; used in
+#: String columns kept raw (never NULL in the ERP export; used in
 #: scan filters and partition pruning).
 RAW_STRING_COLUMNS: dict[str, frozenset[str]] = {
     "gl_ledgers": frozenset({"name", "currency_code", "period_set_name",
