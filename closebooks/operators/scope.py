@@ -118,3 +118,30 @@ def scope_by_rule_table(accounts: DataFrame, rules: DataFrame, chart: int | None
     for i in SEGMENTS[1:]:
         cond = cond & _table_segment_test(i)
     return joined.filter(cond).select("config_name", "code_combination_id").distinct()
+
+
+def describe_rules(rules: DataFrame) -> DataFrame:
+    """Per config and segment, ``name(from-to-exclude)`` of each rule in rule order.
+
+    ``rules`` has ``RULE_TABLE_SCHEMA``.  Unset parts are empty; segments no
+    rule constrains are omitted.  Each config's rules are a small bounded group.
+    """
+    parts = []
+    for i in SEGMENTS:
+        lo, hi, ex = (F.col(f"segment{i}_{k}") for k in ("lo", "hi", "exclude"))
+        text = F.concat(F.coalesce(F.col("rule_name"), F.col("rule_seq").cast("string")),
+                        F.lit("("), F.coalesce(lo, F.lit("")), F.lit("-"),
+                        F.coalesce(hi, F.lit("")), F.lit("-"), F.coalesce(ex, F.lit("")),
+                        F.lit(")"))
+        parts.append(F.when(lo.isNotNull() | hi.isNotNull() | ex.isNotNull(),
+                            F.struct(F.lit(i).alias("segment_num"), text.alias("text"))))
+    base = rules if "rule_name" in rules.columns else rules.withColumn(
+        "rule_name", F.lit(None).cast("string"))
+    exploded = base.select("config_name", "rule_seq",
+                           F.explode(F.array_compact(F.array(*parts))).alias("p"))
+    grouped = exploded.groupBy("config_name", F.col("p.segment_num").alias("segment_num")).agg(
+        F.sort_array(F.collect_list(F.struct("rule_seq", F.col("p.text").alias("text"))))
+        .alias("_items"))
+    return grouped.select("config_name", "segment_num",
+                          F.array_join(F.transform("_items", lambda x: x["text"]), ",")
+                          .alias("rules"))
