@@ -21,7 +21,7 @@ def _norm(v):
         return None
     if isinstance(v, float) and v != v:
         return None
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, (decimal.Decimal, float)):
         return format(decimal.Decimal(str(v)).normalize(), "f") if v == v else None
