@@ -45,10 +45,39 @@ def value_descriptions(segment_values: DataFrame, language: str = "US") -> DataF
             .agg(F.min("description").alias("accountdescription")))
 
 
+def table_value_descriptions(value_tables) -> DataFrame | None:
+    """One lookup from table-validated value sets.
+
+    ``value_tables`` are DataFrames with ``chart_of_accounts_id, segment_num,
+    flex_value`` and, when the table has one, ``description``; a table
+    without a description column describes its values as NULL.
+    """
+    parts = []
+    for vt in value_tables:
+        desc = F.col("description") if "description" in vt.columns else F.lit(None)
+        parts.append(vt.select("chart_of_accounts_id", "segment_num", "flex_value",
+                               desc.cast("string").alias("accountdescription")))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def describe_accounts(naturals: DataFrame, segment_values: DataFrame,
-                      language: str = "US") -> DataFrame:
-    """Add ``accountdescription`` to rows carrying chart, segment_num and natural_account."""
+                      language: str = "US", value_tables=()) -> DataFrame:
+    """Add ``accountdescription`` to rows carrying chart, segment_num and natural_account.
+
+    Values described in a table-validated value set (``value_tables``) are
+    looked up there as well; the smallest non-NULL description wins.
+    """
     desc = value_descriptions(segment_values, language)
+    extra = table_value_descriptions(value_tables)
+    if extra is not None:
+        desc = (desc.unionByName(extra)
+                .groupBy("chart_of_accounts_id", "segment_num", "flex_value")
+                .agg(F.min("accountdescription").alias("accountdescription")))
     return naturals.join(
         desc,
         (naturals["chart_of_accounts_id"] == desc["chart_of_accounts_id"])

@@ -20,6 +20,8 @@ from closebooks.plans.gl_balances import gl_balance_extract
 from closebooks.plans.gl_transactions import gl_transaction_extract
 from closebooks.plans.subledgers import ap_balance_extract, ar_balance_extract, \
     fixed_asset_extract
+from closebooks.plans.delivery import deliver_rate_snapshot, write_gl_balance_files, \
+    write_gl_transaction_files
 from closebooks.sinks.files import extract_file_name, write_named_files
 from closebooks.sinks.render import join_fields, number_rows, text_field
 from closebooks.sources.configs import ExtractConfig
@@ -70,7 +72,11 @@ def close_batch_run(tables, period_name: str, run_ts: datetime, out_dir: str | N
         parts.append(ledgers_with_period.join(counts, "ledger_id", "left").select(
             F.lit(etype).alias("extract_type"), "ledger_id",
             F.coalesce("n", F.lit(0)).cast("bigint").alias("row_count"), "status"))
-        if out_dir is not None:
+        if out_dir is not None and etype == "GLBALS":
+            write_gl_balance_files(kept, f"{out_dir}/{etype}", instance, run_ts)
+        elif out_dir is not None and etype == "GLTRAN":
+            write_gl_transaction_files(kept, [], f"{out_dir}/{etype}", instance, run_ts)
+        elif out_dir is not None:
             lines = render_rows(kept, ["ledger_id", "period_name"])
             code = F.concat(F.lit(CODE_PREFIX[etype]), F.col("ledger_id").cast("string"),
                             F.lit("-"), F.col("period_name"))
@@ -80,6 +86,11 @@ def close_batch_run(tables, period_name: str, run_ts: datetime, out_dir: str | N
                               f"{out_dir}/{etype}")
     end = ctx.filter(F.col("end_date").isNotNull()).agg(F.max("end_date")).first()[0]
     fx = rate_snapshot(tables.gl_daily_rates, end, "Corporate", "Corporate")
+    if out_dir is not None:
+        try:
+            deliver_rate_snapshot(fx, f"{out_dir}/FXRATE", instance, "FX-CORP", run_ts)
+        except RuntimeError:
+            pass  # an empty snapshot writes its header; the manifest shows 0 rows
     fx_count = fx.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
     parts.append(fx_count.select(F.lit("FXRATE").alias("extract_type"),
                                  F.lit(None).cast("bigint").alias("ledger_id"), "row_count",

@@ -110,3 +110,40 @@ def write_payload_files(payloads: DataFrame, out_dir: str, prefix: str, config:
                  compact_timestamp(F.lit(run_ts)), F.lit(".json")).alias("file_name"),
         F.lit(0).alias("line_no"), F.col("payload").alias("line"))
     write_named_files(named, out_dir, line_sep="\n")
+
+
+def gl_transaction_file_name(instance: str, run_ts: datetime) -> Column:
+    return extract_file_name("GLTRAN", instance, config_code("GLT"), run_ts)
+
+
+def write_gl_transaction_files(extract: DataFrame, extras: list[str], out_dir: str,
+                               instance: str, run_ts: datetime) -> DataFrame:
+    """One CRLF file per ledger and period: header, run stamp, then journal lines."""
+    from closebooks.sinks.render import rendered_gl_transaction_lines
+
+    lines = rendered_gl_transaction_lines(extract, extras, run_ts.strftime("%Y%m%d%H%M%S"))
+    named = lines.withColumn("file_name", gl_transaction_file_name(instance, run_ts))
+    write_named_files(named.select("file_name", "line_no", "line"), out_dir)
+    return named
+
+
+def deliver_rate_snapshot(snapshot: DataFrame, out_dir: str, instance: str, code: str,
+                          run_ts: datetime, date_mask: str = "DD/MM/YYYY") -> DataFrame:
+    """Write the rate file (header always) and return its manifest row.
+
+    An empty snapshot still writes the header, then fails the run.
+    """
+    from closebooks.sinks.render import rendered_rate_lines
+
+    snap = snapshot.persist()
+    count = snap.count()
+    name = f"FXRATE_{instance}_{code}_{run_ts.strftime('%Y%m%d%H%M%S')}.txt"
+    lines = rendered_rate_lines(snap, date_mask).withColumn("file_name", F.lit(name))
+    write_named_files(lines.select("file_name", "line_no", "line"), out_dir)
+    snap.unpersist()
+    if count == 0:
+        raise RuntimeError(f"exchange rate run {code} produced no rows; header written to {name}")
+    spark = snapshot.sparkSession
+    return spark.createDataFrame([(code, count, name, run_ts)],
+                                 "config_code string, row_count bigint, file_name string, "
+                                 "run_ts timestamp_ntz")

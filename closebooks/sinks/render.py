@@ -101,3 +101,64 @@ def rendered_gl_balance_lines(extract: DataFrame) -> DataFrame:
               .select("ledger_id", "period_name", F.lit(0).alias("line_no"),
                       F.lit("\t".join(GL_BALANCE_HEADER)).alias("line")))
     return numbered.select("ledger_id", "period_name", "line_no", "line").unionByName(header)
+
+
+#: Header of the GL transaction file (before any extra columns).
+GL_TRANSACTION_HEADER = ["segment1", "natural_account", "accountdescription", "periodenddate",
+                         "postingdate", "documentdate", "documentnumber", "ccy1", "ccy1amt",
+                         "ccy2", "ccy2amt", "ccy3", "ccy3amt"]
+
+
+def rendered_gl_transaction_lines(extract: DataFrame, extras: list[str], batch_stamp: str
+                                  ) -> DataFrame:
+    """Transaction file lines per ledger and period: header, a run-time stamp line,
+    then one line per journal line ordered by segments and document.
+
+    Amounts use the 10.2 mask; tabs and newlines inside text become spaces;
+    there is no trailing tab when no extra columns are configured.
+    """
+    def amount(c):
+        return format_amount(F.col(c), 10, 2)
+
+    fields = [text_field("segment1"), text_field("natural_account"),
+              text_field(fixed_description(F.col("accountdescription"))),
+              format_date(F.col("periodenddate"), "MM/DD/YYYY"),
+              format_date(F.col("postingdate"), "MM/DD/YYYY"),
+              format_date(F.col("documentdate"), "MM/DD/YYYY"),
+              F.col("documentnumber").cast("string"),
+              text_field("ccy1"), amount("ccy1amt"), text_field("ccy2"), amount("ccy2amt"),
+              text_field("ccy3"), amount("ccy3amt")] + [text_field(e) for e in extras]
+    body = extract.select("ledger_id", "period_name", "segment1", "natural_account",
+                          "documentnumber", "je_line_num", join_fields(fields).alias("line"))
+    numbered = number_rows(body, ["ledger_id", "period_name"],
+                           [F.col("segment1").asc_nulls_last(),
+                            F.col("natural_account").asc_nulls_last(),
+                            F.col("documentnumber").asc(), F.col("je_line_num").asc()],
+                           start=2)
+    requests = numbered.select("ledger_id", "period_name").distinct()
+    header = requests.select("ledger_id", "period_name", F.lit(0).alias("line_no"),
+                             F.lit("\t".join(GL_TRANSACTION_HEADER + list(extras))).alias("line"))
+    stamp = requests.select("ledger_id", "period_name", F.lit(1).alias("line_no"),
+                            F.lit(batch_stamp).alias("line"))
+    return (numbered.select("ledger_id", "period_name", "line_no", "line")
+            .unionByName(header).unionByName(stamp))
+
+
+#: Header of the exchange-rate file.
+RATE_HEADER = ["date", "fromcurrency", "tocurrency", "exchangerate", "typeid"]
+
+
+def rendered_rate_lines(snapshot: DataFrame, date_mask: str = "DD/MM/YYYY") -> DataFrame:
+    """Rate file lines: the header always (even for an empty snapshot), then rates."""
+    fields = [format_date(F.col("date"), date_mask), text_field("fromcurrency"),
+              text_field("tocurrency"), format_amount(F.col("exchangerate"), 10, 5),
+              text_field("typeid")]
+    body = snapshot.select(F.lit(1).alias("_file"), "fromcurrency", "tocurrency", "typeid",
+                           join_fields(fields).alias("line"))
+    numbered = number_rows(body, ["_file"], [F.col("fromcurrency").asc_nulls_last(),
+                                             F.col("tocurrency").asc_nulls_last(),
+                                             F.col("typeid").asc_nulls_last()])
+    spark = snapshot.sparkSession
+    header = spark.range(1).select(F.lit(0).alias("line_no"),
+                                   F.lit("\t".join(RATE_HEADER)).alias("line"))
+    return numbered.select("line_no", "line").unionByName(header)

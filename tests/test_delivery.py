@@ -104,3 +104,31 @@ def test_outbox_is_idempotent_and_status(spark, tables):
     hit = st.filter(F.col("response_code").isNotNull()).collect()
     assert len(hit) == 1 and hit[0].response_code == 200 and len(hit[0].response_text) == 1900
     assert st.count() == box.count()
+
+
+def test_transaction_and_rate_files(spark, tables):
+    import pytest
+
+    from closebooks.operators.currency import rate_snapshot
+    from closebooks.plans.delivery import deliver_rate_snapshot, write_gl_transaction_files
+    from closebooks.plans.gl_transactions import gl_transaction_extract
+
+    ext = gl_transaction_extract(tables).filter((F.col("ledger_id") == 1)
+                                                & (F.col("period_name") == "Dec-24"))
+    out = tempfile.mkdtemp(prefix="gltran-", dir="/tmp")
+    named = write_gl_transaction_files(ext, [], out, "ERP1", RUN)
+    lines = {r.line_no: r.line for r in named.collect()}
+    assert lines[1] == "20250110140509" and lines[0].startswith("segment1\tnatural_account")
+    assert len(lines) == ext.count() + 2
+    assert all(len(v.split("\t")) == 13 for k, v in lines.items() if k >= 2)
+    snap = rate_snapshot(tables.gl_daily_rates, dt.date(2024, 12, 31))
+    fx_dir = tempfile.mkdtemp(prefix="fx-", dir="/tmp")
+    row = deliver_rate_snapshot(snap, fx_dir, "ERP1", "FX-CORP", RUN).first()
+    assert row.row_count == snap.count()
+    empty_dir = tempfile.mkdtemp(prefix="fx-empty-", dir="/tmp")
+    with pytest.raises(RuntimeError):
+        deliver_rate_snapshot(snap.limit(0), empty_dir, "ERP1", "FX-CORP", RUN)
+    written = [n for n in os.listdir(empty_dir) if not n.startswith(".")]
+    assert len(written) == 1
+    body = open(os.path.join(empty_dir, written[0]), "rb").read()
+    assert body == b"date\tfromcurrency\ttocurrency\texchangerate\ttypeid\r\n"
