@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebooks.operators.journals import LINE_KEY, signed_amount
+from closebooks.operators.journals import signed_amount
 from closebooks.plans.common import currency_columns, extract_context, scoped_accounts
 from closebooks.sources.configs import ExtractConfig
 
@@ -77,8 +77,10 @@ def journal_rows(tables, config: ExtractConfig, *, actual_only: bool = True,
                  "accounted_dr", "accounted_cr", "entered_dr", "entered_cr"]
     line_cols += [OFFERED_EXTRAS[e] for e in extras
                   if OFFERED_EXTRAS[e] in ("description", "tax_code", "invoice_identifier")]
-    ln = src.filter(F.col("status") == "P").select(*dict.fromkeys(line_cols))
-    joined = ln.join(hdr, "je_header_id").dropDuplicates(LINE_KEY)
+    # Rows sharing a line key are exact copies, so a distinct over the few
+    # columns used removes them with a hash aggregate before the header join.
+    ln = src.filter(F.col("status") == "P").select(*dict.fromkeys(line_cols)).distinct()
+    joined = ln.join(hdr, "je_header_id")
     accounts = scoped_accounts(tables, config, enabled_only=enabled_only, typed_only=False) \
         .select("code_combination_id", "chart_of_accounts_id", "segment1", "natural_account",
                 "accountdescription")

@@ -3,18 +3,16 @@
 A payload is ``{aid, type, sid, cid, mode, [bid], filedata}`` where
 ``filedata`` maps each output column to an array of strings, one element per
 row, in the same row order in every array.  Payloads are bounded: rows of a
-request are numbered (distributed, see ``render.number_rows``) and cut into
-chunks of at most ``max_rows``, so each payload is built from one bounded
-group.  Values are trimmed, NULL becomes '', and ``to_json`` escapes quotes,
+request are cut into chunks of at most ``max_rows`` (``chunk_rows``), so each
+payload is built from one bounded group.  Values are trimmed, NULL becomes '', and ``to_json`` escapes quotes,
 backslashes and control characters.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebooks.sinks.render import number_rows
 
 MAX_ROWS = 5000
 
@@ -32,6 +30,33 @@ def _field(name: str):
     return lambda x: x[name]
 
 
+def chunk_rows(df: DataFrame, group_cols: list[str], order_cols: list[str],
+               max_rows: int) -> DataFrame:
+    """Add ``chunk`` (0, 1, ... per group) and ``_n`` (position in its chunk).
+
+    No chunk holds more than ``max_rows`` rows and every row is in exactly one.
+    Rows are spread over hash buckets sized from the group's row count, so no
+    window ever holds a whole large group; each bucket is numbered in
+    ``order_cols`` order and cut every ``max_rows`` rows, and the resulting
+    (bucket, piece) pairs, a small table, are ranked into consecutive chunk
+    numbers.
+    """
+    counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rows"))
+    half = max(1, max_rows // 2)
+    keyed = df.join(counts, group_cols).withColumn(
+        "_b", F.pmod(F.xxhash64(*order_cols), F.greatest(F.lit(1), F.ceil(F.col("_rows") / half))))
+    w = Window.partitionBy(*group_cols, "_b").orderBy(*[F.col(c).asc_nulls_last()
+                                                        for c in order_cols])
+    keyed = (keyed.withColumn("_rn", F.row_number().over(w) - 1)
+             .withColumn("_piece", F.floor(F.col("_rn") / F.lit(max_rows))))
+    pieces = keyed.select(*group_cols, "_b", "_piece").distinct()
+    ranked = pieces.withColumn(
+        "chunk", (F.dense_rank().over(Window.partitionBy(*group_cols).orderBy("_b", "_piece"))
+                  - 1).cast("int"))
+    out = keyed.join(ranked, [*group_cols, "_b", "_piece"])
+    return out.withColumn("_n", F.col("_rn")).drop("_rows", "_b", "_piece", "_rn")
+
+
 def to_payloads(rows: DataFrame, group_cols: list[str], fields: dict[str, Column],
                 order_cols: list[Column], cid: Column, *, aid: str = "A1", sid: str = "S1",
                 ptype: str = "GLBALS", mode: str = "T", bid: int | None = None,
@@ -46,10 +71,8 @@ def to_payloads(rows: DataFrame, group_cols: list[str], fields: dict[str, Column
             for i, c in enumerate(fields.values())]
     base = rows.select(*group_cols, *[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],
                        cid.alias("_cid"), *text)
-    numbered = number_rows(base, group_cols,
-                           [F.col(f"_o{i}").asc_nulls_last() for i in range(len(order_cols))],
-                           start=0, name="_n")
-    chunked = numbered.withColumn("chunk", (F.col("_n") / F.lit(max_rows)).cast("int"))
+    chunked = chunk_rows(base, group_cols, [f"_o{i}" for i in range(len(order_cols))],
+                         max_rows)
     item = F.struct(F.col("_n"), *[F.col(f"_f{i}") for i in range(len(names))])
     grouped = chunked.groupBy(*group_cols, "chunk", "_cid").agg(
         F.sort_array(F.collect_list(item)).alias("_items"))

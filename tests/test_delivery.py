@@ -132,3 +132,19 @@ def test_transaction_and_rate_files(spark, tables):
     assert len(written) == 1
     body = open(os.path.join(empty_dir, written[0]), "rb").read()
     assert body == b"date\tfromcurrency\ttocurrency\texchangerate\ttypeid\r\n"
+
+
+def test_chunk_rows_bounds_and_covers(spark):
+    from closebooks.sinks.payloads import chunk_rows
+
+    # One hot group with most rows, one small group, and tied order keys.
+    df = spark.range(0, 23000).select(
+        F.when(F.col("id") < 21000, F.lit(1)).otherwise(F.lit(2)).alias("g"),
+        (F.col("id") % 9000).alias("k"), F.col("id"))
+    out = chunk_rows(df, ["g"], ["k", "id"], 1000)
+    sizes = out.groupBy("g", "chunk").count().collect()
+    assert max(r["count"] for r in sizes) <= 1000
+    assert out.count() == 23000 and out.select("id").distinct().count() == 23000
+    for g in (1, 2):
+        chunks = sorted(r.chunk for r in sizes if r.g == g)
+        assert chunks == list(range(len(chunks)))
