@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from closebooks.sources import load_tables
 from closebooks.sources.configs import ExtractConfig, ScopeRule, Selection, SegmentRange
+from closebooks.session import materialize
 
 #: Defaults shared by the jobs: the close date, run time, instance and global currency.
 TODAY = date(2025, 1, 10)
@@ -451,7 +452,8 @@ def json_payloads(spark: SparkSession, location: str) -> DataFrame:
     from closebooks.session import new_work_dir
 
     payloads = gl_balance_payloads(gl_balance_extract(_tables(spark, location)), aid=AID,
-                                   sid=SID).persist()
+                                   sid=SID)
+    payloads = materialize(payloads)
     write_payload_files(payloads, new_work_dir(spark, "gl-balance-json"), "ENC_J_",
                         config_code("GLB"), RUN_TS)
     return payloads
@@ -476,7 +478,7 @@ def exchange_rate_payloads(spark: SparkSession, location: str) -> DataFrame:
                          "Corporate")
     if snap.limit(1).count() == 0:
         raise RuntimeError("exchange rate snapshot is empty; no payload sent")
-    payload = exchange_rate_payload(snap, "FX-CORP_API", aid=AID, sid=SID).persist()
+    payload = materialize(exchange_rate_payload(snap, "FX-CORP_API", aid=AID, sid=SID))
     write_payload_files(payload.withColumn("chunk", F.lit(0)),
                         new_work_dir(spark, "fx-json"), "ENC_J_", F.lit("FX-CORP"), RUN_TS)
     return payload
@@ -496,7 +498,8 @@ def encrypted_payloads(spark: SparkSession, location: str) -> DataFrame:
     payloads = gl_balance_payloads(gl_balance_extract(_tables(spark, location)), aid=AID,
                                    sid=SID)
     enc = encrypt_payloads(payloads, key).select("ledger_id", "period_name", "chunk",
-                                                 "payload", "encrypted").persist()
+                                                 "payload", "encrypted")
+    enc = materialize(enc)
     write_payload_files(enc, new_work_dir(spark, "gl-balance-enc"), "ENC_EJ_",
                         config_code("GLB"), RUN_TS)
     return enc

@@ -19,9 +19,9 @@ dimension whose size does not depend on the facts.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from closebooks.session import materialize
 
 
 def cut_day(ts: Column, midnight_inclusive: bool = False) -> Column:
@@ -78,7 +78,7 @@ def running_balances(bucketed_sums: DataFrame, keys: list[str], measures: list[s
     """
     # The bucket sums feed two branches (series starts and the running sum);
     # keeping them, much smaller than the facts, scans the facts once.
-    bucketed_sums = bucketed_sums.persist(StorageLevel.MEMORY_AND_DISK)
+    bucketed_sums = materialize(bucketed_sums)
     series = (bucketed_sums.groupBy("ledger_id", *keys)
               .agg(F.min("_bucket_end").alias("_from")))
     # The series table is small but expands to one row per period: spread it
@@ -115,7 +115,7 @@ def cumulative_sums(facts: DataFrame, cut: Column, keys: list[str],
     period with ``period_name`` and ``end_date``.  A measure is NULL at a
     period end only when every contributing value was NULL.
     """
-    requests = requests.persist(StorageLevel.MEMORY_AND_DISK)
+    requests = materialize(requests)
     b = assign_buckets(facts, cut, requests.select("ledger_id", "end_date",
                                                    *(["start_date"] if "start_date"
                                                      in requests.columns else [])))

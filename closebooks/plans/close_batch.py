@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from closebooks.plans.delivery import deliver_rate_snapshot, write_gl_balance_fi
 from closebooks.sinks.files import extract_file_name, write_named_files
 from closebooks.sinks.render import join_fields, number_rows, text_field
 from closebooks.sources.configs import ExtractConfig
+from closebooks.session import materialize
 
 EXTRACT_TYPES = ("GLBALS", "GLTRAN", "APBALS", "ARBALS", "FABALS")
 CODE_PREFIX = {"GLBALS": "GLB", "GLTRAN": "GLT", "APBALS": "APB", "ARBALS": "ARB",
@@ -67,7 +67,7 @@ def close_batch_run(tables, period_name: str, run_ts: datetime, out_dir: str | N
         "ledger_id", "status")
     parts = []
     for etype, df in extracts.items():
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = materialize(df)
         counts = kept.groupBy("ledger_id").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
         parts.append(ledgers_with_period.join(counts, "ledger_id", "left").select(
             F.lit(etype).alias("extract_type"), "ledger_id",

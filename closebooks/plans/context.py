@@ -11,12 +11,12 @@ a filter on the requested period reaches the fact scan through the join.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebooks.operators.currency import resolve_rates
 from closebooks.operators.periods import calendar
+from closebooks.session import materialize
 
 STATUSES = ("PERIOD_DETAILS_", "YEAR_", "PERIOD_END_DATE_", "GLOBAL_CURRENCY_CODE_",
             "LOCAL_CURRENCY_CODE_", "CONVERSION_RATE_NOT_FOUND", "OK")
@@ -77,9 +77,8 @@ def run_context(ledgers: DataFrame, periods: DataFrame, rates: DataFrame,
         F.when(status == "OK", F.col("tier")).alias("rate_tier"),
         status.alias("status"))
     # The context is tiny (ledgers x periods) and read by several branches of
-    # an extract's plan; keeping it on the executors computes it once.  A lost
-    # block is recomputed from its lineage.
-    return ctx.persist(StorageLevel.MEMORY_AND_DISK)
+    # an extract's plan; it is computed once and checkpointed.
+    return materialize(ctx)
 
 
 def ok_context(ctx: DataFrame) -> DataFrame:

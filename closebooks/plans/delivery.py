@@ -19,6 +19,7 @@ from closebooks.sinks.files import extract_file_name, read_named_files, write_na
 from closebooks.sinks.payloads import single_payload, to_payloads
 from closebooks.sinks.render import GL_BALANCE_HEADER, gl_balance_fields, \
     rendered_gl_balance_lines
+from closebooks.session import materialize
 
 
 def config_code(prefix: str) -> Column:
@@ -135,12 +136,11 @@ def deliver_rate_snapshot(snapshot: DataFrame, out_dir: str, instance: str, code
     """
     from closebooks.sinks.render import rendered_rate_lines
 
-    snap = snapshot.persist()
+    snap = materialize(snapshot)
     count = snap.count()
     name = f"FXRATE_{instance}_{code}_{run_ts.strftime('%Y%m%d%H%M%S')}.txt"
     lines = rendered_rate_lines(snap, date_mask).withColumn("file_name", F.lit(name))
     write_named_files(lines.select("file_name", "line_no", "line"), out_dir)
-    snap.unpersist()
     if count == 0:
         raise RuntimeError(f"exchange rate run {code} produced no rows; header written to {name}")
     spark = snapshot.sparkSession

@@ -69,3 +69,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Compute ``df`` once and read it from the shared checkpoint folder.
+
+    Used where several branches of a plan read the same intermediate result.
+    Unlike ``persist()``, a reliable checkpoint is tied to the data computed
+    now rather than to the query text, so a later run over changed inputs at
+    the same paths never reads stale rows; it also cuts the lineage and
+    survives the loss of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

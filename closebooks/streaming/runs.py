@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from closebooks.session import materialize
 from closebooks.sources.tables import RAW_STRING_COLUMNS, empty_to_null, schema_of
 
 MARK_SCHEMA = ("config_code string, ledger_id bigint, period_year int, period_name string, "
@@ -78,7 +79,8 @@ def incremental_transactions(tables, config, marks_path: str, out_dir: str,
     bounds = (ctx.select("ledger_id", "period_name", "period_year")
               .join(current, ["ledger_id", "period_name", "period_year"], "left")
               .join(lower, ["ledger_id", "period_name", "period_year"], "left")
-              .withColumn("last_mark", F.coalesce("last_mark", F.lit(NO_MARK)))).persist()
+              .withColumn("last_mark", F.coalesce("last_mark", F.lit(NO_MARK))))
+    bounds = materialize(bounds)
     rows = gl_transactions(tables, config, context=ctx)
     slice_ = (rows.join(bounds, ["ledger_id", "period_name"])
               .filter((F.col("postingdate") > F.col("last_mark"))
@@ -93,7 +95,6 @@ def incremental_transactions(tables, config, marks_path: str, out_dir: str,
         F.coalesce("current_mark", "last_mark").alias("mark"),
         F.lit(run_ts).cast("timestamp_ntz").alias("recorded"))
     new_marks.write.mode("append").parquet(marks_path)
-    bounds.unpersist()
     return spark.read.parquet(slice_path)
 
 

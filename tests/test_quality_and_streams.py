@@ -52,3 +52,52 @@ def test_incremental_second_run_sends_nothing(spark, tables):
     run2 = incremental_transactions(tables, cfg, f"{work}/marks", f"{work}/out",
                                     dt.datetime(2025, 1, 10, 15, 0, 0))
     assert run2.count() == 0
+
+
+def _split_into(src_file, out_dir, prefix, parts):
+    table = pq.read_table(src_file)
+    n = table.num_rows
+    step = n // parts
+    paths = []
+    for i in range(parts):
+        piece = table.slice(i * step, n - i * step if i == parts - 1 else step)
+        paths.append((os.path.join(out_dir, f"{prefix}-{i}.parquet"), piece))
+    return paths
+
+
+def test_payables_stream_equals_batch(spark, sf001):
+    from closebooks.plans.subledgers import payables_balances
+    from closebooks.streaming.runs import stream_payables
+
+    t = load_tables(spark, sf001)
+    src = tempfile.mkdtemp(prefix="tb-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="apstream-", dir="/tmp")
+    pieces = _split_into(os.path.join(sf001, "xla_trial_balances.parquet"), src, "tb", 3)
+    pq.write_table(pieces[0][1], pieces[0][0])
+    stream_payables(t, ExtractConfig(), src, "tb-*.parquet", work, f"{work}/cp")
+    for path, piece in pieces[1:]:
+        pq.write_table(piece, path)
+    got = stream_payables(t, ExtractConfig(), src, "tb-*.parquet", work, f"{work}/cp")
+    cols = ["ledger_id", "period_name", "code_combination_id", "trx_currency_code", "local",
+            "trans"]
+    want = payables_balances(t).select(cols)
+    assert got.count() == want.count()
+    assert got.select(cols).exceptAll(want).count() == 0
+
+
+def test_rate_stream_equals_batch_snapshot(spark, sf001):
+    from closebooks.operators.currency import rate_snapshot
+    from closebooks.streaming.runs import stream_rate_snapshot
+
+    src = tempfile.mkdtemp(prefix="fx-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="fxstream-", dir="/tmp")
+    pieces = _split_into(os.path.join(sf001, "gl_daily_rates.parquet"), src, "q", 2)
+    # The later half arrives first: late quotes for earlier dates still count.
+    pq.write_table(pieces[1][1], pieces[1][0])
+    stream_rate_snapshot(spark, src, "q-*.parquet", work, f"{work}/cp", dt.date(2024, 12, 31))
+    pq.write_table(pieces[0][1], pieces[0][0])
+    got = stream_rate_snapshot(spark, src, "q-*.parquet", work, f"{work}/cp",
+                               dt.date(2024, 12, 31))
+    want = rate_snapshot(load_tables(spark, sf001).gl_daily_rates, dt.date(2024, 12, 31))
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
