@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from closebooks.session import materialize
+from closebooks.session import keep_dimension, materialize
 
 
 def cut_day(ts: Column, midnight_inclusive: bool = False) -> Column:
@@ -115,7 +115,7 @@ def cumulative_sums(facts: DataFrame, cut: Column, keys: list[str],
     period with ``period_name`` and ``end_date``.  A measure is NULL at a
     period end only when every contributing value was NULL.
     """
-    requests = materialize(requests)
+    requests = keep_dimension(requests)
     b = assign_buckets(facts, cut, requests.select("ledger_id", "end_date",
                                                    *(["start_date"] if "start_date"
                                                      in requests.columns else [])))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from closebooks.operators.currency import resolve_rates
 from closebooks.operators.periods import calendar
-from closebooks.session import materialize
+from closebooks.session import keep_dimension
 
 STATUSES = ("PERIOD_DETAILS_", "YEAR_", "PERIOD_END_DATE_", "GLOBAL_CURRENCY_CODE_",
             "LOCAL_CURRENCY_CODE_", "CONVERSION_RATE_NOT_FOUND", "OK")
@@ -78,7 +78,7 @@ def run_context(ledgers: DataFrame, periods: DataFrame, rates: DataFrame,
         status.alias("status"))
     # The context is tiny (ledgers x periods) and read by several branches of
     # an extract's plan; it is computed once and checkpointed.
-    return materialize(ctx)
+    return keep_dimension(ctx)
 
 
 def ok_context(ctx: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from closebooks.plans.common import currency_columns, period_columns, scoped_acc
 from closebooks.plans.context import ok_context, run_context
 from closebooks.plans.reconciliation import closing_requests
 from closebooks.sources.configs import ExtractConfig
-from closebooks.session import materialize
+from closebooks.session import keep_dimension
 
 PAYABLES_APPLICATION = 200
 BILLED_CLASSES = ("REV", "TAX", "ROUND", "SUSPENSE", "FREIGHT")
@@ -44,7 +44,7 @@ def period_end_requests(tables, config: ExtractConfig, first: str = "2019-01-01"
     if config.period_name is not None:
         out = out.filter(F.col("period_name") == F.lit(config.period_name))
     # Small (ledgers x periods) and read by several branches of the plan.
-    return materialize(out)
+    return keep_dimension(out)
 
 
 def _account_cols(tables, config: ExtractConfig, **kw) -> DataFrame:
@@ -106,7 +106,7 @@ def payables_balances(tables, config: ExtractConfig = ExtractConfig(),
     ``local``, ``trans`` and the context columns; both amounts NULL-safe.
     """
     req = requests if requests is not None else period_end_requests(tables, config)
-    req = materialize(req)
+    req = keep_dimension(req)
     sums = payables_bucket_sums(tables, config, tables.xla_trial_balances, req)
     return payables_from_sums(tables, config, sums, req)
 
