@@ -354,12 +354,21 @@ def gl_transaction_extract_extras(spark: SparkSession, location: str) -> DataFra
 
 
 def gl_transaction_extract_by_cutoff(spark: SparkSession, location: str) -> DataFrame:
-    """Journal lines of the period named by the close date minus 40 days."""
-    from closebooks.plans.by_cutoff import gl_transactions_by_cutoff
+    """Journal lines of the period named by the close date minus 40 days.
 
-    return gl_transactions_by_cutoff(_tables(spark, location), TODAY, 40).select(
-        "documentnumber", "je_line_num", "ledger_id", "period_name", "ccy1amt", "ccy2amt",
-        "ccy3amt")
+    Runs as an incremental extract: the period is resolved first, the slice
+    is written, and only then is the new high-water mark appended.
+    """
+    from closebooks.plans.by_cutoff import cutoff_period_name
+    from closebooks.session import new_work_dir
+    from closebooks.streaming.runs import incremental_transactions
+
+    work = new_work_dir(spark, "gl-cutoff")
+    cfg = ExtractConfig(code="GLTRAN-CUTOFF", period_name=cutoff_period_name(TODAY, 40))
+    out = incremental_transactions(_tables(spark, location), cfg, f"{work}/marks",
+                                   f"{work}/slices", RUN_TS)
+    return out.select("documentnumber", "je_line_num", "ledger_id", "period_name", "ccy1amt",
+                      "ccy2amt", "ccy3amt")
 
 
 # --- subledgers ------------------------------------------------------------------

@@ -101,3 +101,13 @@ def test_rate_stream_equals_batch_snapshot(spark, sf001):
     want = rate_snapshot(load_tables(spark, sf001).gl_daily_rates, dt.date(2024, 12, 31))
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_cutoff_run_equals_period_extract(spark, sf001):
+    from closebooks import jobs
+
+    got = jobs.gl_transaction_extract_by_cutoff(spark, sf001)
+    t = load_tables(spark, sf001)
+    want = gl_transaction_extract(t).filter(F.col("period_name") == "Dec-24").select(got.columns)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
