@@ -27,6 +27,32 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_settings(input_bytes: int, total_cores: int,
+                     target_partition_bytes: int = 256 * 1024 ** 2) -> dict:
+    """Partition sizing for a run that reads ``input_bytes`` on ``total_cores``.
+
+    Scan splits and shuffle partitions are sized so one task handles about
+    ``target_partition_bytes`` (256 MiB by default, which fits an executor
+    core's share of memory with room for sort and aggregation buffers).
+    Shuffles carry pruned, partially aggregated rows, far fewer bytes than the
+    scan, so shuffle partitions are between three and ten waves of cores;
+    more would multiply map-output blocks (maps x reducers).  Adaptive execution then
+    coalesces small post-shuffle partitions to the advisory size and splits
+    skewed ones; the broadcast threshold stays at a fixed, checked size so a
+    side that grows with the data is never broadcast.
+    """
+    per_task = max(32 * 1024 ** 2, int(target_partition_bytes))
+    waves = -(-int(input_bytes) // per_task)
+    partitions = min(max(3 * int(total_cores), waves), 10 * int(total_cores))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(min(per_task, 512 * 1024 ** 2)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(per_task // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(per_task),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 ** 2),
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "closebooks", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the package defaults."""
