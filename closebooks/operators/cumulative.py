@@ -97,8 +97,13 @@ def running_balances(bucketed_sums: DataFrame, keys: list[str], measures: list[s
                      F.explode(F.filter("_periods", lambda p: p["end_date"] >= F.col("_from")))
                      .alias("_p"))
              .select("ledger_id", *keys, *[F.col(f"_p.{c}").alias(c) for c in req_cols]))
-    joined = dense.join(bucketed_sums.withColumnRenamed("_bucket_end", "end_date"),
-                        ["ledger_id", *keys, "end_date"], "left")
+    # Keys may be NULL (an account without a description): match them null-safely.
+    sums = bucketed_sums.select(*[F.col(c).alias(f"_s_{c}") for c in ["ledger_id", *keys]],
+                                F.col("_bucket_end").alias("_s_end"), *measures)
+    on = [dense["ledger_id"] == sums["_s_ledger_id"], dense["end_date"] == sums["_s_end"],
+          *[dense[k].eqNullSafe(sums[f"_s_{k}"]) for k in keys]]
+    joined = dense.join(sums, on, "left").drop(*[c for c in sums.columns
+                                                 if c.startswith("_s_")])
     w = (Window.partitionBy("ledger_id", *keys).orderBy("end_date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = joined

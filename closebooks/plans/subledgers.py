@@ -208,8 +208,10 @@ def ar_balance_extract(tables, config: ExtractConfig = ExtractConfig(),
     dist = (tables.ar_distributions.filter(F.col("account_class").isin(*BILLED_CLASSES))
             .select(F.col("set_of_books_id").alias("ledger_id"), "customer_trx_id",
                     "code_combination_id", "amount", "acctd_amount"))
-    dist = _in_ledger_chart(dist, tables, accounts.select("code_combination_id",
-                                                          "chart_of_accounts_id"))
+    # Accounts are resolved before accumulating, so each balance series is one
+    # reported account and currency rather than one combination id.
+    dist = _in_ledger_chart(dist, tables, accounts).drop("code_combination_id",
+                                                         "chart_of_accounts_id")
     sched = (tables.ar_payment_schedules
              .filter(F.col("customer_id").isNotNull()
                      & (F.col("gl_date") >= F.lit("1950-01-01 00:00:00").cast("timestamp_ntz")))
@@ -221,18 +223,12 @@ def ar_balance_extract(tables, config: ExtractConfig = ExtractConfig(),
         first = sched.groupBy("customer_trx_id", "ccy3").agg(F.min("gl_date").alias("gl_date"))
         facts = dist.join(first, "customer_trx_id")
         local, trans = F.col("acctd_amount"), F.col("amount")
-    sums = cumulative_sums(facts, cut_day(F.col("gl_date"), midnight_inclusive=True),
-                           ["code_combination_id", "ccy3"], {"local": local, "trans": trans},
-                           req.select("ledger_id", "period_name", "end_date"))
-    grain = ["ledger_id", "period_name", "segment1", "natural_account", "accountdescription",
-             "ccy3"]
-    carried = ["period_year", "period_num", "end_date", "global_currency", "local_currency",
-               "rate"]
-    g = (sums.join(req, ["ledger_id", "period_name", "end_date"])
-         .join(accounts.drop("chart_of_accounts_id"), "code_combination_id")
-         .groupBy(*grain, *carried)
-         .agg(F.sum("local").alias("local"), F.sum("trans").alias("trans")))
-    g = g.filter(F.col("local").isNotNull() & (F.col("local") != 0))
+    g = cumulative_sums(facts, cut_day(F.col("gl_date"), midnight_inclusive=True),
+                        ["segment1", "natural_account", "accountdescription", "ccy3"],
+                        {"local": local, "trans": trans},
+                        req.select("ledger_id", "period_name", "end_date"))
+    g = (g.join(req, ["ledger_id", "period_name", "end_date"])
+         .filter(F.col("local").isNotNull() & (F.col("local") != 0)))
     return g.select("ledger_id", "period_name", "segment1", "natural_account",
                     "accountdescription", *period_columns(),
                     *currency_columns(F.col("local"), F.col("trans"), round3=False)
