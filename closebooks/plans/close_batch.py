@@ -1,13 +1,15 @@
 """A whole period close: every extract type for every ledger of one period.
 
 Requests are resolved once for all ledgers (one small context shared by all
-extracts).  Each extract's rows are kept on the executors, counted per ledger
-for the manifest and written as one file per ledger; a request that fails
+extracts).  The extracts run concurrently.  Each extract's rows are
+checkpointed, counted per ledger for the manifest and written as one file per
+ledger; a request that fails
 validation writes nothing and counts 0, and the other requests still run.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -24,7 +26,7 @@ from closebooks.plans.delivery import deliver_rate_snapshot, write_gl_balance_fi
 from closebooks.sinks.files import extract_file_name, write_named_files
 from closebooks.sinks.render import join_fields, number_rows, text_field
 from closebooks.sources.configs import ExtractConfig
-from closebooks.session import materialize
+from closebooks.session import checkpoint_root, materialize
 
 EXTRACT_TYPES = ("GLBALS", "GLTRAN", "APBALS", "ARBALS", "FABALS")
 CODE_PREFIX = {"GLBALS": "GLB", "GLTRAN": "GLT", "APBALS": "APB", "ARBALS": "ARB",
@@ -65,13 +67,13 @@ def close_batch_run(tables, period_name: str, run_ts: datetime, out_dir: str | N
     }
     ledgers_with_period = ctx.filter(F.col("period_year").isNotNull()).select(
         "ledger_id", "status")
-    parts = []
-    for etype, df in extracts.items():
+
+    def run_extract(etype: str, df: DataFrame) -> DataFrame:
         kept = materialize(df)
         counts = kept.groupBy("ledger_id").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-        parts.append(ledgers_with_period.join(counts, "ledger_id", "left").select(
+        part = ledgers_with_period.join(counts, "ledger_id", "left").select(
             F.lit(etype).alias("extract_type"), "ledger_id",
-            F.coalesce("n", F.lit(0)).cast("bigint").alias("row_count"), "status"))
+            F.coalesce("n", F.lit(0)).cast("bigint").alias("row_count"), "status")
         if out_dir is not None and etype == "GLBALS":
             write_gl_balance_files(kept, f"{out_dir}/{etype}", instance, run_ts)
         elif out_dir is not None and etype == "GLTRAN":
@@ -84,6 +86,15 @@ def close_batch_run(tables, period_name: str, run_ts: datetime, out_dir: str | N
                                                                     run_ts))
             write_named_files(named.select("file_name", "line_no", "line"),
                               f"{out_dir}/{etype}")
+        return part
+
+    # The extracts are independent Spark jobs.  Submitting them from separate
+    # driver threads lets their stages share the cluster's cores instead of
+    # running one after another; the threads only submit jobs.
+    checkpoint_root(spark)  # resolve the shared folder once, before the threads use it
+    with ThreadPoolExecutor(max_workers=len(extracts)) as pool:
+        futures = [pool.submit(run_extract, etype, df) for etype, df in extracts.items()]
+        parts = [f.result() for f in futures]
     end = ctx.filter(F.col("end_date").isNotNull()).agg(F.max("end_date")).first()[0]
     fx = rate_snapshot(tables.gl_daily_rates, end, "Corporate", "Corporate")
     if out_dir is not None:
