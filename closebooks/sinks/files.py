@@ -4,7 +4,8 @@ Spark's writers produce part files; an extract file has a fixed name.  Lines
 are hash-partitioned by file name so each file's lines are written by one
 task into its own ``file_name=<name>`` folder, sorted by line number; the
 single part file is then renamed to the file name through the Hadoop file
-system API (a metadata operation on the driver, no data through it).
+system API, replacing the file of an earlier run atomically (a metadata
+operation on the driver, no data through it).
 
 Reading back keeps file order without a single task per file: each split is
 numbered locally and offset by the line counts of the earlier splits of the
@@ -65,9 +66,11 @@ def write_named_files(lines: DataFrame, out_dir: str, line_sep: str = CRLF) -> N
         target = jvm.org.apache.hadoop.fs.Path(out_dir.rstrip("/") + "/" + _unescape(target_name))
         parts = [p.getPath() for p in fs.listStatus(status.getPath())
                  if p.getPath().getName().startswith("part-")]
-        if len(parts) == 1 and not fs.exists(target):
-            fs.rename(parts[0], target)
+        if len(parts) == 1:
+            _rename_over(lines.sparkSession, parts[0], target)
         else:
+            # Not reached with one writer per file name; kept for writers that
+            # cap records per file.  Streams the parts in order into the file.
             out = fs.create(target, True)
             for p in sorted(parts, key=lambda q: q.getName()):
                 inp = fs.open(p)
@@ -77,6 +80,17 @@ def write_named_files(lines: DataFrame, out_dir: str, line_sep: str = CRLF) -> N
     fs.delete(root, True)
 
 
+def _rename_over(spark: SparkSession, src, dst) -> None:
+    """Rename ``src`` to ``dst``, atomically replacing a file from an earlier run."""
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(),
+                                                             sc._jsc.hadoopConfiguration())
+    opts = sc._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    fc.rename(src, dst, opts)
+
+
 def _unescape(name: str) -> str:
     from urllib.parse import unquote
 
