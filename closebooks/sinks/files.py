@@ -58,6 +58,7 @@ def write_named_files(lines: DataFrame, out_dir: str, line_sep: str = CRLF) -> N
      .write.mode("overwrite").partitionBy("file_name")
      .option("lineSep", line_sep).text(staging))
     fs, root, jvm = _fs(lines.sparkSession, staging)
+    rename_over = None
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if not status.isDirectory() or not name.startswith("file_name="):
@@ -66,8 +67,11 @@ def write_named_files(lines: DataFrame, out_dir: str, line_sep: str = CRLF) -> N
         target = jvm.org.apache.hadoop.fs.Path(out_dir.rstrip("/") + "/" + _unescape(target_name))
         parts = [p.getPath() for p in fs.listStatus(status.getPath())
                  if p.getPath().getName().startswith("part-")]
-        if len(parts) == 1:
-            _rename_over(lines.sparkSession, parts[0], target)
+        if len(parts) == 1 and not fs.exists(target):
+            fs.rename(parts[0], target)
+        elif len(parts) == 1:
+            rename_over = rename_over or _renamer(lines.sparkSession, out_dir)
+            rename_over(parts[0], target)
         else:
             # Not reached with one writer per file name; kept for writers that
             # cap records per file.  Streams the parts in order into the file.
@@ -80,15 +84,17 @@ def write_named_files(lines: DataFrame, out_dir: str, line_sep: str = CRLF) -> N
     fs.delete(root, True)
 
 
-def _rename_over(spark: SparkSession, src, dst) -> None:
-    """Rename ``src`` to ``dst``, atomically replacing a file from an earlier run."""
+def _renamer(spark: SparkSession, out_dir: str):
+    """A function renaming ``src`` to ``dst`` under ``out_dir``, atomically
+    replacing a file from an earlier run; the file context is made once."""
     sc = spark.sparkContext
     jvm = sc._jvm
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(),
+    root = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(root.toUri(),
                                                              sc._jsc.hadoopConfiguration())
     opts = sc._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    fc.rename(src, dst, opts)
+    return lambda src, dst: fc.rename(src, dst, opts)
 
 
 def _unescape(name: str) -> str:
