@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def texts(docs: DataFrame) -> DataFrame:
@@ -15,7 +17,7 @@ def texts(docs: DataFrame) -> DataFrame:
 
 
 def map_texts(docs: DataFrame, rows: Callable[[Iterator[tuple]], Iterator[tuple]],
-              schema: str, batch: int = 5000) -> DataFrame:
+              schema: str | StructType, batch: int = 5000) -> DataFrame:
     """Apply ``rows`` to a partition's (doc_id, text) pairs and yield result rows.
 
     Texts travel in Arrow batches; results leave in batches of ``batch`` rows,
@@ -25,12 +27,9 @@ def map_texts(docs: DataFrame, rows: Callable[[Iterator[tuple]], Iterator[tuple]
 
 
 def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterator[tuple]],
-             schema: str, batch: int = 5000) -> DataFrame:
+             schema: str | StructType, batch: int = 5000) -> DataFrame:
     """Like ``map_texts`` over every column of ``df``."""
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
-
-    arrow = to_arrow_schema(StructType.fromDDL(schema))
+    arrow = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def incoming() -> Iterator[tuple]:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from closebooks.llm import packing, token_counts
+from closebooks.llm import decontaminate, language, packing, quality, token_counts
 
 
 def read(spark: SparkSession, location: str, table: str) -> DataFrame:
@@ -21,3 +22,35 @@ def token_length_counts(spark: SparkSession, location: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
     return packing.pack(read(spark, location, "documents"))
+
+
+def fold(folds: int) -> Column:
+    """A document's fold, from a checksum of its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
+def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
+    """Words of every document that lie in ten-word windows of benchmark items."""
+    found = decontaminate.contamination(read(spark, location, "documents"),
+                                        read(spark, location, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_languages(spark: SparkSession, location: str) -> DataFrame:
+    """Language of every document; profiles are learned from three folds of four."""
+    docs = read(spark, location, "documents")
+    profiles = language.learn_profiles(docs.filter(fold(4) != 2))
+    return language.identify(docs, profiles).select(
+        "doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, location: str) -> DataFrame:
+    """Quality of every document; labels are learned from two folds of three."""
+    docs = read(spark, location, "documents")
+    model = quality.train(docs, read(spark, location, "labels").filter(fold(3) != 1))
+    return quality.score(docs, model).select(
+        "doc_id", (fold(3) == 1).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
