@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebooks.llm import decontaminate, language, packing, quality, token_counts
+from closebooks.llm import (decontaminate, language, packing, personal_data, quality,
+                            secret_scan, spans, token_counts)
 
 
 def read(spark: SparkSession, location: str, table: str) -> DataFrame:
@@ -54,3 +55,26 @@ def document_quality(spark: SparkSession, location: str) -> DataFrame:
     return quality.score(docs, model).select(
         "doc_id", (fold(3) == 1).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def secret_spans(spark: SparkSession, location: str) -> DataFrame:
+    """Credentials in every document."""
+    return secret_scan.find_secrets(read(spark, location, "documents")).select(
+        "doc_id", *(spans.count_of(k).alias(f"n_{k}") for k in ("assign", "access", "hex")),
+        *span_texts())
+
+
+def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
+    """Personal data in every document."""
+    docs = read(spark, location, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.learn(docs))
+    return found.select(
+        "doc_id", *(spans.count_of(k).alias(f"n_{k}") for k in ("email", "ip", "card", "phone")),
+        *span_texts())
+
+
+def span_texts() -> tuple[Column, Column]:
+    """A checksum of the fixed patterns' spans, and all spans as text."""
+    everything = F.col("spans")
+    base = spans.as_text(spans.fixed(everything)).cast("binary")
+    return F.sha2(base, 256).alias("base_sha256"), spans.as_text(everything).alias("spans")
