@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebooks.llm import (decontaminate, language, packing, personal_data, quality,
+from closebooks.llm import (decontaminate, language, neighbours, packing, personal_data, quality,
                             secret_scan, spans, token_counts)
 
 
@@ -78,3 +78,8 @@ def span_texts() -> tuple[Column, Column]:
     everything = F.col("spans")
     base = spans.as_text(spans.fixed(everything)).cast("binary")
     return F.sha2(base, 256).alias("base_sha256"), spans.as_text(everything).alias("spans")
+
+
+def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The five nearest rows to every fiftieth embedding."""
+    return neighbours.nearest(read(spark, location, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -32,7 +32,7 @@ SIGN = re.compile("[0-9@]")
 #: What may be personal data: things around an at sign, and long numbers with
 #: the separators people write.
 CANDIDATES = (re.compile(r"(?<![^\s<>@]{64})[^\s<>@]{1,64}(?:@|\(at\)|\[at\])[^\s<>@]{1,64}"),
-              re.compile(r"\+?[0-9(][0-9\x20().\-/]{5,30}[0-9]"))
+              re.compile(r"(?<![A-Za-z0-9])\+?[0-9(][0-9\x20().\-/]{5,30}[0-9](?![A-Za-z0-9])"))
 CONTEXT = re.compile(r"(?ai)mail|phone|tel\b|call|fax|mobile|card|visa|account|contact|address")
 
 
