@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebooks.llm import (decontaminate, language, neighbours, packing, personal_data, quality,
-                            secret_scan, spans, token_counts)
+from closebooks.llm import (decontaminate, language, near_dedup, neighbours, packing, personal_data,
+                            quality, secret_scan, spans, token_counts)
 
 
 def read(spark: SparkSession, location: str, table: str) -> DataFrame:
@@ -83,3 +83,8 @@ def span_texts() -> tuple[Column, Column]:
 def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
     """The five nearest rows to every fiftieth embedding."""
     return neighbours.nearest(read(spark, location, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def near_duplicate_classes(spark: SparkSession, location: str) -> DataFrame:
+    """Every document with the first document of its near-duplicate class."""
+    return near_dedup.near_duplicates(read(spark, location, "documents"))
