@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebooks.llm import (decontaminate, language, near_dedup, neighbours, packing, personal_data,
-                            quality, secret_scan, spans, token_counts)
+                            quality, secret_scan, spans, suffix_dedup, token_counts)
 
 
 def read(spark: SparkSession, location: str, table: str) -> DataFrame:
@@ -88,3 +88,9 @@ def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, location: str) -> DataFrame:
     """Every document with the first document of its near-duplicate class."""
     return near_dedup.near_duplicates(read(spark, location, "documents"))
+
+
+def repeated_text(spark: SparkSession, location: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a checksum of the rest."""
+    return suffix_dedup.remove_repeats(read(spark, location, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -291,3 +291,12 @@ def alike(found: list[tuple[np.ndarray, np.ndarray]],
             if not pivots[q] and root(p) != root(q):
                 compare(q)
     return np.array([root(i) for i in range(n)]), pivots
+
+
+def keep_first(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """One document of each near-duplicate class, that of the least id, all columns kept.
+
+    Of rows with the same ``doc_id`` one stays.
+    """
+    first = near_duplicates(docs, similarity).filter("doc_id = class_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
