@@ -164,7 +164,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     Texts are in one class when a chain of texts links them, each at least
     ``similarity`` like the next.  Texts with the same words are copies; null
     texts and texts without words are classes of their own.  Rows with the same
-    ``doc_id`` get the class of the first of their texts.
+    ``doc_id`` get the class of the first of their texts; rows without one are
+    left out.
     """
     common = common_shingles(docs)
 
@@ -179,7 +180,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                 yield doc_id, None, 0, None
 
     signed = materialize(map_texts(
-        docs, sign, "doc_id long, words binary, size int, keys array<long>"))
+        docs.filter("doc_id is not null"), sign, "doc_id long, words binary, size int, keys array<long>"))
     copies = signed.filter("words is not null").groupBy("words").agg(
         F.min("doc_id").alias("first"), F.first("size").alias("size"),
         F.first("keys").alias("keys"))
@@ -296,7 +297,8 @@ def alike(found: list[tuple[np.ndarray, np.ndarray]],
 def keep_first(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """One document of each near-duplicate class, that of the least id, all columns kept.
 
-    Of rows with the same ``doc_id`` one stays.
+    Of rows with the same ``doc_id`` one stays; rows without one all stay.
     """
     first = near_duplicates(docs, similarity).filter("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.select(docs.columns).union(docs.filter("doc_id is null"))

@@ -132,7 +132,9 @@ def learn(docs: DataFrame, sample: int = 20_000, precision: float = 0.99) -> Per
                       "doc_id long, start long, confirmed boolean, features array<double>")
     rows = found.orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start", "features") \
         .limit(sample).collect()
-    x = np.array([r["features"] for r in rows]).reshape(len(rows), -1)
+    if not rows:
+        return PersonalDataModel(BoostedTrees(0.0), 2.0)
+    x = np.array([r["features"] for r in rows])
     y = np.array([r["confirmed"] for r in rows], float)
     held = np.arange(len(rows)) % 3 == 2
     trees = fit(x[~held], y[~held])

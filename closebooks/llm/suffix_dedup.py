@@ -80,7 +80,7 @@ def repeated_anchors(docs: DataFrame) -> DataFrame:
             if len(data) >= LENGTH:
                 yield doc_id, hashlib.md5(data).digest(), anchors(data)[0].tobytes()
 
-    whole = map_texts(docs, hashes, "doc_id long, content binary, hashes binary", 1000)
+    whole = map_texts(docs.filter("doc_id is not null"), hashes, "doc_id long, content binary, hashes binary", 1000)
     distinct = whole.groupBy("content").agg(F.min(F.struct("doc_id", "hashes")).alias("d"))
 
     def apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,8 +220,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A byte goes when a 100-byte string that covers it also starts earlier, in a
     document of smaller id or further left in the same one; strings are judged
     on the input.  ``kept`` holds the remaining bytes, which may cut a character
-    in two.  Null and empty texts have no bytes; texts under 100 bytes stay;
-    rows with the same ``doc_id`` count as one document.
+    in two.  Null and empty texts have no bytes; texts under 100 bytes stay, and
+    so do rows without ``doc_id``; rows with the same one count as one document.
     """
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
