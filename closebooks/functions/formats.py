@@ -9,6 +9,8 @@ so the mask is built from a decimal cast.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,6 +62,11 @@ def month_name(c) -> Column:
     return F.date_format(_col(c), "MMM-yy")
 
 
+def run_time(moment: datetime) -> Column:
+    """A run time as given, whatever the time zone of the machine or session."""
+    return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
+
+
 def compact_timestamp(c) -> Column:
     """``yyyyMMddHHmmss`` on a 24-hour clock, used in file names and batch ids."""
     return F.date_format(_col(c), "yyyyMMddHHmmss")

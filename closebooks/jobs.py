@@ -25,6 +25,9 @@ INSTANCE = "ERP1"
 RATE_DATE = date(2024, 12, 31)
 CLOSE_PERIOD = "Dec-24"
 
+#: Period ends that the accumulated subledger reports and the rate lookup cover.
+REPORTED = (date(2019, 1, 1), date(2024, 12, 31))
+
 #: Example selection rules over chart 101: companies 01-03 with accounts
 #: 1000-2999 except 2990 and 2100, plus every account up to 1000.
 EXAMPLE_RULES = (
@@ -144,7 +147,7 @@ def conversion_rate_lookup(spark: SparkSession, location: str) -> DataFrame:
     from closebooks.operators.currency import conversion_rate_lookup as run
 
     t = _tables(spark, location)
-    return run(t.gl_ledgers, t.gl_periods, t.gl_daily_rates, GLOBAL_CURRENCY)
+    return run(t.gl_ledgers, t.gl_periods, t.gl_daily_rates, GLOBAL_CURRENCY, *REPORTED)
 
 
 def latest_rates(spark: SparkSession, location: str) -> DataFrame:
@@ -227,16 +230,31 @@ def load_accounting_tables(spark: SparkSession, location: str) -> DataFrame:
 
 
 def journal_line_quarantine(spark: SparkSession, location: str) -> DataFrame:
-    from closebooks.operators.quality import journal_line_quarantine as run
+    """Write clean and bad journal lines to two tables; summarise the bad ones."""
+    from closebooks.operators.quality import classify_journal_lines as run
 
     t = _tables(spark, location)
-    return run(t.gl_je_lines, t.gl_je_headers, t.gl_code_combinations)
+    return _write_quarantine(spark, "journal-lines", run(
+        t.gl_je_lines, t.gl_je_headers, t.gl_code_combinations), ["je_header_id", "je_line_num"],
+        "copies")
 
 
 def trial_balance_quarantine(spark: SparkSession, location: str) -> DataFrame:
-    from closebooks.operators.quality import trial_balance_quarantine as run
+    """Write usable and unusable trial-balance rows to two tables; summarise the latter."""
+    from closebooks.operators.quality import classify_trial_balance as run
+
+    return _write_quarantine(spark, "trial-balance", run(
+        _tables(spark, location).xla_trial_balances), ["ledger_id", "invoice_id"], "rows")
+
+
+def _write_quarantine(spark: SparkSession, name: str, classified: DataFrame, keys: list[str],
+                      count: str) -> DataFrame:
+    from closebooks.operators.quality import quarantine_summary, write_split
+    from closebooks.session import new_work_dir
 
-    return run(_tables(spark, location).xla_trial_balances)
+    work = new_work_dir(spark, name)
+    write_split(classified, f"{work}/clean", f"{work}/quarantine")
+    return quarantine_summary(spark.read.parquet(f"{work}/quarantine"), keys, count)
 
 
 def balance_roll_forward_check(spark: SparkSession, location: str) -> DataFrame:
@@ -264,7 +282,7 @@ def ap_subledger_gl_reconciliation(spark: SparkSession, location: str) -> DataFr
     from closebooks.plans.reconciliation import closing_requests
 
     t = _tables(spark, location)
-    req = closing_requests(t.gl_ledgers, t.gl_periods).select("ledger_id", "period_name",
+    req = closing_requests(t.gl_ledgers, t.gl_periods, *REPORTED).select("ledger_id", "period_name",
                                                                "end_date")
     return run(t.xla_trial_balances, t.gl_balances, t.gl_ledgers, req)
 
@@ -373,10 +391,17 @@ def gl_transaction_extract_by_cutoff(spark: SparkSession, location: str) -> Data
 
 # --- subledgers ------------------------------------------------------------------
 
+def _reported_requests(tables) -> DataFrame:
+    from closebooks.plans.subledgers import period_end_requests
+
+    return period_end_requests(tables, ExtractConfig(), *REPORTED)
+
+
 def ap_balance_extract(spark: SparkSession, location: str) -> DataFrame:
     from closebooks.plans.subledgers import ap_balance_extract as run
 
-    return run(_tables(spark, location))
+    t = _tables(spark, location)
+    return run(t, requests=_reported_requests(t))
 
 
 def ap_open_items(spark: SparkSession, location: str) -> DataFrame:
@@ -388,19 +413,23 @@ def ap_open_items(spark: SparkSession, location: str) -> DataFrame:
 def ap_open_balance_extract(spark: SparkSession, location: str) -> DataFrame:
     from closebooks.plans.subledgers import ap_open_balance_extract as run
 
-    return run(_tables(spark, location))
+    t = _tables(spark, location)
+    return run(t, requests=_reported_requests(t))
 
 
 def ar_balance_extract(spark: SparkSession, location: str) -> DataFrame:
     from closebooks.plans.subledgers import ar_balance_extract as run
 
-    return run(_tables(spark, location))
+    t = _tables(spark, location)
+    return run(t, requests=_reported_requests(t))
 
 
 def ar_balance_extract_quirks(spark: SparkSession, location: str) -> DataFrame:
     from closebooks.plans.subledgers import ar_balance_extract as run
 
-    return run(_tables(spark, location), reference_quirks=True).drop("fiscalyear", "period")
+    t = _tables(spark, location)
+    return run(t, reference_quirks=True, requests=_reported_requests(t)).drop("fiscalyear",
+                                                                              "period")
 
 
 def fixed_asset_extract(spark: SparkSession, location: str) -> DataFrame:
@@ -558,8 +587,9 @@ def ap_balance_stream(spark: SparkSession, location: str) -> DataFrame:
     from closebooks.streaming.runs import stream_payables
 
     work = new_work_dir(spark, "ap-stream")
-    df = stream_payables(_tables(spark, location), ExtractConfig(), location,
-                         "xla_trial_balances.parquet", work, f"{work}/checkpoint")
+    t = _tables(spark, location)
+    df = stream_payables(t, ExtractConfig(), location, "xla_trial_balances.parquet", work,
+                         f"{work}/checkpoint", requests=_reported_requests(t))
     df = df.filter((F.col("local") != 0) & (F.col("trans") != 0))
     from closebooks.plans.common import currency_columns
 

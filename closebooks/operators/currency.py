@@ -107,13 +107,14 @@ def resolve_rates(requests: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def conversion_rate_lookup(ledgers: DataFrame, periods: DataFrame, rates: DataFrame,
-                           to_currency: str = "USD", first_year: int = 2019,
-                           last_year: int = 2024) -> DataFrame:
-    """Rate from each ledger's currency to ``to_currency`` at each period end."""
-    from closebooks.operators.periods import ledger_calendar
+                           to_currency: str = "USD", first: date | None = None,
+                           last: date | None = None) -> DataFrame:
+    """Rate from each ledger's currency to ``to_currency`` at each period end, or at
+    those in ``[first, last]``."""
+    from closebooks.operators.periods import ends_within, ledger_calendar
 
     cal = ledger_calendar(ledgers, periods).filter(
-        F.col("end_date").between(date(first_year, 1, 1), date(last_year, 12, 31)))
+        F.col("end_date").isNotNull() & ends_within(first, last))
     req = (cal.join(ledgers.select("ledger_id", F.col("currency_code").alias("from_currency")),
                     "ledger_id")
            .select("ledger_id", "period_name", "from_currency",

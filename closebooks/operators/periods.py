@@ -15,12 +15,22 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebooks.functions.formats import month_name
 
 
+def ends_within(first: date | None, last: date | None) -> Column:
+    """Whether a period's end date lies in ``[first, last]``; an open side has no bound."""
+    inside = F.lit(True)
+    if first is not None:
+        inside = inside & (F.col("end_date") >= F.lit(first))
+    if last is not None:
+        inside = inside & (F.col("end_date") <= F.lit(last))
+    return inside
+
+
 def calendar(periods: DataFrame) -> DataFrame:
     """One row per (period_set_name, period_name) with its single end date.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebooks.operators.journals import LINE_KEY
+from closebooks.session import materialize
 
 LINE_REASONS = ("DUPLICATE", "NO_HEADER", "UNKNOWN_ACCOUNT", "NO_AMOUNT", "BOTH_SIDES")
 
@@ -75,15 +76,12 @@ def trial_balance_quarantine(tb: DataFrame) -> DataFrame:
 def write_split(classified: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write clean rows and quarantined rows (with their reason) to two tables.
 
-    The classification is written once to the quarantine folder first, so the
-    two outputs come from the same computation even if an executor is lost.
+    The rows are classified once, so the two outputs come from the same
+    computation even if an executor is lost.
     """
-    staged = f"{quarantine_path}_staged"
-    classified.write.mode("overwrite").parquet(staged)
-    spark = classified.sparkSession
-    done = spark.read.parquet(staged)
-    done.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    done.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    done = materialize(classified)
+    done.filter(F.col("reason").isNull()).drop("reason").write.parquet(clean_path)
+    done.filter(F.col("reason").isNotNull()).write.parquet(quarantine_path)
 
 
 def balance_roll_forward_check(balances: DataFrame) -> DataFrame:

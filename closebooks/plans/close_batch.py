@@ -9,7 +9,8 @@ validation writes nothing and counts 0, and the other requests still run.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import logging
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,8 @@ from closebooks.sinks.render import join_fields, number_rows, text_field
 from closebooks.sources.configs import ExtractConfig
 from closebooks.session import checkpoint_root, materialize
 
+log = logging.getLogger(__name__)
+
 EXTRACT_TYPES = ("GLBALS", "GLTRAN", "APBALS", "ARBALS", "FABALS")
 CODE_PREFIX = {"GLBALS": "GLB", "GLTRAN": "GLT", "APBALS": "APB", "ARBALS": "ARB",
                "FABALS": "FAB", "FXRATE": "FX"}
@@ -44,6 +47,19 @@ def render_rows(df: DataFrame, group_cols: list[str]) -> DataFrame:
     return numbered.unionByName(header)
 
 
+def _result(etype: str, future: Future, ledgers: DataFrame) -> DataFrame:
+    """Manifest rows of one extract; an error in it is reported, not passed on."""
+    try:
+        return future.result()
+    except Exception as error:
+        log.exception("%s extract failed", etype)
+        return ledgers.select(
+            F.lit(etype).alias("extract_type"), "ledger_id",
+            F.lit(0).cast("bigint").alias("row_count"),
+            F.when(F.col("status") == "OK", F.lit(f"FAILED_{type(error).__name__}"))
+            .otherwise(F.col("status")).alias("status"))
+
+
 def close_batch_run(tables, period_name: str, run_ts: datetime, out_dir: str | None = None,
                     instance: str = "ERP1", global_currency: str = "USD") -> DataFrame:
     """Manifest ``(extract_type, ledger_id, row_count, status)`` of a period close.
@@ -94,7 +110,7 @@ def close_batch_run(tables, period_name: str, run_ts: datetime, out_dir: str | N
     checkpoint_root(spark)  # resolve the shared folder once, before the threads use it
     with ThreadPoolExecutor(max_workers=len(extracts)) as pool:
         futures = [pool.submit(run_extract, etype, df) for etype, df in extracts.items()]
-        parts = [f.result() for f in futures]
+        parts = [_result(etype, f, ledgers_with_period) for etype, f in zip(extracts, futures)]
     end = ctx.filter(F.col("end_date").isNotNull()).agg(F.max("end_date")).first()[0]
     fx = rate_snapshot(tables.gl_daily_rates, end, "Corporate", "Corporate")
     if out_dir is not None:

@@ -12,9 +12,9 @@ from closebooks.plans.context import ok_context, run_context
 from closebooks.sources.configs import ExtractConfig
 
 AMOUNT = "decimal(20,2)"
-#: Local sums are narrowed to this before conversion so that the product with a
-#: ``decimal(20,12)`` rate keeps eleven decimal places.
-LOCAL_SUM = "decimal(22,4)"
+#: A local sum and a rate of these types have an exact product: its 38 digits
+#: hold all sixteen decimal places, so it is rounded only once.
+LOCAL_SUM, RATE = "decimal(20,4)", "decimal(17,12)"
 
 
 def scoped_accounts(tables, config: ExtractConfig, *, enabled_only: bool = True,
@@ -49,7 +49,7 @@ def extract_context(tables, config: ExtractConfig, requests: DataFrame | None =
 def convert(local: Column, rate: Column, round3: bool) -> Column:
     """Global amount: local times rate, rounded to 3 places first where the
     extract does so, then to cents."""
-    product = local.cast(LOCAL_SUM) * rate
+    product = local.cast(LOCAL_SUM) * rate.cast(RATE)
     if round3:
         product = F.round(product, 3)
     return F.round(product, 2).cast(AMOUNT)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from closebooks.operators.currency import resolve_rates
 from closebooks.operators.periods import calendar
-from closebooks.session import keep_dimension
+from closebooks.session import materialize
 
 STATUSES = ("PERIOD_DETAILS_", "YEAR_", "PERIOD_END_DATE_", "GLOBAL_CURRENCY_CODE_",
             "LOCAL_CURRENCY_CODE_", "CONVERSION_RATE_NOT_FOUND", "OK")
@@ -77,8 +77,9 @@ def run_context(ledgers: DataFrame, periods: DataFrame, rates: DataFrame,
         F.when(status == "OK", F.col("tier")).alias("rate_tier"),
         status.alias("status"))
     # The context is tiny (ledgers x periods) and read by several branches of
-    # an extract's plan; it is computed once and checkpointed.
-    return keep_dimension(ctx)
+    # an extract's plan.  It holds the rates of this run: a later run computes
+    # its own, so rates that arrive in between count.
+    return materialize(ctx)
 
 
 def ok_context(ctx: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebooks.functions.formats import compact_timestamp, format_amount, format_date
+from closebooks.functions.formats import compact_timestamp, format_amount, format_date, \
+    run_time
 from closebooks.functions.text import fixed_description
 from closebooks.sinks.files import extract_file_name, read_named_files, write_named_files
 from closebooks.sinks.payloads import single_payload, to_payloads
@@ -72,6 +73,7 @@ def gl_transaction_payloads(extract: DataFrame, extras: list[str], run_ts: datet
         return F.trim(format_amount(F.col(c), 10, 2))
 
     fields = {
+        "ledger_id": F.col("ledger_id").cast("string"), "period_name": F.col("period_name"),
         "segment1": F.col("segment1"), "natural_account": F.col("natural_account"),
         "accountdescription": fixed_description(F.col("accountdescription")),
         "periodenddate": format_date(F.col("periodenddate"), "MM/DD/YYYY"),
@@ -108,7 +110,7 @@ def write_payload_files(payloads: DataFrame, out_dir: str, prefix: str, config:
     """Store each payload as one text file whose name starts with ``prefix``."""
     named = payloads.select(
         F.concat(F.lit(prefix), config, F.lit("_"), F.col("chunk").cast("string"), F.lit("_"),
-                 compact_timestamp(F.lit(run_ts)), F.lit(".json")).alias("file_name"),
+                 compact_timestamp(run_time(run_ts)), F.lit(".json")).alias("file_name"),
         F.lit(0).alias("line_no"), F.col("payload").alias("line"))
     write_named_files(named, out_dir, line_sep="\n")
 

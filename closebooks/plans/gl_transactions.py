@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebooks.operators.journals import signed_amount
+from closebooks.operators.journals import LINE_KEY, signed_amount
 from closebooks.plans.common import currency_columns, extract_context, scoped_accounts
 from closebooks.sources.configs import ExtractConfig
 
@@ -56,14 +56,14 @@ def validate_extras(extras) -> list[str]:
 
 def journal_rows(tables, config: ExtractConfig, *, actual_only: bool = True,
                  enabled_only: bool = True, require_batch: bool = True,
-                 context: DataFrame | None = None,
-                 lines: DataFrame | None = None) -> DataFrame:
+                 context: DataFrame | None = None, lines: DataFrame | None = None,
+                 headers: DataFrame | None = None) -> DataFrame:
     """Unique posted lines of OK requests with header, context and account columns."""
     extras = validate_extras(config.extras)
     ctx = extract_context(tables, config, context=context).select(
         "ledger_id", "period_name", "chart_of_accounts_id", "end_date", "local_currency",
         "global_currency", "rate")
-    hdr = tables.gl_je_headers.filter(F.col("posted_date").isNotNull())
+    hdr = (headers if headers is not None else tables.gl_je_headers).filter(F.col("posted_date").isNotNull())
     if actual_only:
         hdr = hdr.filter(F.col("actual_flag") == "A")
     if require_batch:
@@ -77,10 +77,10 @@ def journal_rows(tables, config: ExtractConfig, *, actual_only: bool = True,
                  "accounted_dr", "accounted_cr", "entered_dr", "entered_cr"]
     line_cols += [OFFERED_EXTRAS[e] for e in extras
                   if OFFERED_EXTRAS[e] in ("description", "tax_code", "invoice_identifier")]
-    # Rows sharing a line key are exact copies, so a distinct over the few
-    # columns used removes them with a hash aggregate before the header join.
-    ln = src.filter(F.col("status") == "P").select(*dict.fromkeys(line_cols)).distinct()
-    joined = ln.join(hdr, "je_header_id")
+    # Copies go after the header join: its partitioning by header also keeps a
+    # line's copies together, so the lines are shuffled once for both.
+    ln = src.filter(F.col("status") == "P").select(*dict.fromkeys(line_cols))
+    joined = ln.join(hdr, "je_header_id").dropDuplicates(LINE_KEY)
     accounts = scoped_accounts(tables, config, enabled_only=enabled_only, typed_only=False) \
         .select("code_combination_id", "chart_of_accounts_id", "segment1", "natural_account",
                 "accountdescription")
@@ -90,8 +90,8 @@ def journal_rows(tables, config: ExtractConfig, *, actual_only: bool = True,
 def gl_transactions(tables, config: ExtractConfig = ExtractConfig(), *,
                     actual_only: bool = True, enabled_only: bool = True,
                     require_batch: bool = True, drop_zero: bool = False,
-                    context: DataFrame | None = None,
-                    lines: DataFrame | None = None) -> DataFrame:
+                    context: DataFrame | None = None, lines: DataFrame | None = None,
+                    headers: DataFrame | None = None) -> DataFrame:
     """Typed GL transaction extract with the configured extra columns appended.
 
     The defaults give the standard extract (actual balances, enabled accounts,
@@ -100,7 +100,8 @@ def gl_transactions(tables, config: ExtractConfig = ExtractConfig(), *,
     all-types variant.
     """
     rows = journal_rows(tables, config, actual_only=actual_only, enabled_only=enabled_only,
-                        require_batch=require_batch, context=context, lines=lines)
+                        require_batch=require_batch, context=context, lines=lines,
+                        headers=headers)
     local = signed_amount("accounted_dr", "accounted_cr")
     trans = signed_amount("entered_dr", "entered_cr")
     extras = [F.nullif(F.col(OFFERED_EXTRAS[e]), F.lit("")).alias(e) for e in config.extras]

@@ -6,11 +6,13 @@ accounts) and the two small results meet in one full outer join on the key.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebooks.operators.journals import lines_with_headers, signed_amount
-from closebooks.operators.periods import ledger_calendar
+from closebooks.operators.periods import ends_within, ledger_calendar
 
 SUM = "decimal(30,4)"
 
@@ -105,13 +107,11 @@ def ap_subledger_gl_reconciliation(tb: DataFrame, balances: DataFrame, ledgers:
                       (a - g).cast(SUM).alias("difference"))
 
 
-def closing_requests(ledgers: DataFrame, periods: DataFrame, first: str = "2019-01-01",
-                     last: str = "2024-12-31") -> DataFrame:
-    """Every ledger with every non-adjusting period ending in ``[first, last]``."""
+def closing_requests(ledgers: DataFrame, periods: DataFrame, first: date | None = None,
+                     last: date | None = None) -> DataFrame:
+    """Every ledger with every non-adjusting period, or those ending in ``[first, last]``."""
     return (ledger_calendar(ledgers, periods)
-            .filter(~F.col("is_adjusting") & F.col("found")
-                    & F.col("end_date").between(F.lit(first).cast("date"),
-                                                F.lit(last).cast("date")))
+            .filter(~F.col("is_adjusting") & F.col("found") & ends_within(first, last))
             .select("ledger_id", "period_name", "period_year", "period_num", "end_date"))
 
 

@@ -8,6 +8,8 @@ the run context's rate and drop requests without one.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from closebooks.plans.common import currency_columns, period_columns, scoped_acc
 from closebooks.plans.context import ok_context, run_context
 from closebooks.plans.reconciliation import closing_requests
 from closebooks.sources.configs import ExtractConfig
-from closebooks.session import keep_dimension
+from closebooks.session import materialize
 
 PAYABLES_APPLICATION = 200
 BILLED_CLASSES = ("REV", "TAX", "ROUND", "SUSPENSE", "FREIGHT")
@@ -31,9 +33,9 @@ def _z(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0))
 
 
-def period_end_requests(tables, config: ExtractConfig, first: str = "2019-01-01",
-                        last: str = "2024-12-31") -> DataFrame:
-    """OK requests for every non-adjusting period ending in ``[first, last]``."""
+def period_end_requests(tables, config: ExtractConfig, first: date | None = None,
+                        last: date | None = None) -> DataFrame:
+    """OK requests for every non-adjusting period, or those ending in ``[first, last]``."""
     ctx = ok_context(run_context(tables.gl_ledgers, tables.gl_periods, tables.gl_daily_rates,
                                  config.global_currency))
     req = closing_requests(tables.gl_ledgers, tables.gl_periods, first, last).select(
@@ -44,7 +46,7 @@ def period_end_requests(tables, config: ExtractConfig, first: str = "2019-01-01"
     if config.period_name is not None:
         out = out.filter(F.col("period_name") == F.lit(config.period_name))
     # Small (ledgers x periods) and read by several branches of the plan.
-    return keep_dimension(out)
+    return materialize(out)
 
 
 def _account_cols(tables, config: ExtractConfig, **kw) -> DataFrame:
@@ -86,6 +88,14 @@ def payables_bucket_sums(tables, config: ExtractConfig, tb: DataFrame,
         F.sum(_z("entered_rounded_cr") - _z("entered_rounded_dr")).alias("trans"))
 
 
+def payables_day_sums(tables, config: ExtractConfig, tb: DataFrame) -> DataFrame:
+    """Payables movements summed per account, currency and day, whatever periods exist yet."""
+    return _payables_facts(tables, config, tb).groupBy(
+        "ledger_id", *PAYABLES_KEYS, F.to_date("gl_date").alias("day")).agg(
+        F.sum(_z("acctd_rounded_cr") - _z("acctd_rounded_dr")).alias("local"),
+        F.sum(_z("entered_rounded_cr") - _z("entered_rounded_dr")).alias("trans"))
+
+
 def payables_from_sums(tables, config: ExtractConfig, sums: DataFrame,
                        requests: DataFrame) -> DataFrame:
     """Balances at each period end from bucket sums (possibly from several batches)."""
@@ -106,7 +116,6 @@ def payables_balances(tables, config: ExtractConfig = ExtractConfig(),
     ``local``, ``trans`` and the context columns; both amounts NULL-safe.
     """
     req = requests if requests is not None else period_end_requests(tables, config)
-    req = keep_dimension(req)
     sums = payables_bucket_sums(tables, config, tables.xla_trial_balances, req)
     return payables_from_sums(tables, config, sums, req)
 

@@ -25,6 +25,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoint files go once no DataFrame refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -115,18 +117,3 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def keep_dimension(df):
-    """Cache a small result derived only from dimension tables.
-
-    The run context and request lists are read by many branches and many
-    jobs; the executor cache serves them all from one computation, and a lost
-    block is recomputed from its lineage.  The cache is matched by query, so
-    dimension tables are assumed not to be rewritten in place while a session
-    runs (``spark.catalog.clearCache()`` resets it).  Results derived from
-    facts or from folders that runs append to use ``materialize`` instead.
-    """
-    from pyspark import StorageLevel
-
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -20,7 +20,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebooks.functions.formats import compact_timestamp
+from closebooks.functions.formats import compact_timestamp, run_time
 
 CRLF = "\r\n"
 
@@ -33,7 +33,7 @@ FILE_PREFIXES = {"GLBALS": "GLBALS", "GLTRAN": "GLTRAN", "APBALS": "APBALS",
 def extract_file_name(prefix: str, instance: str, config_code: Column,
                       run_ts: datetime) -> Column:
     """``PREFIX_INSTANCE_CODE_yyyyMMddHHmmss.txt`` on a 24-hour clock."""
-    stamp = compact_timestamp(F.lit(run_ts))
+    stamp = compact_timestamp(run_time(run_ts))
     return F.concat(F.lit(f"{prefix}_{instance}_"), config_code, F.lit("_"), stamp,
                     F.lit(".txt"))
 

@@ -107,12 +107,15 @@ def encrypt_payloads(payloads: DataFrame, key: DataFrame) -> DataFrame:
     """
     k = key.select(F.lit(1).alias("_k"), F.col("key").alias("_key"))
     df = payloads.withColumn("_k", F.lit(1)).join(F.broadcast(k), "_k")
-    data = filedata_of(F.col("payload"))
+    payload = F.col("payload")
+    data = filedata_of(payload)
     cipher = F.hex(F.aes_encrypt(F.encode(data, "UTF-8"), F.col("_key"), F.lit("CBC"),
                                  F.lit("PKCS")))
-    head = F.regexp_replace(F.col("payload"), r',"filedata":.*\}$', "")
-    enc = F.concat(head, F.lit(',"filedata":"'), cipher, F.lit('"}'))
-    return (df.withColumn("payload", enc).withColumn("encrypted", F.lit(True))
+    # A new envelope is built from the old one's other keys; absent ones stay out.
+    head = [F.get_json_object(payload, f"$.{k}").alias(k)
+            for k in ("aid", "type", "sid", "cid", "mode")]
+    bid = F.get_json_object(payload, "$.bid").cast("bigint").alias("bid")
+    return (df.withColumn("payload", F.to_json(F.struct(*head, bid, cipher.alias("filedata")))).withColumn("encrypted", F.lit(True))
             .drop("_k", "_key"))
 
 

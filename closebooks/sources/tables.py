@@ -80,27 +80,6 @@ SCHEMAS: dict[str, str] = {
         "date_ineffective timestamp_ntz, dist_date_ineffective timestamp_ntz, date_retired date"),
 }
 
-#: String columns kept raw (never NULL in the ERP export; used in
-#: scan filters and partition pruning).
-RAW_STRING_COLUMNS: dict[str, frozenset[str]] = {
-    "gl_ledgers": frozenset({"name", "currency_code", "period_set_name",
-                             "accounted_period_type", "ledger_category_code"}),
-    "gl_periods": frozenset({"period_set_name", "period_type", "period_name",
-                             "adjustment_period_flag"}),
-    "gl_code_combinations": frozenset({"concatenated_segments", "account_type", "enabled_flag"}),
-    "gl_segment_values": frozenset({"flex_value", "language", "summary_flag", "enabled_flag"}),
-    "gl_daily_rates": frozenset({"from_currency", "to_currency", "conversion_type",
-                                 "user_conversion_type"}),
-    "gl_je_headers": frozenset({"name", "period_name", "currency_code", "actual_flag", "status",
-                                "je_category", "je_source"}),
-    "gl_je_lines": frozenset({"status"}),
-    "gl_balances": frozenset({"currency_code", "period_name", "actual_flag"}),
-    "xla_trial_balances": frozenset({"trx_currency_code"}),
-    "ar_payment_schedules": frozenset({"invoice_currency_code", "class", "status"}),
-    "ar_distributions": frozenset({"account_class"}),
-    "fa_asset_books": frozenset({"asset_number", "book_type_code", "book_class"}),
-}
-
 ACCOUNTING_TABLES = tuple(SCHEMAS)
 
 
@@ -149,11 +128,11 @@ def check_schema(spark: SparkSession, location: str, name: str) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
-def empty_to_null(df: DataFrame, keep: frozenset[str] = frozenset()) -> DataFrame:
-    """Replace '' by NULL in every string column not listed in ``keep``."""
+def empty_to_null(df: DataFrame) -> DataFrame:
+    """Replace '' by NULL in every string column."""
     cols = []
     for fld in df.schema:
-        if isinstance(fld.dataType, T.StringType) and fld.name not in keep:
+        if isinstance(fld.dataType, T.StringType):
             cols.append(F.nullif(F.col(fld.name), F.lit("")).alias(fld.name))
         else:
             cols.append(F.col(fld.name))
@@ -167,7 +146,7 @@ def read_table(spark: SparkSession, location: str, name: str, *, normalise: bool
         check_schema(spark, location, name)
     df = spark.read.schema(schema_of(name)).parquet(table_path(location, name))
     if normalise:
-        df = empty_to_null(df, RAW_STRING_COLUMNS.get(name, frozenset()))
+        df = empty_to_null(df)
     return df
 
 

@@ -2,30 +2,34 @@
 
 * ``incremental_transactions``: journal lines posted after each request's
   stored high-water mark, up to the newest posting in scope; the slice is
-  written first (to a folder named by the state it was computed from, so a
-  retry overwrites it) and the new marks are appended afterwards.
+  written first, to a folder of its own, and the new marks are appended
+  afterwards, so a run that fails in between is repeated in full.
 * ``stream_transactions``: journal lines as a file stream.  Exact re-landed
   copies are dropped with streaming deduplication on the line key; each
   micro-batch is joined to the static tables and written under its batch id,
   so a replayed batch overwrites itself and a restart from the checkpoint
   neither loses nor repeats lines.  No watermark: late postings are delivered.
 * ``stream_payables``: trial-balance rows as a stream, reduced per batch to
-  sums per account, currency and period bucket; the balances are the running
-  sums over all batches' buckets, equal to the batch payables extract.
-* ``stream_rate_snapshot``: daily quotes as a stream, kept per batch when dated
-  on or before the effective date; the snapshot is recomputed over them.
+  sums per account, currency and day; the balances are the running sums over
+  all batches' days, equal to the batch payables extract.  Rows dated after the
+  last requested period end stay stored for when that period is requested.
+* ``stream_rate_snapshot``: daily quotes as a stream, all kept per batch, so a
+  later effective date finds them too; the snapshot is recomputed over them.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from closebooks.functions.formats import run_time
+from closebooks.plans.context import run_context
 from closebooks.session import materialize
-from closebooks.sources.tables import RAW_STRING_COLUMNS, empty_to_null, schema_of
+from closebooks.sources.tables import empty_to_null, schema_of
 
 MARK_SCHEMA = ("config_code string, ledger_id bigint, period_year int, period_name string, "
                "mark timestamp_ntz, recorded timestamp_ntz")
@@ -50,50 +54,50 @@ def incremental_transactions(tables, config, marks_path: str, out_dir: str,
                              run_ts: datetime) -> DataFrame:
     """Run one incremental transaction extract; returns the slice read back.
 
-    Periods, currencies and rates are resolved first (the run context); the
-    new mark of a request is the largest posted time of its in-scope posted
-    lines, whatever their balance type or account flag.  Lines at or before
-    the stored mark are never sent again.
+    A request is a ledger and period that has journals.  Periods, currencies and
+    rates are resolved first (the run context).  Only lines of headers posted
+    after the request's stored mark are read; the new mark is the largest posted
+    time of those that are in scope, whatever their balance type or account
+    flag, or the old mark when there are none.  Every request gets one mark.
     """
     from closebooks.plans.common import extract_context, scoped_accounts
     from closebooks.plans.gl_transactions import gl_transactions
 
     spark = tables.gl_ledgers.sparkSession
-    ctx = extract_context(tables, config)
-    marks = read_marks(spark, marks_path)
-    version = marks.filter(F.col("config_code") == F.lit(config.code)).agg(
-        F.max("recorded")).first()[0]
-    lower = last_marks(marks, config.code)
-    hdr = tables.gl_je_headers.filter(F.col("posted_date").isNotNull()).select(
-        "je_header_id", "ledger_id", "period_name", "posted_date")
+    requests = tables.gl_je_headers.select("ledger_id", "period_name").distinct()
+    for name in ("ledger_id", "period_name"):
+        if getattr(config, name) is not None:
+            requests = requests.filter(F.col(name) == F.lit(getattr(config, name)))
+    context = run_context(tables.gl_ledgers, tables.gl_periods, tables.gl_daily_rates,
+                          config.global_currency, requests)
+    lower = last_marks(read_marks(spark, marks_path), config.code)
+    marked = materialize(
+        context.select("ledger_id", "period_name", "period_year")
+        .join(lower, ["ledger_id", "period_name", "period_year"], "left")
+        .withColumn("last_mark", F.coalesce("last_mark", run_time(NO_MARK))))
+    request = ["ledger_id", "period_name"]
+    new = (tables.gl_je_headers.join(marked.drop("period_year"), request)
+           .filter(F.col("posted_date") > F.col("last_mark")).drop("last_mark"))
     accounts = scoped_accounts(tables, config, enabled_only=False, typed_only=False).select(
         "code_combination_id", "chart_of_accounts_id")
     current = (tables.gl_je_lines.filter(F.col("status") == "P")
                .select("je_header_id", "code_combination_id")
-               .join(hdr, "je_header_id")
-               .join(ctx.select("ledger_id", "period_name", "chart_of_accounts_id",
-                                "period_year"), ["ledger_id", "period_name"])
+               .join(new.select("je_header_id", *request, "posted_date"), "je_header_id")
+               .join(extract_context(tables, config, context=context).select(
+                   *request, "chart_of_accounts_id"), request)
                .join(accounts, ["code_combination_id", "chart_of_accounts_id"], "left_semi")
-               .groupBy("ledger_id", "period_name", "period_year")
-               .agg(F.max("posted_date").alias("current_mark")))
-    bounds = (ctx.select("ledger_id", "period_name", "period_year")
-              .join(current, ["ledger_id", "period_name", "period_year"], "left")
-              .join(lower, ["ledger_id", "period_name", "period_year"], "left")
-              .withColumn("last_mark", F.coalesce("last_mark", F.lit(NO_MARK))))
-    bounds = materialize(bounds)
-    rows = gl_transactions(tables, config, context=ctx)
-    slice_ = (rows.join(bounds, ["ledger_id", "period_name"])
-              .filter((F.col("postingdate") > F.col("last_mark"))
-                      & (F.col("postingdate") <= F.col("current_mark")))
-              .drop("period_year", "current_mark", "last_mark"))
-    tag = version.strftime("%Y%m%d%H%M%S%f") if version else "initial"
-    slice_path = f"{out_dir.rstrip('/')}/slice-{tag}"
-    slice_.write.mode("overwrite").parquet(slice_path)
+               .groupBy(*request).agg(F.max("posted_date").alias("current_mark")))
+    bounds = materialize(marked.join(current, request, "left"))
+    slice_ = (gl_transactions(tables, config, context=context, headers=new)
+              .join(bounds.select(*request, "current_mark"), request)
+              .filter(F.col("postingdate") <= F.col("current_mark")).drop("current_mark"))
+    slice_path = f"{out_dir.rstrip('/')}/slice-{uuid.uuid4().hex}"
+    slice_.write.parquet(slice_path)
     new_marks = bounds.select(
         F.lit(config.code).alias("config_code"), "ledger_id",
         F.col("period_year").cast("int").alias("period_year"), "period_name",
         F.coalesce("current_mark", "last_mark").alias("mark"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("recorded"))
+        run_time(run_ts).alias("recorded"))
     new_marks.write.mode("append").parquet(marks_path)
     return spark.read.parquet(slice_path)
 
@@ -104,7 +108,7 @@ def _stream(spark: SparkSession, table: str, source_dir: str, file_glob: str,
               .option("pathGlobFilter", file_glob))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return empty_to_null(reader.parquet(source_dir), RAW_STRING_COLUMNS[table])
+    return empty_to_null(reader.parquet(source_dir))
 
 
 def _run_until_consumed(df: DataFrame, batch_fn, checkpoint: str) -> None:
@@ -137,21 +141,24 @@ def stream_transactions(tables, config, source_dir: str, file_glob: str, out_dir
 
 
 def stream_payables(tables, config, source_dir: str, file_glob: str, out_dir: str,
-                    checkpoint: str, max_files: int | None = None) -> DataFrame:
+                    checkpoint: str, max_files: int | None = None,
+                    requests: DataFrame | None = None) -> DataFrame:
     """Payables balances from a stream of trial-balance files."""
-    from closebooks.plans.subledgers import payables_bucket_sums, payables_from_sums, \
+    from closebooks.operators.cumulative import assign_buckets
+    from closebooks.plans.subledgers import payables_day_sums, payables_from_sums, \
         period_end_requests
 
     spark = tables.gl_ledgers.sparkSession
-    req = period_end_requests(tables, config)
+    req = requests if requests is not None else period_end_requests(tables, config)
     rows = _stream(spark, "xla_trial_balances", source_dir, file_glob, max_files)
 
     def reduce_batch(batch: DataFrame, batch_id: int) -> None:
-        sums = payables_bucket_sums(tables, config, batch, req)
-        sums.write.mode("overwrite").parquet(f"{out_dir}/buckets/batch_id={batch_id}")
+        sums = payables_day_sums(tables, config, batch)
+        sums.write.mode("overwrite").parquet(f"{out_dir}/days/batch_id={batch_id}")
 
     _run_until_consumed(rows, reduce_batch, checkpoint)
-    sums = spark.read.parquet(f"{out_dir}/buckets").drop("batch_id")
+    days = spark.read.parquet(f"{out_dir}/days").drop("batch_id")
+    sums = assign_buckets(days, F.col("day"), req.select("ledger_id", "end_date"))
     return payables_from_sums(tables, config, sums, req)
 
 
@@ -164,8 +171,7 @@ def stream_rate_snapshot(spark: SparkSession, source_dir: str, file_glob: str, o
     quotes = _stream(spark, "gl_daily_rates", source_dir, file_glob, max_files)
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        kept = three_letter_pairs(batch).filter(F.col("conversion_date") <= F.lit(as_of))
-        kept.write.mode("overwrite").parquet(f"{out_dir}/quotes/batch_id={batch_id}")
+        three_letter_pairs(batch).write.mode("overwrite").parquet(f"{out_dir}/quotes/batch_id={batch_id}")
 
     _run_until_consumed(quotes, keep, checkpoint)
     stored = spark.read.schema(schema_of("gl_daily_rates")).parquet(f"{out_dir}/quotes")
