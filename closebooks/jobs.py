@@ -446,6 +446,38 @@ def fixed_asset_extract_filtered(spark: SparkSession, location: str) -> DataFram
                book_type_code="CORP-NW-US", book_class="CORPORATE", class_range=(1500, 1599))
 
 
+def inventory_extract(spark: SparkSession, location: str) -> DataFrame:
+    """Stock on hand of every organisation at the end of Dec-24, valued at unit cost."""
+    from closebooks.plans.inventory import inventory_balances, load_inventory
+
+    return inventory_balances(_tables(spark, location), load_inventory(spark, location),
+                              (None, None), ExtractConfig(period_name=CLOSE_PERIOD))
+
+
+# --- analysis ----------------------------------------------------------------------
+
+def fx_revaluation(spark: SparkSession, location: str) -> DataFrame:
+    """Unrealised gain or loss of foreign-currency balances at every period end."""
+    from closebooks.plans.analysis import fx_revaluation as run
+
+    return run(_tables(spark, location))
+
+
+def balance_flux_analysis(spark: SparkSession, location: str) -> DataFrame:
+    """Changes of closing balances from the previous period and from a year earlier."""
+    from closebooks.plans.analysis import balance_flux_analysis as run
+
+    return run(_tables(spark, location))
+
+
+def receivables_ageing(spark: SparkSession, location: str) -> DataFrame:
+    """Open receivables by days overdue on 2024-12-31."""
+    from closebooks.plans.analysis import receivables_ageing as run
+
+    t = _tables(spark, location)
+    return run(t.ar_payment_schedules, t.gl_daily_rates, RATE_DATE, GLOBAL_CURRENCY)
+
+
 # --- delivery --------------------------------------------------------------------
 
 #: Payload envelope ids and the submitter recorded in manifests.

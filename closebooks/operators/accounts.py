@@ -87,6 +87,40 @@ def describe_accounts(naturals: DataFrame, segment_values: DataFrame,
     ).select(naturals["*"], desc["accountdescription"])
 
 
+def segment_descriptions(accounts: DataFrame, segment_values: DataFrame,
+                         value_tables: dict[tuple[int, int], DataFrame] | None = None,
+                         language: str = "US") -> DataFrame:
+    """Every filled segment of every account with its value's description.
+
+    ``value_tables`` maps a (chart, segment number) to the table that validates
+    it instead of a value set: ``flex_value`` and, where it has them,
+    ``language`` and ``description``.  Such a segment is described by its table
+    alone.  Of several descriptions the smallest counts.
+    """
+    value_tables = value_tables or {}
+    own = F.lit(False)
+    parts = []
+    for (chart, number), table in value_tables.items():
+        own = own | ((F.col("chart_of_accounts_id") == chart) & (F.col("segment_num") == number))
+        if "language" in table.columns:
+            table = table.filter(F.col("language") == F.lit(language))
+        parts.append(table.withColumns({"chart_of_accounts_id": F.lit(chart).cast("bigint"),
+                                        "segment_num": F.lit(number)}))
+    known = value_descriptions(segment_values.filter(~own), language)
+    tables = table_value_descriptions(parts)
+    if tables is not None:
+        known = known.unionByName(
+            tables.groupBy("chart_of_accounts_id", "segment_num", "flex_value")
+            .agg(F.min("accountdescription").alias("accountdescription")))
+    filled = accounts.select(
+        "code_combination_id", "chart_of_accounts_id",
+        F.posexplode(F.array(*[F.col(f"segment{i}") for i in SEGMENTS])).alias("at", "flex_value")
+    ).filter("flex_value is not null").withColumn("segment_num", F.col("at") + 1)
+    return filled.join(known, ["chart_of_accounts_id", "segment_num", "flex_value"], "left").select(
+        "code_combination_id", "segment_num", F.col("flex_value").alias("segment_value"),
+        F.col("accountdescription").alias("description"))
+
+
 def account_descriptions(accounts: DataFrame, ledgers: DataFrame, segment_values: DataFrame,
                          language: str = "US") -> DataFrame:
     """Natural account and description of every account whose chart has a ledger."""

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebooks.functions.predicates import optional_eq, optional_range, up_to_day
@@ -46,6 +46,27 @@ class InventoryTables:
                                 # set_of_books_id
 
 
+def load_inventory(spark: SparkSession, location: str) -> InventoryTables:
+    """The inventory inputs from a folder of the stock module's exports.
+
+    ``inv_items`` lists each item's costs and categories, and
+    ``inv_subinventories`` carries the organisation's columns.
+    """
+    onhand, items, subinventories = (
+        spark.read.parquet(f"{location.rstrip('/')}/inv_{name}.parquet")
+        for name in ("onhand_quantities", "items", "subinventories"))
+    key = ["organization_id", "inventory_item_id"]
+    costs = items.select(*key, F.inline("costs")).withColumnRenamed("cost_type", "cost_type_id")
+    return InventoryTables(
+        onhand=onhand, items=items.select(*key, "description"), item_costs=costs,
+        cost_types=costs.select("cost_type_id", F.col("cost_type_id").alias("cost_type")).distinct(),
+        item_categories=items.select(*key, F.inline("categories")),
+        subinventories=subinventories.select("organization_id", "secondary_inventory_name",
+                                             "material_account"),
+        organizations=subinventories.select("organization_id", "organization_code",
+                                            "organization_name", "set_of_books_id").distinct())
+
+
 INVENTORY_COLUMNS = ["ledger_id", "period_name", "segment1", "natural_account",
                      "orgid", "orgcode", "orgdescription", "costtype", "categoryset", "item",
                      "unitcost", "accountdescription", "ccy1", "ccy1amt", "ccy2", "ccy2amt",
