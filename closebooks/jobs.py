@@ -163,11 +163,19 @@ def missing_inverse_pairs(spark: SparkSession, location: str) -> DataFrame:
 
 
 def exchange_rate_extract(spark: SparkSession, location: str) -> DataFrame:
-    """Corporate rate snapshot as of 2024-12-31 with missing inverses."""
+    """Corporate rate snapshot as of 2024-12-31 with missing inverses.
+
+    Writes the rate file and its manifest; fails when there are no rates."""
     from closebooks.operators.currency import rate_snapshot
+    from closebooks.plans.delivery import deliver_rate_snapshot
+    from closebooks.session import new_work_dir
 
-    return rate_snapshot(_tables(spark, location).gl_daily_rates, RATE_DATE, "Corporate",
-                         "Corporate")
+    snapshot = materialize(rate_snapshot(_tables(spark, location).gl_daily_rates, RATE_DATE,
+                                         "Corporate", "Corporate"))
+    work = new_work_dir(spark, "exchange-rates")
+    deliver_rate_snapshot(snapshot, f"{work}/files", INSTANCE, "FX-CORP", RUN_TS).write.parquet(
+        f"{work}/manifest")
+    return snapshot
 
 
 def exchange_rate_extract_month_end(spark: SparkSession, location: str) -> DataFrame:
@@ -291,10 +299,26 @@ def ap_subledger_gl_reconciliation(spark: SparkSession, location: str) -> DataFr
 
 def gl_balance_extract(spark: SparkSession, location: str) -> DataFrame:
     """Closing GL balance per ledger, period, segment 1, natural account,
-    description and currency, in global, local and transaction currency."""
+    description and currency, in global, local and transaction currency.
+
+    Writes one file per ledger and period, and a manifest."""
+    from closebooks.plans.delivery import deliver, gl_balance_file_name, write_gl_balance_files
     from closebooks.plans.gl_balances import gl_balance_extract as run
+    from closebooks.session import new_work_dir
 
-    return run(_tables(spark, location))
+    t = _tables(spark, location)
+    context = _every_request(t)
+    return deliver(run(t, context=context), context,
+                   lambda df, out: write_gl_balance_files(df, out, INSTANCE, RUN_TS),
+                   gl_balance_file_name(INSTANCE, RUN_TS), new_work_dir(spark, "gl-balances"),
+                   RUN_TS, SUBMITTER)
+
+
+def _every_request(tables) -> DataFrame:
+    from closebooks.plans.context import run_context
+
+    return run_context(tables.gl_ledgers, tables.gl_periods, tables.gl_daily_rates,
+                       GLOBAL_CURRENCY)
 
 
 def gl_balance_extract_non_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -346,10 +370,20 @@ def gl_balance_extract_layout_options(spark: SparkSession, location: str) -> Dat
 # --- GL transactions -----------------------------------------------------------
 
 def gl_transaction_extract(spark: SparkSession, location: str) -> DataFrame:
-    """Posted actual journal lines of every ledger and period in three currencies."""
+    """Posted actual journal lines of every ledger and period in three currencies.
+
+    Writes one file per ledger and period, and a manifest."""
+    from closebooks.plans.delivery import deliver, gl_transaction_file_name, \
+        write_gl_transaction_files
     from closebooks.plans.gl_transactions import gl_transaction_extract as run
+    from closebooks.session import new_work_dir
 
-    return run(_tables(spark, location))
+    t = _tables(spark, location)
+    context = _every_request(t)
+    return deliver(run(t, context=context), context,
+                   lambda df, out: write_gl_transaction_files(df, [], out, INSTANCE, RUN_TS),
+                   gl_transaction_file_name(INSTANCE, RUN_TS),
+                   new_work_dir(spark, "gl-transactions"), RUN_TS, SUBMITTER)
 
 
 def gl_transaction_extract_all_types(spark: SparkSession, location: str) -> DataFrame:
@@ -398,10 +432,20 @@ def _reported_requests(tables) -> DataFrame:
 
 
 def ap_balance_extract(spark: SparkSession, location: str) -> DataFrame:
+    """Payables liability at every reported period end.
+
+    Writes one file per ledger and period, and a manifest."""
+    from closebooks.plans.subledger_files import LAYOUTS, write_subledger_files
     from closebooks.plans.subledgers import ap_balance_extract as run
+    from closebooks.session import new_work_dir
 
     t = _tables(spark, location)
-    return run(t, requests=_reported_requests(t))
+    requests = _reported_requests(t)
+    extract = materialize(run(t, requests=requests))
+    work = new_work_dir(spark, "payables")
+    write_subledger_files(extract, requests, LAYOUTS["payables"], f"{work}/files", INSTANCE,
+                          RUN_TS).write.parquet(f"{work}/manifest")
+    return extract
 
 
 def ap_open_items(spark: SparkSession, location: str) -> DataFrame:
@@ -454,6 +498,30 @@ def inventory_extract(spark: SparkSession, location: str) -> DataFrame:
                               (None, None), ExtractConfig(period_name=CLOSE_PERIOD))
 
 
+def subledger_files(spark: SparkSession, location: str) -> DataFrame:
+    """Payables, receivables, asset and inventory files, read back line by line."""
+    from closebooks.plans import subledgers
+    from closebooks.plans.inventory import inventory_balances, load_inventory
+    from closebooks.plans.subledger_files import LAYOUTS, write_subledger_files
+    from closebooks.session import new_work_dir
+    from closebooks.sinks.files import read_named_files
+
+    t = _tables(spark, location)
+    requests, close = _reported_requests(t), ExtractConfig(period_name=CLOSE_PERIOD)
+    extracts = {
+        "payables": subledgers.ap_balance_extract(t, requests=requests),
+        "open payables": subledgers.ap_open_balance_extract(t, requests=requests),
+        "receivables": subledgers.ar_balance_extract(t, requests=requests),
+        "fixed assets": subledgers.fixed_asset_extract(t, close).withColumn(
+            "period_name", F.lit(CLOSE_PERIOD)),
+        "inventory": inventory_balances(t, load_inventory(spark, location), (None, None), close)}
+    work = new_work_dir(spark, "subledgers")
+    for name, extract in extracts.items():
+        write_subledger_files(extract, requests, LAYOUTS[name], f"{work}/files", INSTANCE, RUN_TS
+                              ).write.mode("append").parquet(f"{work}/manifest")
+    return read_named_files(spark, f"{work}/files")
+
+
 # --- analysis ----------------------------------------------------------------------
 
 def fx_revaluation(spark: SparkSession, location: str) -> DataFrame:

@@ -17,6 +17,7 @@ from closebooks.functions.formats import compact_timestamp, format_amount, forma
     run_time
 from closebooks.functions.text import fixed_description
 from closebooks.sinks.files import extract_file_name, read_named_files, write_named_files
+from closebooks.sinks.outbox import run_manifest
 from closebooks.sinks.payloads import single_payload, to_payloads
 from closebooks.sinks.render import GL_BALANCE_HEADER, gl_balance_fields, \
     rendered_gl_balance_lines
@@ -46,6 +47,22 @@ def write_gl_balance_files(extract: DataFrame, out_dir: str, instance: str,
     return named
 
 
+def deliver(extract: DataFrame, context: DataFrame, write, file_name: Column, out_dir: str,
+            run_ts: datetime, submitted_by: str) -> DataFrame:
+    """Write an extract's files and its manifest; return the extract, computed once.
+
+    ``write`` takes the extract and a folder.  The manifest has every request of
+    the run context with its status, row count and, where rows exist, file name.
+    """
+    kept = materialize(extract)
+    write(kept, f"{out_dir}/files")
+    request = ["ledger_id", "period_name"]
+    (run_manifest(context, kept, file_name, run_ts, submitted_by)
+     .join(context.select(*request, "status"), request)
+     .write.parquet(f"{out_dir}/manifest"))
+    return kept
+
+
 def delimited_files(extract: DataFrame, out_dir: str, instance: str,
                     run_ts: datetime) -> DataFrame:
     """Write the files and read them back: ``(file_name, line_no, line)``."""

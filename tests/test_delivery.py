@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from closebooks import jobs
 from closebooks.plans.delivery import config_code, delimited_files, gl_balance_payloads
 from closebooks.plans.gl_balances import gl_balance_extract
 from closebooks.sinks.outbox import append_outbox, delivery_status, outbox_rows, read_outbox
@@ -148,3 +149,29 @@ def test_chunk_rows_bounds_and_covers(spark):
     for g in (1, 2):
         chunks = sorted(r.chunk for r in sizes if r.g == g)
         assert chunks == list(range(len(chunks)))
+
+
+def test_subledger_files_hold_every_extract_row(spark, sf001):
+    lines = jobs.subledger_files(spark, sf001).cache()
+    heads = {r.file_name: r.line for r in lines.filter("line_no = 0").collect()}
+    assert {n[:6] for n in heads} == {"APBALS", "ARBALS", "FABALS", "INBALS"}
+    assert heads["APBALS_ERP1_1-Dec-24_20250110140509.txt"].startswith(
+        "segment1\tnatural_account\tledger\taccountdescription\tfiscalyear")
+    open_items = heads["APBALS_ERP1_OPEN1-Dec-24_20250110140509.txt"].split("\t")
+    assert open_items[2:4] == ["ledgerid", "ledgername"]
+    rows = lines.filter("line_no > 0 and file_name like 'INBALS%'")
+    assert rows.count() == jobs.inventory_extract(spark, sf001).count()
+    assert rows.filter("size(split(line, '\t')) != 18").count() == 0
+
+
+def test_encryption_leaves_no_clear_text(spark):
+    # Made-up text with line separators that patterns stop at.
+    clear = "salary\u2028list\u0085end"
+    rows = spark.createDataFrame([(1, clear)], "g int, d string")
+    payloads = to_payloads(rows, ["g"], {"d": F.col("d")}, [F.col("d")], F.lit("C"), bid=7)
+    key = spark.createDataFrame([(bytearray(range(32)),)], "key binary")
+    encrypted = encrypt_payloads(payloads, key)
+    text = encrypted.first().payload
+    assert "salary" not in text and "list" not in text and '"bid":7' in text
+    plain = decrypt_filedata(encrypted, key).first().filedata
+    assert json.loads(plain) == {"d": [clear]}
