@@ -66,7 +66,7 @@ def _split_into(src_file, out_dir, prefix, parts):
 
 
 def test_payables_stream_equals_batch(spark, sf001):
-    from closebooks.plans.subledgers import payables_balances
+    from closebooks.plans.subledgers import payables_balances, period_end_requests
     from closebooks.streaming.runs import stream_payables
 
     t = load_tables(spark, sf001)
@@ -74,7 +74,9 @@ def test_payables_stream_equals_batch(spark, sf001):
     work = tempfile.mkdtemp(prefix="apstream-", dir="/tmp")
     pieces = _split_into(os.path.join(sf001, "xla_trial_balances.parquet"), src, "tb", 3)
     pq.write_table(pieces[0][1], pieces[0][0])
-    stream_payables(t, ExtractConfig(), src, "tb-*.parquet", work, f"{work}/cp")
+    # The first run knows no periods after 2021; their rows must wait, not go.
+    early = period_end_requests(t, ExtractConfig(), last=dt.date(2021, 12, 31))
+    stream_payables(t, ExtractConfig(), src, "tb-*.parquet", work, f"{work}/cp", requests=early)
     for path, piece in pieces[1:]:
         pq.write_table(piece, path)
     got = stream_payables(t, ExtractConfig(), src, "tb-*.parquet", work, f"{work}/cp")
