@@ -251,7 +251,8 @@ FA_COLUMNS = ["ledger_id", "segment1", "natural_account", "assetclass", "assetnu
 def fixed_asset_extract(tables, config: ExtractConfig = ExtractConfig(period_name="Dec-24"),
                         book_type_code: str | None = None, book_class: str | None = None,
                         class_range: tuple | None = None,
-                        asset_range: tuple | None = None) -> DataFrame:
+                        asset_range: tuple | None = None,
+                        context: DataFrame | None = None) -> DataFrame:
     """Original cost of assets in service at the period end, per asset.
 
     Current book and distribution rows of the ledger, in service by the
@@ -262,8 +263,10 @@ def fixed_asset_extract(tables, config: ExtractConfig = ExtractConfig(period_nam
     no depreciation.  Optional filters: book, book class, numeric asset-class
     range and asset-id range (an unset filter still rejects NULL columns).
     """
-    ctx = ok_context(run_context(tables.gl_ledgers, tables.gl_periods, tables.gl_daily_rates,
-                                 config.global_currency))
+    if context is None:
+        context = run_context(tables.gl_ledgers, tables.gl_periods, tables.gl_daily_rates,
+                              config.global_currency)
+    ctx = ok_context(context)
     if config.period_name is not None:
         ctx = ctx.filter(F.col("period_name") == F.lit(config.period_name))
     if config.ledger_id is not None:

@@ -9,7 +9,7 @@ configurations stored as tables are gathered into one record per config with
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from typing import Optional
 
 from pyspark.sql import DataFrame
@@ -91,7 +91,6 @@ class ExtractConfig:
     extract_type: str = "GLBALS"
     ledger_id: Optional[int] = None
     period_name: Optional[str] = None
-    period_year: Optional[int] = None
     cutoff_days: Optional[int] = None
     global_currency: Optional[str] = "USD"
     rules: tuple[ScopeRule, ...] = (OPEN_RULE,)
@@ -100,18 +99,10 @@ class ExtractConfig:
     extras: tuple[str, ...] = ()
     show_ledger: bool = False
     show_period_end: bool = False
-    clean_description: bool = False
-    incremental: bool = False
-    output_mode: str = "S"
-    encrypt: bool = False
-    options: tuple[tuple[str, object], ...] = field(default_factory=tuple)
 
     def with_(self, **changes) -> "ExtractConfig":
         return replace(self, **changes)
 
-    def option(self, key: str, default=None):
-        return dict(self.options).get(key, default)
-
     def ordered_selection(self) -> tuple[Selection, ...]:
         """Layout columns by numeric position (2 before 10)."""
         return tuple(sorted(self.selection, key=lambda s: int(s.position)))
