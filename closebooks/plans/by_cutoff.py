@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from closebooks.operators.periods import period_by_cutoff
 from closebooks.plans.context import run_context
 from closebooks.plans.gl_balances import gl_balance_extract
-from closebooks.plans.gl_transactions import gl_transaction_extract
 from closebooks.sources.configs import ExtractConfig
 
 
@@ -32,12 +31,3 @@ def gl_balances_by_cutoff(tables, today: date, cutoff_days: int,
 def cutoff_period_name(today: date, cutoff_days: int) -> str:
     """``today - cutoff`` written as a monthly period name, e.g. ``Dec-24``."""
     return (today - timedelta(days=cutoff_days)).strftime("%b-%y")
-
-
-def gl_transactions_by_cutoff(tables, today: date, cutoff_days: int,
-                              config: ExtractConfig = ExtractConfig()) -> DataFrame:
-    name = cutoff_period_name(today, cutoff_days)
-    requests = tables.gl_ledgers.select("ledger_id", F.lit(name).alias("period_name"))
-    ctx = run_context(tables.gl_ledgers, tables.gl_periods, tables.gl_daily_rates,
-                      config.global_currency, requests)
-    return gl_transaction_extract(tables, config, context=ctx)

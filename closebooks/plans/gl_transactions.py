@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebooks.functions.predicates import drop_zero as without_zero
 from closebooks.operators.journals import LINE_KEY, signed_amount
 from closebooks.plans.common import currency_columns, extract_context, scoped_accounts
 from closebooks.sources.configs import ExtractConfig
@@ -112,8 +113,7 @@ def gl_transactions(tables, config: ExtractConfig = ExtractConfig(), *,
         F.col("je_header_id").alias("documentnumber"), "je_line_num",
         *currency_columns(local, trans, round3=False), *extras)
     if drop_zero:
-        for c in ("ccy1amt", "ccy2amt", "ccy3amt"):
-            out = out.filter(F.col(c).isNotNull() & (F.col(c) != 0))
+        out = without_zero(out, "ccy1amt", "ccy2amt", "ccy3amt")
     return out
 
 

@@ -175,26 +175,6 @@ def ap_open_balance_extract(tables, config: ExtractConfig = ExtractConfig(),
                      *currency_columns(F.col("local"), F.col("trans"), round3=False))
 
 
-def open_balances_from_items(items: DataFrame, tables, config: ExtractConfig,
-                             context: DataFrame) -> DataFrame:
-    """Open payables balance of one as-of date from an open-items table.
-
-    ``items`` has the columns of ``ap_open_items``; ``context`` is the single
-    request's run context.
-    """
-    accounts = _account_cols(tables, config, enabled_only=False, typed_only=False)
-    df = _in_ledger_chart(items, tables, accounts).join(ok_context(context), "ledger_id")
-    g = df.groupBy("ledger_id", "ledger_name", "period_name", "code_combination_id", "segment1",
-                   "natural_account", "accountdescription", "trx_currency_code",
-                   "global_currency", "local_currency", "rate").agg(
-        F.sum("remaining_acctd").alias("local"), F.sum("remaining_entered").alias("trans"))
-    g = g.filter((F.col("local") != 0) & (F.col("trans") != 0)).withColumn(
-        "ccy3", F.col("trx_currency_code"))
-    return g.select("ledger_id", F.col("ledger_name").alias("ledgername"), "period_name",
-                    "code_combination_id", "segment1", "natural_account", "accountdescription",
-                    *currency_columns(F.col("local"), F.col("trans"), round3=False))
-
-
 AR_COLUMNS = ["ledger_id", "period_name", "segment1", "natural_account", "accountdescription",
               "fiscalyear", "period", "ccy1", "ccy1amt", "ccy2", "ccy2amt", "ccy3", "ccy3amt"]
 

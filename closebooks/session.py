@@ -41,16 +41,15 @@ def cluster_settings(input_bytes: int, total_cores: int,
     Scan splits and shuffle partitions are sized so one task handles about
     ``target_partition_bytes`` (256 MiB by default, which fits an executor
     core's share of memory with room for sort and aggregation buffers).
-    Shuffles carry pruned, partially aggregated rows, far fewer bytes than the
-    scan, so shuffle partitions are between three and ten waves of cores;
-    more would multiply map-output blocks (maps x reducers).  Adaptive execution then
+    Shuffle partitions follow the input too, with at least three waves of cores,
+    so a task's share stays the same however large the input.  Adaptive execution then
     coalesces small post-shuffle partitions to the advisory size and splits
     skewed ones; the broadcast threshold stays at a fixed, checked size so a
     side that grows with the data is never broadcast.
     """
     per_task = max(32 * 1024 ** 2, int(target_partition_bytes))
     waves = -(-int(input_bytes) // per_task)
-    partitions = min(max(3 * int(total_cores), waves), 10 * int(total_cores))
+    partitions = max(3 * int(total_cores), waves)
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(min(per_task, 512 * 1024 ** 2)),
@@ -60,12 +59,19 @@ def cluster_settings(input_bytes: int, total_cores: int,
     }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "closebooks", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the package defaults."""
+    """Create (or reuse) a session with the package defaults.
+
+    Without ``shuffle_partitions`` a local session has 8; a cluster keeps its own
+    setting (see ``cluster_settings``).
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -49,23 +49,3 @@ def apply_layout(df: DataFrame, config: ExtractConfig) -> DataFrame:
     """Layout columns plus ``ledger_id`` and ``period_name`` for routing."""
     keep = [F.col(c) for c in ("ledger_id", "period_name") if c in df.columns]
     return df.select(*keep, *layout_columns(config, df.columns))
-
-
-#: Sort keys of each extract's file, applied at the sink only: segment 1 for
-#: GL balances, payables and receivables, segments 1-5 for transactions; the
-#: other extracts have no defined order.
-EXTRACT_ORDER = {
-    "GLBALS": ["segment1"],
-    "APBALS": ["segment1"],
-    "ARBALS": ["segment1"],
-    "GLTRAN": ["segment1", "segment2", "segment3", "segment4", "segment5"],
-}
-
-
-def order_extract(df: DataFrame, extract_type: str, tie_breakers: list[str] = ()) -> DataFrame:
-    """Sort an extract for output (NULLs last), with optional tie-breakers."""
-    keys = [c for c in EXTRACT_ORDER.get(extract_type, []) if c in df.columns]
-    keys += [c for c in tie_breakers if c in df.columns and c not in keys]
-    if not keys:
-        return df
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in keys])
