@@ -50,11 +50,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
+    """Apply all stages to the folder's ``documents``.
+
+    A stage's output goes once the next one is written; the last one's stays.
+    """
     docs = read(spark, sf_dir, "documents")
-    folder = new_work_dir(spark, "corpus")
+    folder, before = new_work_dir(spark, "corpus"), None
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before is not None:
+            done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
+            done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(done, True)
+        before = path
     return docs
