@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,13 +73,18 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_anchors(docs: DataFrame) -> DataFrame:
-    """``doc_id, numbers``: anchors of distinct texts whose next bytes occur again."""
+    """``doc_id, numbers``: anchors of distinct texts whose next bytes occur again.
+
+    Six bytes of each hash are compared.  Bytes that differ may rarely seem equal;
+    the sorted suffixes then tell them apart.
+    """
 
     def hashes(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
             data = raw(text)
             if len(data) >= LENGTH:
-                yield doc_id, hashlib.md5(data).digest(), anchors(data)[0].tobytes()
+                short = (anchors(data)[0] >> np.uint64(16)).view(np.uint8).reshape(-1, 8)
+                yield doc_id, hashlib.md5(data).digest(), short[:, :6].tobytes()
 
     whole = map_texts(docs.filter("doc_id is not null"), hashes, "doc_id long, content binary, hashes binary", 1000)
     distinct = whole.groupBy("content").agg(F.min(F.struct("doc_id", "hashes")).alias("d"))
@@ -86,7 +92,8 @@ def repeated_anchors(docs: DataFrame) -> DataFrame:
     def apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for ids, found in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                h = np.frombuffer(found, np.int64)
+                short = np.frombuffer(found, np.uint8).reshape(-1, 6)
+                h = np.pad(short, ((0, 0), (0, 2))).view(np.int64).ravel()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(h), ids)), pa.array(np.arange(len(h), dtype=np.int32)),
                      pa.array(h)], names=["doc_id", "number", "hash"])
@@ -139,18 +146,19 @@ def encode_run(records: list[tuple]) -> bytes:
         shared.append(n)
         rest.append(string[n:])
         before = string
-    return b"".join([
+    return zstandard.compress(b"".join([
         np.array([len(records)], "<i8").tobytes(),
-        np.array([[r[1], r[2]] for r in records], "<i8").tobytes(),
-        np.array([[n, len(s), r[3]] for n, s, r in zip(shared, rest, records)], "<u1").tobytes(),
-        *rest])
+        np.array([[r[1] for r in records], [r[2] for r in records]], "<i8").tobytes(),
+        np.array([shared, [len(s) for s in rest], [r[3] for r in records]], "<u1").tobytes(),
+        *rest]), 5)
 
 
 def decode_run(run: bytes) -> Iterator[Record]:
     """The records of a run, one at a time."""
+    run = zstandard.decompress(run)
     n = int(np.frombuffer(run, "<i8", 1)[0])
-    places = np.frombuffer(run, "<i8", 2 * n, 8).reshape(n, 2)
-    sizes = np.frombuffer(run, "<u1", 3 * n, 8 + 16 * n).reshape(n, 3)
+    places = np.frombuffer(run, "<i8", 2 * n, 8).reshape(2, n).T
+    sizes = np.frombuffer(run, "<u1", 3 * n, 8 + 16 * n).reshape(3, n).T
     at, before = 8 + 19 * n, b""
     for first in range(0, n, 10_000):
         part = slice(first, first + 10_000)
