@@ -52,3 +52,21 @@ def as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     """Rows as one Arrow batch of the given schema."""
     return pa.RecordBatch.from_arrays(
         [pa.array(values, f.type) for values, f in zip(zip(*rows), schema)], schema=schema)
+
+
+def hashed_share(df: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
+    """About ``size`` rows, or all if there are fewer, chosen by a hash of ``key``."""
+    total = df.count()
+    if total <= size:
+        return df
+    drawn = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(total))
+    return df.filter(drawn < size + 5 * size ** 0.5)
+
+
+def hashed_sample(df: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
+    """Up to ``size`` rows, whatever the order of rows.
+
+    Tasks pass on about ``size`` rows together, not each.
+    """
+    return (hashed_share(df, key, size, seed)
+            .orderBy(F.xxhash64(key, F.lit(seed)), key).limit(size))

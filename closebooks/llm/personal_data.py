@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebooks.llm.boosting import BoostedTrees, fit
-from closebooks.llm.frames import map_rows, map_texts
+from closebooks.llm.frames import hashed_share, map_rows, map_texts
 from closebooks.llm.spans import SPANS, free_of, in_order
 
 KINDS = ("email", "ip", "card", "phone", "other")
@@ -112,8 +112,9 @@ class PersonalDataModel:
     threshold: float
 
 
-def learn(docs: DataFrame, sample: int = 20_000, precision: float = 0.99) -> PersonalDataModel:
-    """Fit trees on up to ``sample`` candidates, drawn by a hash from all texts.
+def learn(docs: DataFrame, sample: int = 100_000, most: int = 20_000,
+          precision: float = 0.99) -> PersonalDataModel:
+    """Fit trees on up to ``most`` candidates from about ``sample`` documents.
 
     A third of them is held back to calibrate: the threshold is the lowest
     chance at which at least ``precision`` of those candidates are confirmed.
@@ -128,10 +129,10 @@ def learn(docs: DataFrame, sample: int = 20_000, precision: float = 0.99) -> Per
                     yield (doc_id, start, not free_of(start, end, known),
                            [float(x) for x in features(text, start, end)])
 
-    found = map_texts(docs, examples,
+    found = map_texts(hashed_share(docs, "doc_id", sample), examples,
                       "doc_id long, start long, confirmed boolean, features array<double>")
     rows = found.orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start", "features") \
-        .limit(sample).collect()
+        .limit(most).collect()
     if not rows:
         return PersonalDataModel(BoostedTrees(0.0), 2.0)
     x = np.array([r["features"] for r in rows])

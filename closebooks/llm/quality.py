@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebooks.llm.frames import map_rows, map_texts
+from closebooks.llm.frames import hashed_sample, map_rows, map_texts
 
 BUCKETS = 1 << 16
 
@@ -62,8 +62,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 6000, dimensions: in
     the model gives every text the same score.
     """
     marked = labels.select("doc_id", F.col("quality").cast("int").alias("quality"))
-    order = F.xxhash64("doc_id")
-    chosen = [marked.filter(F.col("quality") == q).orderBy(order, "doc_id").limit(sample)
+    chosen = [hashed_sample(marked.filter(F.col("quality") == q), "doc_id", sample)
               for q in (0, 1)]
     examples = chosen[0].union(chosen[1]).join(
         docs.select("doc_id", F.col("text").cast("string").alias("text")), "doc_id")
