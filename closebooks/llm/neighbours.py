@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebooks.llm.frames import as_batch, map_rows
+from closebooks.llm.frames import as_batch, hashed_sample, map_rows
 from closebooks.session import materialize
 
 FOUND = "query_id long, vec_id long, score double"
@@ -94,7 +94,7 @@ class KMeansTree:
 
 
 def nearest(vectors: DataFrame, is_query, k: int = 5, recall: float = 0.97,
-            sample: int = 20_000, leaf_rows: int = 400, calibration: int = 100,
+            sample: int = 20_000, leaf_rows: int = 2000, calibration: int = 100,
             block_rows: int = 4000) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest rows to each query row.
 
@@ -109,7 +109,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, recall: float = 0.97,
     over several blocks that each return their best ``k``.
     """
     rows = usable(vectors)
-    drawn = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).collect()
+    drawn = hashed_sample(rows, "vec_id", sample).collect()
     total = rows.count()
     if not drawn:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, "
@@ -143,7 +143,7 @@ def _with_leaf(rows: list[tuple], tree: KMeansTree) -> Iterator[tuple]:
 def _calibrate(queries: DataFrame, index: DataFrame, tree: KMeansTree, filled: set[int],
                k: int, recall: float, calibration: int) -> int:
     """Leaves to visit so that a sample of queries finds ``recall`` of its true neighbours."""
-    tried = queries.orderBy(F.xxhash64("vec_id", F.lit(1)), "vec_id").limit(calibration).collect()
+    tried = hashed_sample(queries, "vec_id", calibration, seed=1).collect()
     if not tried:
         return 1
     ids = np.array([r["vec_id"] for r in tried])
@@ -185,7 +185,12 @@ def _keep_best(kept: list[list], rows: list[tuple], ids: np.ndarray, points: np.
 
 
 def _top(scores: np.ndarray, vec_ids: np.ndarray, k: int) -> np.ndarray:
-    """Places of the ``k`` largest finite scores, ties to smaller ids."""
+    """Places of the ``k`` largest finite scores, ties to smaller ids.
+
+    Matrix products give equal vectors scores that may differ in the last bits;
+    without those bits they tie.
+    """
+    scores = np.round(scores, 13)
     if len(scores) > k:
         least = np.partition(scores, -k)[-k]
         at = np.flatnonzero(scores >= least)
@@ -223,10 +228,12 @@ def _search(queries: DataFrame, index: DataFrame, tree: KMeansTree, blocks: dict
         theirs, out = unit(_matrix(right)), []
         for first in range(0, len(ids), 500):
             some = ids[first:first + 500]
-            scores = unit(_matrix(left.slice(first, 500))) @ theirs.T
+            mine = unit(_matrix(left.slice(first, 500)))
+            scores = mine @ theirs.T
             scores[some[:, None] == vec_ids[None, :]] = -np.inf
-            out += [(int(q), int(vec_ids[i]), float(row[i]))
-                    for q, row in zip(some, scores) for i in _top(row, vec_ids, k)]
+            out += [(int(q), int(vec_ids[i]), float((vector * theirs[i]).sum()))
+                    for q, vector, row in zip(some, mine, scores)
+                    for i in _top(row, vec_ids, k)]
         return pa.Table.from_batches([as_batch(out, schema)]) if out else schema.empty_table()
 
     found = asked.cogroup(held).applyInArrow(compare, FOUND)
