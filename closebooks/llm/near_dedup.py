@@ -69,9 +69,9 @@ def common_shingles(docs: DataFrame) -> Common:
     """Hashes and weights of common shingles, from all texts.
 
     Tasks report what is frequent among a block of their own texts: a shingle
-    common in the corpus is so in some blocks, and those where it has less than
-    an eighth of the limit's share are left out of its count.  At most the
-    average text length divided by COMMON_SHARE shingles can be common.
+    common in the corpus is so in some blocks, and those where only one text or
+    less than an eighth of the limit's share has it are left out of its count.  At
+    most the average text length divided by COMMON_SHARE shingles can be common.
     """
 
     def frequent(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -103,7 +103,7 @@ def common_shingles(docs: DataFrame) -> Common:
 def _frequent(held: list[np.ndarray]) -> Iterator[tuple]:
     if held:
         found, counts = np.unique(np.concatenate(held), return_counts=True)
-        often = counts > COMMON_SHARE * len(held) / 8
+        often = counts > max(1, COMMON_SHARE * len(held) / 8)
         yield from zip(found[often].view(np.int64).tolist(), counts[often].tolist())
 
 
