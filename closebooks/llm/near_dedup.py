@@ -86,8 +86,8 @@ def common_shingles(docs: DataFrame) -> Common:
         yield from _frequent(held)
         yield None, total
 
-    counts = (map_texts(docs, frequent, "shingle long, texts long")
-              .groupBy("shingle").agg(F.sum("texts").alias("texts")))
+    counts = materialize(map_texts(docs, frequent, "shingle long, texts long")
+                         .groupBy("shingle").agg(F.sum("texts").alias("texts")))
     total = counts.filter("shingle is null").first()
     total = total["texts"] if total else 0
     least = max(COMMON_TEXTS, COMMON_SHARE * total)
