@@ -5,6 +5,8 @@ discounted when it is common in the corpus.  Improved consistent weighted
 sampling draws shingles so that two texts draw alike as often as their weighted
 similarity says; texts that agree on a whole band of draws become candidates.
 Candidates are brought together once per component and compared exactly.
+A component too large for one task is compared in blocks; texts of different
+blocks then meet through the bands they agree on.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ COMMON_SHARE, COMMON_TEXTS, LEAST_WEIGHT = 0.01, 100, 0.5
 #: Shingles compared in one task; larger components are split.
 GROUP_SHINGLES = 6_000_000
 
+#: Texts of a split component that every block of it is compared with.
+HUBS = 8
+
 Common = tuple[np.ndarray, np.ndarray]
 
 
@@ -188,45 +193,92 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     drawn = firsts.select("first", F.posexplode("keys").alias("band", "key"))
     shared = drawn.groupBy("band", "key").agg(
         F.min("first").alias("least"), F.count("*").alias("n")).filter("n > 1")
-    candidates = connected(drawn.join(shared, ["band", "key"]).select("first", "least"))
-    classes = _compare(docs, firsts, candidates, common, similarity)
+    meeting = drawn.join(shared, ["band", "key"])
+    candidates = connected(meeting.select("first", "least"))
+    classes = _compare(docs, firsts, candidates, meeting, common, similarity)
     first = signed.select("doc_id", "words").join(firsts.select("words", "first"), "words", "left")
     return (first.join(classes, F.col("first") == F.col("node"), "left")
             .groupBy("doc_id").agg(F.min(F.coalesce("root", "first", "doc_id")).alias("class_id")))
 
 
-def _compare(docs: DataFrame, firsts: DataFrame, candidates: DataFrame, common: Common,
-             similarity: float) -> DataFrame:
-    """``node, root`` of texts that are truly alike, from candidate components."""
+def _compare(docs: DataFrame, firsts: DataFrame, candidates: DataFrame, meeting: DataFrame,
+             common: Common, similarity: float) -> DataFrame:
+    """``node, root`` of texts that are truly alike, from candidate components.
+
+    ``meeting`` has the texts (``first``) that agree on a ``band`` with ``n`` texts.
+    """
     members = candidates.union(candidates.select("root", "root").distinct()).join(
         firsts.select(F.col("first").alias("node"), "size"), "node")
     weight = members.groupBy("root").agg(F.sum("size").alias("total"))
     blocks = F.ceil(F.col("total") / GROUP_SHINGLES).cast("int")
     members = members.join(weight, "root").select(
-        F.col("node").alias("doc_id"), "root", blocks.alias("blocks"),
+        F.col("node").alias("doc_id"), "root", "size", blocks.alias("blocks"),
         F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
     held = materialize(texts(docs).join(members, "doc_id").groupBy("doc_id").agg(
-        F.first("text").alias("text"), F.first("root").alias("root"),
+        F.first("text").alias("text"), F.first("root").alias("root"), F.first("size").alias("size"),
         F.first("blocks").alias("blocks"), F.first("block").alias("block")))
     verify = _verifier(common, similarity)
-    links = materialize(held.groupBy("root", "block").applyInArrow(verify, LINKS))
-    if not held.filter("blocks > 1").head(1):
-        return links.filter("node != root").select("node", "root")
-    # Every text is close to a pivot of its block.  Pivots of a split component
-    # meet in pairs of blocks, so each pair of them is compared.
-    pivots = held.filter("blocks > 1").join(
-        links.filter("pivot").select(F.col("node").alias("doc_id")), "doc_id")
-    size = pivots.groupBy("root").agg(F.ceil(F.count("*") / 5000).cast("int").alias("parts"))
-    pivots = pivots.join(size, "root").withColumn(
-        "part", F.pmod(F.xxhash64("doc_id", F.lit(1)), "parts").cast("int"))
-    paired = pivots.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).select(
-        "doc_id", "text", "root", F.least("part", "other").alias("low"),
-        F.greatest("part", "other").alias("high"))
-    more = paired.groupBy("root", "low", "high").applyInArrow(verify, LINKS)
-    return connected(links.union(more).select("node", "root"))
-
-
-LINKS = "node long, root long, pivot boolean"
+    split = held.filter("blocks > 1")
+    if not split.head(1):
+        links = materialize(held.groupBy("root", "block").applyInArrow(verify, LINKS))
+        return links.filter("node != root")
+    meeting = meeting.withColumnRenamed("first", "doc_id")
+    placed = held.select("doc_id", "text", "root", "block").union(_hubs(split, meeting))
+    links = materialize(placed.groupBy("root", "block").applyInArrow(verify, LINKS))
+    apart = _still_apart(split, meeting, connected(links))
+    more = apart.join(split.select("doc_id", "text"), "doc_id").groupBy(
+        "band", "key", "row", "column").applyInArrow(verify, LINKS)
+    return connected(links.union(more))
+
+
+def _hubs(split: DataFrame, meeting: DataFrame) -> DataFrame:
+    """Texts of each split component that agree with most others, for all other blocks.
+
+    Copies of one original are often more like it than like each other; where it
+    is in every block, they are in one class at once.
+    """
+    near = meeting.groupBy("doc_id").agg(F.sum("n").alias("near"))
+    hubs = (split.select("doc_id", "root").join(near, "doc_id")
+            .groupBy("root", F.pmod(F.xxhash64("doc_id"), F.lit(HUBS)))
+            .agg(F.max_by("doc_id", F.struct("near", "doc_id")).alias("doc_id")))
+    return (split.join(hubs.select("doc_id"), "doc_id", "left_semi")
+            .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+            .filter("other != block").select("doc_id", "text", "root", "other"))
+
+
+def _still_apart(split: DataFrame, meeting: DataFrame, classes: DataFrame) -> DataFrame:
+    """``doc_id, band, key, row, column``: groups in which texts of different classes meet.
+
+    Texts that agree on a band but are not all in one class must be compared,
+    save for those of the largest class with each other.  Each text outside it
+    meets all others: the texts are dealt out over rows, those outside over
+    columns, and each group holds one row and one column.
+    """
+    classes = classes.select(F.col("node").alias("doc_id"), F.col("root").alias("class"))
+    met = materialize(meeting.select("doc_id", "band", "key").join(
+        split.select("doc_id", "size").join(classes, "doc_id", "left")
+        .withColumn("class", F.coalesce("class", "doc_id")), "doc_id"))
+    sizes = met.groupBy("band", "key", "class").agg(
+        F.sum("size").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("texts"))
+    # The same texts often agree on several bands; they need to meet once.
+    several = sizes.groupBy("band", "key").agg(
+        F.max_by("class", F.struct("size", "class")).alias("largest"),
+        F.sum("size").alias("total"), F.max("size").alias("most"),
+        F.bit_xor("texts").alias("texts")).filter("total > most").dropDuplicates(["texts", "total"])
+    rows = F.ceil(F.col("total") / GROUP_SHINGLES).cast("int")
+    columns = F.ceil((F.col("total") - F.col("most")) / GROUP_SHINGLES).cast("int")
+    met = met.join(several.select("band", "key", "largest", rows.alias("rows"),
+                                  columns.alias("columns")), ["band", "key"]).select(
+        "*", F.pmod(F.xxhash64("doc_id"), "rows").cast("int").alias("row"),
+        F.pmod(F.xxhash64("doc_id", F.lit(1)), "columns").cast("int").alias("column"))
+    by_row = met.select("doc_id", "band", "key", "row",
+                        F.explode(F.expr("sequence(0, columns - 1)")).alias("column"))
+    by_column = met.filter("class != largest").select(
+        "doc_id", "band", "key", F.explode(F.expr("sequence(0, rows - 1)")).alias("row"), "column")
+    return by_row.union(by_column).distinct()
+
+
+LINKS = "node long, root long"
 
 
 def _verifier(common: Common, similarity: float):
@@ -235,19 +287,17 @@ def _verifier(common: Common, similarity: float):
         order = np.argsort(ids)
         column = group.column("text")
         found = [weighted(column[int(i)].as_py(), common) for i in order]
-        roots, pivots = alike(found, similarity)
         ids = ids[order]
-        return pa.table({"node": ids, "root": ids[roots], "pivot": pivots})
+        return pa.table({"node": ids, "root": ids[alike(found, similarity)]})
 
     return verify
 
 
-def alike(found: list[tuple[np.ndarray, np.ndarray]],
-          similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's first class member, and which texts were compared with all others.
+def alike(found: list[tuple[np.ndarray, np.ndarray]], similarity: float) -> np.ndarray:
+    """Each text's first class member.
 
     A text not yet linked becomes a pivot and is compared with all that share a
-    shingle.  Two texts linked to different pivots can still be alike only if
+    shingle; those whose shingles most texts have come first and link the most.  Two texts linked to different pivots can still be alike only if
     one is within twice the allowed distance of the other's pivot (Jaccard
     distance obeys the triangle inequality); those become pivots as well.
     """
@@ -258,6 +308,9 @@ def alike(found: list[tuple[np.ndarray, np.ndarray]],
     order = np.argsort(every, kind="stable")
     every, owner = every[order], owner[order]
     weight = np.concatenate([w for _, w in found])[order]
+    starts = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
+    times = np.diff(np.append(starts, len(every)))
+    central = np.bincount(owner, weight * np.repeat(times, times), n) / np.maximum(size, 1e-9)
     parent = np.arange(n)
     linked, pivots = np.zeros(n, bool), np.zeros(n, bool)
 
@@ -282,7 +335,7 @@ def alike(found: list[tuple[np.ndarray, np.ndarray]],
                               & (likeness < similarity - 1e-6))
 
     near = []
-    for p in range(n):
+    for p in np.argsort(-central, kind="stable").tolist():
         if not linked[p]:
             close = compare(p)
             if len(close):
@@ -291,7 +344,7 @@ def alike(found: list[tuple[np.ndarray, np.ndarray]],
         for q in close.tolist():
             if not pivots[q] and root(p) != root(q):
                 compare(q)
-    return np.array([root(i) for i in range(n)]), pivots
+    return np.array([root(i) for i in range(n)])
 
 
 def keep_first(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from closebooks.llm import near_dedup, suffix_dedup
 from closebooks.llm.components import connected
 from closebooks.llm.decontaminate import words_of
@@ -96,6 +98,38 @@ def test_split_components_stay_whole(spark, monkeypatch):
     assert {r.class_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
 
 
+@pytest.mark.parametrize("hubs", [1, 8])
+def test_copies_meet_their_original_across_blocks(spark, monkeypatch, hubs):
+    base = [f"w{i}" for i in range(600)]
+    rows = [(20, " ".join(base))]
+    for i in range(12):
+        words = list(base)
+        for j in range(10):
+            words[5 * i + 60 * j] = f"new{i}_{j}"
+        rows.append((i if i < 6 else 30 + i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    copies = {r.doc_id: r.text for r in docs.collect() if r.doc_id != 20}
+    assert plain_classes(copies) == {i: i for i in copies}
+    monkeypatch.setattr(near_dedup, "GROUP_SHINGLES", 1500)
+    monkeypatch.setattr(near_dedup, "HUBS", hubs)
+    assert {r.class_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
+
+
+def test_texts_outside_the_largest_class_meet_across_blocks(spark, monkeypatch):
+    rng = random.Random(8)
+    base, texts = [f"w{i}" for i in range(300)], {}
+    for i in range(60):
+        words = list(base if i % 3 else texts[i - 2].split() if i else base)
+        for at in rng.sample(range(300), 5):
+            words[at] = f"new{i}_{at}"
+        texts[i] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    whole = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
+    monkeypatch.setattr(near_dedup, "GROUP_SHINGLES", 1500)
+    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()} == whole
+    assert 1 < len(set(whole.values())) < 60
+
+
 def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(0, 30)] + [(50, 40), (41, 50), (60, 60)]
     found = {r.node: r.root for r in connected(spark.createDataFrame(edges, "a long, b long")).collect()}
