@@ -27,9 +27,12 @@ from closebooks.session import materialize
 
 BANDS, ROWS = 16, 6
 
-#: A shingle in more than this share of texts (and at least COMMON_TEXTS) is
-#: common; its weight falls with the logarithm of that share, to LEAST_WEIGHT.
-COMMON_SHARE, COMMON_TEXTS, LEAST_WEIGHT = 0.01, 100, 0.5
+#: A shingle in more than this share of texts is common; its weight falls with
+#: the logarithm of that share, to LEAST_WEIGHT.
+COMMON_SHARE, LEAST_WEIGHT = 0.01, 0.5
+
+#: Texts in a partition, at least, when common shingles are looked for.
+BLOCK_TEXTS = 1000
 
 #: Shingles compared in one task; larger components are split.
 GROUP_SHINGLES = 6_000_000
@@ -73,43 +76,56 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 def common_shingles(docs: DataFrame) -> Common:
     """Hashes and weights of common shingles, from all texts.
 
-    Tasks report what is frequent among a block of their own texts: a shingle
-    common in the corpus is so in some blocks, and those where only one text or
-    less than an eighth of the limit's share has it are left out of its count.  At
-    most the average text length divided by COMMON_SHARE shingles can be common.
+    Tasks nominate what more than half of COMMON_SHARE of a block of their texts
+    has, with the excess over that half.  The excesses of a shingle common in the
+    corpus add up to more than the other half of all texts, however these are
+    dealt out.  A second pass counts the nominees in every text.
     """
+    total = docs.count()
+    half = round(2 / COMMON_SHARE)
 
-    def frequent(rows: Iterator[tuple]) -> Iterator[tuple]:
-        held, size, total = [], 0, 0
+    def nominate(rows: Iterator[tuple]) -> Iterator[tuple]:
+        held, size = [], 0
         for _, text in rows:
             held.append(np.unique(shingles(words_of(text))))
             size += len(held[-1])
-            total += 1
             if size > 4_000_000:
-                yield from _frequent(held)
+                yield from _excess(held, half)
                 held, size = [], 0
-        yield from _frequent(held)
-        yield None, total
-
-    counts = materialize(map_texts(docs, frequent, "shingle long, texts long")
-                         .groupBy("shingle").agg(F.sum("texts").alias("texts")))
-    total = counts.filter("shingle is null").first()
-    total = total["texts"] if total else 0
-    least = max(COMMON_TEXTS, COMMON_SHARE * total)
-    found = sorted((r["shingle"] % (1 << 64), r["texts"]) for r in
-                   counts.filter((F.col("texts") > least) & F.col("shingle").isNotNull()).collect())
+        yield from _excess(held, half)
+
+    # Blocks of few texts would nominate all they have.
+    blocks = docs.coalesce(max(1, total // BLOCK_TEXTS))
+    nominees = np.array([r["shingle"] for r in map_texts(blocks, nominate, "shingle long, excess long")
+                         .groupBy("shingle").agg(F.sum("excess").alias("excess"))
+                         .filter(F.col("excess") > total).collect()], np.int64).view(np.uint64)
+    nominees.sort()
+
+    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
+        times = np.zeros(len(nominees), np.int64)
+        for _, text in rows:
+            found = shingles(words_of(text))
+            at = np.minimum(np.searchsorted(nominees, found), len(nominees) - 1)
+            times[np.unique(at[nominees[at] == found])] += 1
+        yield from zip(nominees.view(np.int64).tolist(), times.tolist())
+
+    counts = map_texts(docs, count, "shingle long, texts long").groupBy("shingle").agg(
+        F.sum("texts").alias("texts")).collect() if len(nominees) else []
+    found = sorted((r["shingle"] % (1 << 64), r["texts"]) for r in counts
+                   if r["texts"] > COMMON_SHARE * total)
     share = np.array([n for _, n in found]) / max(total, 1)
-    weights = np.log(np.maximum(1 / np.minimum(share, 1), 1)) / np.log(1 / COMMON_SHARE) \
-        if found else share
+    weights = np.log(1 / share) / np.log(1 / COMMON_SHARE)
     return (np.array([s for s, _ in found], np.uint64),
             np.clip(weights, LEAST_WEIGHT, 1).astype(np.float32))
 
 
-def _frequent(held: list[np.ndarray]) -> Iterator[tuple]:
+def _excess(held: list[np.ndarray], half: int) -> Iterator[tuple]:
+    """Shingles in more than one of ``half`` texts, with ``half`` times the surplus."""
     if held:
         found, counts = np.unique(np.concatenate(held), return_counts=True)
-        often = counts > max(1, COMMON_SHARE * len(held) / 8)
-        yield from zip(found[often].view(np.int64).tolist(), counts[often].tolist())
+        excess = half * counts - len(held)
+        often = excess > 0
+        yield from zip(found[often].view(np.int64).tolist(), excess[often].tolist())
 
 
 def weighted(text: str | None, common: Common) -> tuple[np.ndarray, np.ndarray]:

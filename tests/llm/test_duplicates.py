@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -86,6 +87,18 @@ def test_near_duplicates_equal_all_pairs(documents, no_documents):
     assert near_dedup.near_duplicates(no_documents).count() == 0
 
 
+@pytest.mark.parametrize("parts", [1, 40])
+def test_common_shingles_are_counted_over_all_texts(spark, monkeypatch, parts):
+    rows = [(i, f"own{i} a b c d e" + " f" * (i % 40 == 0) + " g" * (i % 200 == 1)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 10)
+    found, weights = near_dedup.common_shingles(docs)
+    shares = {"a b c d e": 1, "b c d e f": 10 / 400}
+    expected = {int(near_dedup.shingles(words_of(s))[0]): max(0.5, -math.log(n) / math.log(100))
+                for s, n in shares.items()}
+    assert dict(zip(found.tolist(), weights.tolist())) == pytest.approx(expected)
+
+
 def test_split_components_stay_whole(spark, monkeypatch):
     base = [f"w{i}" for i in range(200)]
     rows = []
