@@ -4,7 +4,8 @@ A tree fitted on a bounded sample splits space into leaves.  Every row is filed
 under its leaf.  A query walks the tree best bin first: a priority queue holds
 the branches not taken, nearest centre first, and yields leaves in order.  How
 many leaves a query visits is calibrated: a few queries are also answered by
-brute force, and visits widen until enough true neighbours are found.
+brute force, and visits widen until enough true neighbours are found.  Where
+those leaves hold too few rows, a query goes on to further ones.
 """
 
 from __future__ import annotations
@@ -129,10 +130,9 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, recall: float = 0.97,
 
     index = materialize(map_rows(rows, filed, "vec_id long, leaf int, vector array<double>"))
     sizes = {r["leaf"]: r["n"] for r in index.groupBy("leaf").agg(F.count("*").alias("n")).collect()}
-    blocks = {leaf: -(-n // block_rows) for leaf, n in sizes.items()}
     queries = index.filter(is_query)
     visits = _calibrate(queries, index, tree, set(sizes), k, recall, calibration)
-    return _search(queries, index, tree, blocks, k, visits)
+    return _search(queries, index, tree, sizes, block_rows, k, visits)
 
 
 def _with_leaf(rows: list[tuple], tree: KMeansTree) -> Iterator[tuple]:
@@ -200,16 +200,23 @@ def _top(scores: np.ndarray, vec_ids: np.ndarray, k: int) -> np.ndarray:
     return at[np.lexsort((vec_ids[at], -scores[at]))][:k]
 
 
-def _search(queries: DataFrame, index: DataFrame, tree: KMeansTree, blocks: dict[int, int],
-            k: int, visits: int) -> DataFrame:
+def _search(queries: DataFrame, index: DataFrame, tree: KMeansTree, sizes: dict[int, int],
+            block_rows: int, k: int, visits: int) -> DataFrame:
+    """Each query's best rows from at least ``visits`` leaves and ``k`` candidates."""
+    blocks = {leaf: -(-n // block_rows) for leaf, n in sizes.items()}
+    # Rows with the query's own id are no candidates.
+    own = queries.groupBy("vec_id").agg(F.count("*").alias("own"))
+    queries = queries.join(own, "vec_id").select("vec_id", "own", "vector")
+
     def visiting(batch: Iterator[tuple]) -> Iterator[tuple]:
-        for vec_id, _, vector in batch:
-            seen = 0
+        for vec_id, own, vector in batch:
+            seen, rows = 0, -own
             for leaf in tree.leaves_near(unit(np.array([vector]))[0]):
                 if leaf in blocks:
                     yield from ((leaf, b, vec_id, vector) for b in range(blocks[leaf]))
                     seen += 1
-                    if seen == visits:
+                    rows += sizes[leaf]
+                    if seen >= visits and rows >= k:
                         break
 
     def dealt(batch: Iterator[tuple]) -> Iterator[tuple]:

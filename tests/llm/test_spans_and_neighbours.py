@@ -110,3 +110,12 @@ def test_neighbours_against_brute_force(spark):
     few = neighbours.nearest(table.filter("vec_id < 3"), F.col("vec_id") == 0)
     assert sorted(r.vec_id for r in few.collect()) == [1, 2]
     assert neighbours.nearest(table.filter("vec_id > 1499"), F.lit(True)).count() == 0
+
+
+def test_queries_in_small_leaves_find_all_neighbours(spark):
+    rng = np.random.default_rng(5)
+    vectors = np.concatenate([np.repeat(rng.normal(size=(24, 8)), 100, axis=0),
+                              rng.normal(size=(30, 8))]).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.lit(True), leaf_rows=20).groupBy("query_id").count()
+    assert found.filter("count = 5").count() == len(vectors)
