@@ -1,4 +1,6 @@
+import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -58,6 +60,26 @@ def test_novel_strings_are_reported_and_names_are_not():
     assert secret_scan.secrets_in(f"see {name} first; the key is {name}") == []
 
 
+@pytest.mark.parametrize("alphabet, size", [
+    (string.ascii_letters, 24), (string.digits, 20), ("0123456789ABCDEF", 64),
+    ("0123456789ABCDEF", 128), (string.ascii_uppercase + "234567", 128),
+    (string.ascii_letters + string.digits + "+/", 512)])
+def test_random_keys_of_any_alphabet_and_length_are_novel(alphabet, size):
+    rng = random.Random(size)
+    for before in ("Authorization: Bearer ", "signing_key="):
+        for _ in range(20):
+            # A made-up key.
+            key = "".join(rng.choices(alphabet, k=size))
+            found = secret_scan.secrets_in(f"{before}{key} end")
+            assert [(s["kind"], s["start"], s["end"]) for s in found] == [
+                ("novel", len(before), len(before) + size)]
+
+
+def test_words_in_a_sensitive_context_are_not_novel():
+    for word in ("authentication", "responsibilities", "client_credentials", "//stackoverflow"):
+        assert secret_scan.secrets_in(f"the private key: {word} and more") == []
+
+
 def test_redaction(spark, documents, no_documents):
     rows = [(i, f"text {i}: {t}") for i, t in enumerate(PRIVATE * 3)] + [(90, None), (91, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
