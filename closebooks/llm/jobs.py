@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebooks.llm import (decontaminate, language, near_dedup, neighbours, packing, personal_data,
-                            quality, secret_scan, spans, suffix_dedup, token_counts)
+                            quality, resample, secret_scan, similar_vectors, spans, suffix_dedup,
+                            token_counts)
 
 
 def read(spark: SparkSession, location: str, table: str) -> DataFrame:
@@ -94,3 +95,13 @@ def repeated_text(spark: SparkSession, location: str) -> DataFrame:
     """How much of every document repeats earlier text, and a checksum of the rest."""
     return suffix_dedup.remove_repeats(read(spark, location, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_classes(spark: SparkSession, location: str) -> DataFrame:
+    """Every embedding with its number of near-duplicates and the first of its class."""
+    return similar_vectors.similar_vectors(read(spark, location, "embeddings"))
+
+
+def benchmark_like_documents(spark: SparkSession, location: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return resample.resample(read(spark, location, "documents"), read(spark, location, "benchmark"))
