@@ -307,18 +307,19 @@ def gl_balance_extract(spark: SparkSession, location: str) -> DataFrame:
     from closebooks.session import new_work_dir
 
     t = _tables(spark, location)
-    context = _every_request(t)
+    context = _requested(t, t.gl_balances)
     return deliver(run(t, context=context), context,
                    lambda df, out: write_gl_balance_files(df, out, INSTANCE, RUN_TS),
                    gl_balance_file_name(INSTANCE, RUN_TS), new_work_dir(spark, "gl-balances"),
                    RUN_TS, SUBMITTER)
 
 
-def _every_request(tables) -> DataFrame:
+def _requested(tables, facts: DataFrame) -> DataFrame:
+    """Run context of every ledger and period that the facts hold."""
     from closebooks.plans.context import run_context
 
     return run_context(tables.gl_ledgers, tables.gl_periods, tables.gl_daily_rates,
-                       GLOBAL_CURRENCY)
+                       GLOBAL_CURRENCY, facts.select("ledger_id", "period_name"))
 
 
 def gl_balance_extract_non_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -373,17 +374,33 @@ def gl_transaction_extract(spark: SparkSession, location: str) -> DataFrame:
     """Posted actual journal lines of every ledger and period in three currencies.
 
     Writes one file per ledger and period, and a manifest."""
-    from closebooks.plans.delivery import deliver, gl_transaction_file_name, \
-        write_gl_transaction_files
-    from closebooks.plans.gl_transactions import gl_transaction_extract as run
+    from closebooks.plans.gl_transactions import TRANSACTION_COLUMNS
     from closebooks.session import new_work_dir
 
-    t = _tables(spark, location)
-    context = _every_request(t)
-    return deliver(run(t, context=context), context,
-                   lambda df, out: write_gl_transaction_files(df, [], out, INSTANCE, RUN_TS),
-                   gl_transaction_file_name(INSTANCE, RUN_TS),
-                   new_work_dir(spark, "gl-transactions"), RUN_TS, SUBMITTER)
+    return _delivered_journals(_tables(spark, location), (), new_work_dir(spark, "gl-transactions")
+                               ).select(*TRANSACTION_COLUMNS)
+
+
+def _delivered_journals(tables, extras: tuple[str, ...], out_dir: str) -> DataFrame:
+    """Journal lines of every ledger and period, with their files and manifest written."""
+    from closebooks.plans.delivery import deliver, gl_transaction_file_name, write_journal_files
+    from closebooks.plans.gl_transactions import gl_transactions
+
+    context = _requested(tables, tables.gl_je_headers)
+    return deliver(
+        gl_transactions(tables, ExtractConfig(extras=extras), context=context, segments=5), context,
+        lambda df, out: write_journal_files(df, tables, list(extras), out, INSTANCE, RUN_TS),
+        gl_transaction_file_name(INSTANCE, RUN_TS), out_dir, RUN_TS, SUBMITTER)
+
+
+def journal_files(spark: SparkSession, location: str) -> DataFrame:
+    """Journal files of every ledger and period, read back line by line."""
+    from closebooks.session import new_work_dir
+    from closebooks.sinks.files import read_named_files
+
+    out = new_work_dir(spark, "journal-files")
+    _delivered_journals(_tables(spark, location), EXAMPLE_EXTRAS, out)
+    return read_named_files(spark, f"{out}/files")
 
 
 def gl_transaction_extract_all_types(spark: SparkSession, location: str) -> DataFrame:
@@ -479,7 +496,7 @@ def ar_balance_extract_quirks(spark: SparkSession, location: str) -> DataFrame:
 def fixed_asset_extract(spark: SparkSession, location: str) -> DataFrame:
     from closebooks.plans.subledgers import fixed_asset_extract as run
 
-    return run(_tables(spark, location), ExtractConfig(period_name=CLOSE_PERIOD))
+    return run(_tables(spark, location), ExtractConfig(period_name=CLOSE_PERIOD)).drop("period_name")
 
 
 def fixed_asset_extract_filtered(spark: SparkSession, location: str) -> DataFrame:
@@ -487,7 +504,8 @@ def fixed_asset_extract_filtered(spark: SparkSession, location: str) -> DataFram
     from closebooks.plans.subledgers import fixed_asset_extract as run
 
     return run(_tables(spark, location), ExtractConfig(period_name=CLOSE_PERIOD),
-               book_type_code="CORP-NW-US", book_class="CORPORATE", class_range=(1500, 1599))
+               book_type_code="CORP-NW-US", book_class="CORPORATE", class_range=(1500, 1599)
+               ).drop("period_name")
 
 
 def inventory_extract(spark: SparkSession, location: str) -> DataFrame:
@@ -512,13 +530,12 @@ def subledger_files(spark: SparkSession, location: str) -> DataFrame:
         "payables": subledgers.ap_balance_extract(t, requests=requests),
         "open payables": subledgers.ap_open_balance_extract(t, requests=requests),
         "receivables": subledgers.ar_balance_extract(t, requests=requests),
-        "fixed assets": subledgers.fixed_asset_extract(t, close).withColumn(
-            "period_name", F.lit(CLOSE_PERIOD)),
+        "fixed assets": subledgers.fixed_asset_extract(t, close),
         "inventory": inventory_balances(t, load_inventory(spark, location), (None, None), close)}
     work = new_work_dir(spark, "subledgers")
     for name, extract in extracts.items():
-        write_subledger_files(extract, requests, LAYOUTS[name], f"{work}/files", INSTANCE, RUN_TS
-                              ).write.mode("append").parquet(f"{work}/manifest")
+        write_subledger_files(materialize(extract), requests, LAYOUTS[name], f"{work}/files",
+                              INSTANCE, RUN_TS).write.mode("append").parquet(f"{work}/manifest")
     return read_named_files(spark, f"{work}/files")
 
 
@@ -555,9 +572,9 @@ AID, SID, SUBMITTER, RUN_ID = "A1", "S1", "CLOSE_BATCH", "RUN1"
 def rendered_lines(spark: SparkSession, location: str) -> DataFrame:
     """GL balance extract as numbered tab-delimited lines per ledger and period."""
     from closebooks.plans.gl_balances import gl_balance_extract as run
-    from closebooks.sinks.render import rendered_gl_balance_lines
+    from closebooks.sinks.render import REQUEST, gl_balance_lines, numbered
 
-    return rendered_gl_balance_lines(run(_tables(spark, location)))
+    return numbered(gl_balance_lines(materialize(run(_tables(spark, location)))), REQUEST)
 
 
 def delimited_files(spark: SparkSession, location: str) -> DataFrame:
@@ -660,11 +677,24 @@ def api_outbox(spark: SparkSession, location: str) -> DataFrame:
 
 def close_batch_run(spark: SparkSession, location: str) -> DataFrame:
     """Every extract type for every ledger in Dec-24, with files and a manifest."""
-    from closebooks.plans.close_batch import close_batch_run as run
     from closebooks.session import new_work_dir
 
-    return run(_tables(spark, location), CLOSE_PERIOD, RUN_TS,
-               new_work_dir(spark, "close-batch"), INSTANCE, GLOBAL_CURRENCY)
+    return _close(spark, location, new_work_dir(spark, "close-batch")).drop("file_name")
+
+
+def close_batch_files(spark: SparkSession, location: str) -> DataFrame:
+    """The files of the Dec-24 close, read back line by line."""
+    from closebooks.plans.close_batch import close_batch_files as run
+    from closebooks.session import new_work_dir
+
+    out = new_work_dir(spark, "close-files")
+    return run(_close(spark, location, out), out)
+
+
+def _close(spark: SparkSession, location: str, out_dir: str) -> DataFrame:
+    from closebooks.plans.close_batch import close_batch_run as run
+
+    return run(_tables(spark, location), CLOSE_PERIOD, RUN_TS, out_dir, INSTANCE, GLOBAL_CURRENCY)
 
 
 # --- streams ----------------------------------------------------------------------

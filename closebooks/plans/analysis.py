@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from closebooks.functions.predicates import up_to_day
 from closebooks.operators.currency import resolve_rates
 from closebooks.operators.periods import calendar, ledger_calendar
-from closebooks.plans.common import LOCAL_SUM, RATE
+from closebooks.plans.common import exact_product
 
 SUM, CENTS = "decimal(30,4)", "decimal(30,2)"
 AGES = {"not_due": (None, 0), "days_1_30": (1, 30), "days_31_60": (31, 60),
@@ -26,7 +26,7 @@ def _closing(suffix: str = "") -> Column:
 
 def _converted(amount: Column) -> Column:
     """Amount times ``rate``, exact until it is rounded to cents."""
-    return F.round(amount.cast(LOCAL_SUM) * F.col("rate").cast(RATE), 2).cast(CENTS)
+    return F.round(exact_product(amount, F.col("rate")), 2).cast(CENTS)
 
 
 def fx_revaluation(tables) -> DataFrame:

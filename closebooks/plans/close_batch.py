@@ -18,33 +18,22 @@ from pyspark.sql import functions as F
 
 from closebooks.operators.currency import rate_snapshot
 from closebooks.plans.context import run_context
+from closebooks.plans.delivery import NoRates, deliver_rate_snapshot, gl_balance_file_name, \
+    gl_transaction_file_name, write_gl_balance_files, write_journal_files
 from closebooks.plans.gl_balances import gl_balance_extract
-from closebooks.plans.gl_transactions import gl_transaction_extract
+from closebooks.plans.gl_transactions import OFFERED_EXTRAS, gl_transactions
+from closebooks.plans.subledger_files import LAYOUTS, subledger_file_name, write_subledger_files
 from closebooks.plans.subledgers import ap_balance_extract, ar_balance_extract, \
     fixed_asset_extract
-from closebooks.plans.delivery import deliver_rate_snapshot, write_gl_balance_files, \
-    write_gl_transaction_files
-from closebooks.sinks.files import extract_file_name, write_named_files
-from closebooks.sinks.render import join_fields, number_rows, text_field
-from closebooks.sources.configs import ExtractConfig
 from closebooks.session import checkpoint_root, materialize
+from closebooks.sinks.files import read_named_files
+from closebooks.sources.configs import ExtractConfig
 
 log = logging.getLogger(__name__)
 
-EXTRACT_TYPES = ("GLBALS", "GLTRAN", "APBALS", "ARBALS", "FABALS")
-CODE_PREFIX = {"GLBALS": "GLB", "GLTRAN": "GLT", "APBALS": "APB", "ARBALS": "ARB",
-               "FABALS": "FAB", "FXRATE": "FX"}
-
-
-def render_rows(df: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Generic extract file lines: a header of column names, then rows as text."""
-    cols = [c for c in df.columns if c not in group_cols]
-    body = df.select(*group_cols, join_fields([text_field(F.col(c).cast("string"))
-                                               for c in cols]).alias("line"))
-    numbered = number_rows(body, group_cols, [F.col("line").asc()])
-    header = numbered.select(*group_cols).distinct().select(
-        *group_cols, F.lit(0).alias("line_no"), F.lit("\t".join(cols)).alias("line"))
-    return numbered.unionByName(header)
+#: File layouts of the subledger extracts.
+SUBLEDGERS = {"APBALS": LAYOUTS["payables"], "ARBALS": LAYOUTS["receivables"],
+              "FABALS": LAYOUTS["fixed assets"]}
 
 
 def _result(etype: str, future: Future, ledgers: DataFrame) -> DataFrame:
@@ -57,52 +46,49 @@ def _result(etype: str, future: Future, ledgers: DataFrame) -> DataFrame:
             F.lit(etype).alias("extract_type"), "ledger_id",
             F.lit(0).cast("bigint").alias("row_count"),
             F.when(F.col("status") == "OK", F.lit(f"FAILED_{type(error).__name__}"))
-            .otherwise(F.col("status")).alias("status"))
+            .otherwise(F.col("status")).alias("status"), F.lit(None).cast("string").alias("file_name"))
 
 
-def close_batch_run(tables, period_name: str, run_ts: datetime, out_dir: str | None = None,
+def close_batch_run(tables, period_name: str, run_ts: datetime, out_dir: str,
                     instance: str = "ERP1", global_currency: str = "USD") -> DataFrame:
-    """Manifest ``(extract_type, ledger_id, row_count, status)`` of a period close.
+    """Manifest ``(extract_type, ledger_id, row_count, status, file_name)`` of a period close.
 
-    With ``out_dir`` every extract's files are written under
-    ``out_dir/<type>/``; a rerun overwrites the run's own files.
+    Every extract's files are written to ``out_dir/files``, each in its own
+    layout; a rerun replaces the run's own files.
     """
     spark = tables.gl_ledgers.sparkSession
     requests = tables.gl_ledgers.select("ledger_id", F.lit(period_name).alias("period_name"))
     ctx = run_context(tables.gl_ledgers, tables.gl_periods, tables.gl_daily_rates,
                       global_currency, requests)
-    config = ExtractConfig(period_name=period_name, global_currency=global_currency)
-    ok = ctx.filter(F.col("status") == "OK")
+    config = ExtractConfig(period_name=period_name, global_currency=global_currency,
+                           extras=tuple(OFFERED_EXTRAS))
+    ending = ctx.filter((F.col("status") == "OK") & ~F.col("is_adjusting"))
     extracts = {
         "GLBALS": gl_balance_extract(tables, config, context=ctx),
-        "GLTRAN": gl_transaction_extract(tables, config, context=ctx),
-        "APBALS": ap_balance_extract(tables, config, requests=ok.filter(~F.col("is_adjusting"))),
-        "ARBALS": ar_balance_extract(tables, config, requests=ok.filter(~F.col("is_adjusting"))),
-        "FABALS": fixed_asset_extract(tables, config).withColumn(
-            "period_name", F.lit(period_name)),
+        "GLTRAN": gl_transactions(tables, config, context=ctx, segments=5),
+        "APBALS": ap_balance_extract(tables, config, requests=ending),
+        "ARBALS": ar_balance_extract(tables, config, requests=ending),
+        "FABALS": fixed_asset_extract(tables, config, context=ctx),
     }
-    ledgers_with_period = ctx.filter(F.col("period_year").isNotNull()).select(
-        "ledger_id", "status")
+    names = {"GLBALS": gl_balance_file_name(instance, run_ts),
+             "GLTRAN": gl_transaction_file_name(instance, run_ts)} | {
+        etype: subledger_file_name(layout, instance, run_ts) for etype, layout in SUBLEDGERS.items()}
+    asked = ctx.filter(F.col("period_year").isNotNull()).select("ledger_id", "period_name", "status")
+    files = f"{out_dir}/files"
 
     def run_extract(etype: str, df: DataFrame) -> DataFrame:
         kept = materialize(df)
-        counts = kept.groupBy("ledger_id").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-        part = ledgers_with_period.join(counts, "ledger_id", "left").select(
+        if etype == "GLBALS":
+            write_gl_balance_files(kept, files, instance, run_ts)
+        elif etype == "GLTRAN":
+            write_journal_files(kept, tables, list(config.extras), files, instance, run_ts)
+        else:
+            write_subledger_files(kept, ctx, SUBLEDGERS[etype], files, instance, run_ts)
+        counts = kept.groupBy("ledger_id").agg(F.count(F.lit(1)).alias("n"))
+        return asked.join(counts, "ledger_id", "left").select(
             F.lit(etype).alias("extract_type"), "ledger_id",
-            F.coalesce("n", F.lit(0)).cast("bigint").alias("row_count"), "status")
-        if out_dir is not None and etype == "GLBALS":
-            write_gl_balance_files(kept, f"{out_dir}/{etype}", instance, run_ts)
-        elif out_dir is not None and etype == "GLTRAN":
-            write_gl_transaction_files(kept, [], f"{out_dir}/{etype}", instance, run_ts)
-        elif out_dir is not None:
-            lines = render_rows(kept, ["ledger_id", "period_name"])
-            code = F.concat(F.lit(CODE_PREFIX[etype]), F.col("ledger_id").cast("string"),
-                            F.lit("-"), F.col("period_name"))
-            named = lines.withColumn("file_name", extract_file_name(etype, instance, code,
-                                                                    run_ts))
-            write_named_files(named.select("file_name", "line_no", "line"),
-                              f"{out_dir}/{etype}")
-        return part
+            F.coalesce("n", F.lit(0)).cast("bigint").alias("row_count"), "status",
+            F.when(F.col("n") > 0, names[etype]).alias("file_name"))
 
     # The extracts are independent Spark jobs.  Submitting them from separate
     # driver threads lets their stages share the cluster's cores instead of
@@ -110,23 +96,25 @@ def close_batch_run(tables, period_name: str, run_ts: datetime, out_dir: str | N
     checkpoint_root(spark)  # resolve the shared folder once, before the threads use it
     with ThreadPoolExecutor(max_workers=len(extracts)) as pool:
         futures = [pool.submit(run_extract, etype, df) for etype, df in extracts.items()]
-        parts = [_result(etype, f, ledgers_with_period) for etype, f in zip(extracts, futures)]
+        parts = [_result(etype, f, asked) for etype, f in zip(extracts, futures)]
     end = ctx.filter(F.col("end_date").isNotNull()).agg(F.max("end_date")).first()[0]
-    fx = rate_snapshot(tables.gl_daily_rates, end, "Corporate", "Corporate")
-    if out_dir is not None:
-        try:
-            deliver_rate_snapshot(fx, f"{out_dir}/FXRATE", instance, "FX-CORP", run_ts)
-        except RuntimeError:
-            pass  # an empty snapshot writes its header; the manifest shows 0 rows
-    fx_count = fx.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-    parts.append(fx_count.select(F.lit("FXRATE").alias("extract_type"),
-                                 F.lit(None).cast("bigint").alias("ledger_id"), "row_count",
-                                 F.when(F.col("row_count") > 0, F.lit("OK"))
-                                 .otherwise(F.lit("NO_RATES")).alias("status")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    if out_dir is not None:
-        out.write.mode("overwrite").parquet(f"{out_dir}/manifest")
-        return spark.read.parquet(f"{out_dir}/manifest")
-    return out
+    try:
+        sent = deliver_rate_snapshot(
+            rate_snapshot(tables.gl_daily_rates, end, "Corporate", "Corporate"), files, instance,
+            "FX-CORP", run_ts).select("row_count", F.lit("OK").alias("status"), "file_name")
+    except NoRates:  # the file holds its header alone
+        sent = spark.createDataFrame([(0, "NO_RATES", None)],
+                                     "row_count bigint, status string, file_name string")
+    out = sent.select(F.lit("FXRATE").alias("extract_type"),
+                      F.lit(None).cast("bigint").alias("ledger_id"), "row_count", "status", "file_name")
+    for part in parts:
+        out = out.unionByName(part)
+    out.write.mode("overwrite").parquet(f"{out_dir}/manifest")
+    return spark.read.parquet(f"{out_dir}/manifest")
+
+
+def close_batch_files(manifest: DataFrame, out_dir: str) -> DataFrame:
+    """Every line of a close's files: ``file_name, line_no, extract_type, ledger_id, line``."""
+    lines = read_named_files(manifest.sparkSession, f"{out_dir}/files")
+    return lines.join(manifest.select("file_name", "extract_type", "ledger_id"), "file_name").select(
+        "file_name", "line_no", "extract_type", "ledger_id", "line")

@@ -12,9 +12,7 @@ from closebooks.plans.context import ok_context, run_context
 from closebooks.sources.configs import ExtractConfig
 
 AMOUNT = "decimal(20,2)"
-#: A local sum and a rate of these types have an exact product: its 38 digits
-#: hold all sixteen decimal places, so it is rounded only once.
-LOCAL_SUM, RATE = "decimal(20,4)", "decimal(17,12)"
+LOCAL_SUM, RATE = "decimal(20,4)", "decimal(24,12)"
 
 
 def scoped_accounts(tables, config: ExtractConfig, *, enabled_only: bool = True,
@@ -46,10 +44,22 @@ def extract_context(tables, config: ExtractConfig, requests: DataFrame | None =
     return ctx
 
 
+def exact_product(amount: Column, rate: Column) -> Column:
+    """Amount times rate with all its sixteen decimal places, for any size of rate.
+
+    Decimals hold 38 digits, which would cut places off; so the whole and the
+    fractional part of the rate are multiplied on their own.
+    """
+    amount, rate = amount.cast(LOCAL_SUM), rate.cast(RATE)
+    whole = F.floor(rate).cast("decimal(12,0)")
+    part = (rate - whole).cast("decimal(12,12)")
+    return (amount * whole).cast("decimal(37,16)") + (amount * part).cast("decimal(37,16)")
+
+
 def convert(local: Column, rate: Column, round3: bool) -> Column:
     """Global amount: local times rate, rounded to 3 places first where the
     extract does so, then to cents."""
-    product = local.cast(LOCAL_SUM) * rate.cast(RATE)
+    product = exact_product(local, rate)
     if round3:
         product = F.round(product, 3)
     return F.round(product, 2).cast(AMOUNT)

@@ -19,8 +19,8 @@ from closebooks.functions.text import fixed_description
 from closebooks.sinks.files import extract_file_name, read_named_files, write_named_files
 from closebooks.sinks.outbox import run_manifest
 from closebooks.sinks.payloads import single_payload, to_payloads
-from closebooks.sinks.render import GL_BALANCE_HEADER, gl_balance_fields, \
-    rendered_gl_balance_lines
+from closebooks.sinks.render import GL_BALANCE_HEADER, REQUEST, gl_balance_fields, \
+    gl_balance_lines, journal_lines, rate_lines, segment_headings
 from closebooks.session import materialize
 
 
@@ -36,15 +36,10 @@ def gl_balance_file_name(instance: str, run_ts: datetime) -> Column:
 
 def write_gl_balance_files(extract: DataFrame, out_dir: str, instance: str,
                            run_ts: datetime) -> DataFrame:
-    """Write one CRLF file per ledger and period that has rows; return the lines.
-
-    The returned DataFrame is the rendered lines with their file name (mode X:
-    the report and the files come from the same computation).
-    """
-    lines = rendered_gl_balance_lines(extract)
-    named = lines.withColumn("file_name", gl_balance_file_name(instance, run_ts))
-    write_named_files(named.select("file_name", "line_no", "line"), out_dir)
-    return named
+    """Write one CRLF file per ledger and period that has rows; return
+    ``file_name, line_count``."""
+    return write_named_files(gl_balance_lines(extract).withColumn(
+        "file_name", gl_balance_file_name(instance, run_ts)), out_dir)
 
 
 def deliver(extract: DataFrame, context: DataFrame, write, file_name: Column, out_dir: str,
@@ -56,9 +51,8 @@ def deliver(extract: DataFrame, context: DataFrame, write, file_name: Column, ou
     """
     kept = materialize(extract)
     write(kept, f"{out_dir}/files")
-    request = ["ledger_id", "period_name"]
     (run_manifest(context, kept, file_name, run_ts, submitted_by)
-     .join(context.select(*request, "status"), request)
+     .join(context.select(*REQUEST, "status"), REQUEST)
      .write.parquet(f"{out_dir}/manifest"))
     return kept
 
@@ -66,7 +60,7 @@ def deliver(extract: DataFrame, context: DataFrame, write, file_name: Column, ou
 def delimited_files(extract: DataFrame, out_dir: str, instance: str,
                     run_ts: datetime) -> DataFrame:
     """Write the files and read them back: ``(file_name, line_no, line)``."""
-    write_gl_balance_files(extract, out_dir, instance, run_ts)
+    write_gl_balance_files(materialize(extract), out_dir, instance, run_ts)
     return read_named_files(extract.sparkSession, out_dir, "GLBALS_*.txt")
 
 
@@ -128,7 +122,7 @@ def write_payload_files(payloads: DataFrame, out_dir: str, prefix: str, config:
     named = payloads.select(
         F.concat(F.lit(prefix), config, F.lit("_"), F.col("chunk").cast("string"), F.lit("_"),
                  compact_timestamp(run_time(run_ts)), F.lit(".json")).alias("file_name"),
-        F.lit(0).alias("line_no"), F.col("payload").alias("line"))
+        F.lit("").alias("place"), F.col("payload").alias("line"))
     write_named_files(named, out_dir, line_sep="\n")
 
 
@@ -136,15 +130,18 @@ def gl_transaction_file_name(instance: str, run_ts: datetime) -> Column:
     return extract_file_name("GLTRAN", instance, config_code("GLT"), run_ts)
 
 
-def write_gl_transaction_files(extract: DataFrame, extras: list[str], out_dir: str,
-                               instance: str, run_ts: datetime) -> DataFrame:
-    """One CRLF file per ledger and period: header, run stamp, then journal lines."""
-    from closebooks.sinks.render import rendered_gl_transaction_lines
+def write_journal_files(extract: DataFrame, tables, extras: list[str], out_dir: str,
+                        instance: str, run_ts: datetime) -> DataFrame:
+    """One CRLF file per ledger and period of a journal extract with five segments;
+    returns ``file_name, line_count``."""
+    lines = journal_lines(extract, extras, run_ts.strftime("%Y%m%d%H%M%S"),
+                          segment_headings(tables.gl_ledgers, tables.gl_segments))
+    return write_named_files(lines.withColumn(
+        "file_name", gl_transaction_file_name(instance, run_ts)), out_dir)
 
-    lines = rendered_gl_transaction_lines(extract, extras, run_ts.strftime("%Y%m%d%H%M%S"))
-    named = lines.withColumn("file_name", gl_transaction_file_name(instance, run_ts))
-    write_named_files(named.select("file_name", "line_no", "line"), out_dir)
-    return named
+
+class NoRates(RuntimeError):
+    """A rate run found no rates; its file holds only the header."""
 
 
 def deliver_rate_snapshot(snapshot: DataFrame, out_dir: str, instance: str, code: str,
@@ -153,15 +150,12 @@ def deliver_rate_snapshot(snapshot: DataFrame, out_dir: str, instance: str, code
 
     An empty snapshot still writes the header, then fails the run.
     """
-    from closebooks.sinks.render import rendered_rate_lines
-
     snap = materialize(snapshot)
     count = snap.count()
     name = f"FXRATE_{instance}_{code}_{run_ts.strftime('%Y%m%d%H%M%S')}.txt"
-    lines = rendered_rate_lines(snap, date_mask).withColumn("file_name", F.lit(name))
-    write_named_files(lines.select("file_name", "line_no", "line"), out_dir)
+    write_named_files(rate_lines(snap, name, date_mask), out_dir)
     if count == 0:
-        raise RuntimeError(f"exchange rate run {code} produced no rows; header written to {name}")
+        raise NoRates(f"exchange rate run {code} produced no rows; header written to {name}")
     spark = snapshot.sparkSession
     return spark.createDataFrame([(code, count, name, run_ts)],
                                  "config_code string, row_count bigint, file_name string, "

@@ -55,10 +55,14 @@ def validate_extras(extras) -> list[str]:
     return list(extras)
 
 
+def segment_columns(count: int) -> list[str]:
+    return [f"segment{i}" for i in range(1, count + 1)]
+
+
 def journal_rows(tables, config: ExtractConfig, *, actual_only: bool = True,
                  enabled_only: bool = True, require_batch: bool = True,
                  context: DataFrame | None = None, lines: DataFrame | None = None,
-                 headers: DataFrame | None = None) -> DataFrame:
+                 headers: DataFrame | None = None, segments: int = 1) -> DataFrame:
     """Unique posted lines of OK requests with header, context and account columns."""
     extras = validate_extras(config.extras)
     ctx = extract_context(tables, config, context=context).select(
@@ -83,8 +87,8 @@ def journal_rows(tables, config: ExtractConfig, *, actual_only: bool = True,
     ln = src.filter(F.col("status") == "P").select(*dict.fromkeys(line_cols))
     joined = ln.join(hdr, "je_header_id").dropDuplicates(LINE_KEY)
     accounts = scoped_accounts(tables, config, enabled_only=enabled_only, typed_only=False) \
-        .select("code_combination_id", "chart_of_accounts_id", "segment1", "natural_account",
-                "accountdescription")
+        .select("code_combination_id", "chart_of_accounts_id", *segment_columns(segments),
+                "natural_account", "accountdescription")
     return joined.join(accounts, ["code_combination_id", "chart_of_accounts_id"])
 
 
@@ -92,9 +96,12 @@ def gl_transactions(tables, config: ExtractConfig = ExtractConfig(), *,
                     actual_only: bool = True, enabled_only: bool = True,
                     require_batch: bool = True, drop_zero: bool = False,
                     context: DataFrame | None = None, lines: DataFrame | None = None,
-                    headers: DataFrame | None = None) -> DataFrame:
+                    headers: DataFrame | None = None, segments: int = 1) -> DataFrame:
     """Typed GL transaction extract with the configured extra columns appended.
 
+    ``segments`` is the number of leading account segments shown; journal files
+    need five.
+
     The defaults give the standard extract (actual balances, enabled accounts,
     headers with a batch, zero lines kept); ``actual_only=False,
     enabled_only=False, require_batch=False, drop_zero=True`` gives the
@@ -102,13 +109,13 @@ def gl_transactions(tables, config: ExtractConfig = ExtractConfig(), *,
     """
     rows = journal_rows(tables, config, actual_only=actual_only, enabled_only=enabled_only,
                         require_batch=require_batch, context=context, lines=lines,
-                        headers=headers)
+                        headers=headers, segments=segments)
     local = signed_amount("accounted_dr", "accounted_cr")
     trans = signed_amount("entered_dr", "entered_cr")
     extras = [F.nullif(F.col(OFFERED_EXTRAS[e]), F.lit("")).alias(e) for e in config.extras]
     out = rows.select(
-        "ledger_id", "period_name", "segment1", "natural_account", "accountdescription",
-        F.col("end_date").alias("periodenddate"), F.col("posted_date").alias("postingdate"),
+        "ledger_id", "period_name", *segment_columns(segments), "natural_account",
+        "accountdescription", F.col("end_date").alias("periodenddate"), F.col("posted_date").alias("postingdate"),
         F.col("creation_date").alias("documentdate"),
         F.col("je_header_id").alias("documentnumber"), "je_line_num",
         *currency_columns(local, trans, round3=False), *extras)

@@ -23,7 +23,7 @@ from closebooks.plans.subledgers import ap_balance_extract, ar_balance_extract,
     fixed_asset_extract
 from closebooks.session import checkpoint_root, materialize
 from closebooks.sinks.files import extract_file_name, write_named_files
-from closebooks.sinks.render import rendered_gl_balance_lines, rendered_gl_transaction_lines
+from closebooks.sinks.render import gl_balance_lines, journal_lines, segment_headings
 from closebooks.sources.configs import ExtractConfig, ScopeRule, SegmentRange, Selection
 
 log = logging.getLogger(__name__)
@@ -57,14 +57,13 @@ def _extract(tables, config: ExtractConfig, context: DataFrame, stamp: str
     """An extract's rows and its file lines, for all requests of the context."""
     if config.extract_type == "GLBALS":
         rows = materialize(gl_balance_extract(tables, config, context=context))
-        return rows, rendered_gl_balance_lines(rows)
+        return rows, gl_balance_lines(rows)
     if config.extract_type == "GLTRAN":
-        rows = materialize(gl_transactions(tables, config, context=context))
-        return rows, rendered_gl_transaction_lines(rows, list(config.extras), stamp)
+        rows = materialize(gl_transactions(tables, config, context=context, segments=5))
+        return rows, journal_lines(rows, list(config.extras), stamp,
+                                   segment_headings(tables.gl_ledgers, tables.gl_segments))
     if config.extract_type == "FABALS":
-        rows = fixed_asset_extract(tables, config, context=context)
-        rows = rows.join(context.select("ledger_id", "period_name"), "ledger_id")
-        layout = "fixed assets"
+        rows, layout = fixed_asset_extract(tables, config, context=context), "fixed assets"
     else:
         run, layout = SUBLEDGERS[config.extract_type]
         rows = run(tables, config, requests=ok_context(context))
@@ -107,7 +106,7 @@ def run_saved_configs(tables, records: DataFrame, today: date, run_ts: datetime,
             rows, lines = _extract(tables, config, context, run_ts.strftime("%Y%m%d%H%M%S"))
             name = extract_file_name(config.extract_type, instance, F.col("config_code"), run_ts)
             write_named_files(lines.join(codes, request).select(
-                name.alias("file_name"), "line_no", "line"), f"{out_dir}/{config.extract_type}")
+                name.alias("file_name"), "place", "line"), f"{out_dir}/{config.extract_type}")
             return rows.join(codes, request).groupBy("config_code").agg(
                 F.count("*").alias("row_count"), F.sum("ccy1amt").cast(TOTAL).alias("ccy1_total"),
                 F.sum("ccy2amt").cast(TOTAL).alias("ccy2_total"),

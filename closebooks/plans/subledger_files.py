@@ -10,14 +10,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebooks.functions.formats import format_amount, period_label
 from closebooks.functions.text import fixed_description
-from closebooks.session import materialize
 from closebooks.sinks.files import extract_file_name, write_named_files
-from closebooks.sinks.render import join_fields, number_rows, text_field
+from closebooks.sinks.render import HEADER, REQUEST, join_fields, place, text_field, with_heads
 
 AMOUNTS = ("ccy1", "ccy1amt", "ccy2", "ccy2amt", "ccy3", "ccy3amt")
 
@@ -45,7 +44,7 @@ LAYOUTS = {
 
 
 def subledger_lines(extract: DataFrame, context: DataFrame, layout: FileLayout) -> DataFrame:
-    """``ledger_id, period_name, line_no, line``: a header as line 0, then the rows.
+    """``ledger_id, period_name, place, line``: a header, then the rows.
 
     Rows are ordered by segment 1 (binary, NULL last) and the whole line.
     Ledgers and periods without rows have no lines.
@@ -61,25 +60,24 @@ def subledger_lines(extract: DataFrame, context: DataFrame, layout: FileLayout)
                "period": number.cast("string") if layout.cleaned else period_label(number)}
     fields |= {c: format_amount(F.col(c), layout.digits, 2) if c.endswith("amt")
                else text_field(c) for c in AMOUNTS}
-    request = ["ledger_id", "period_name"]
     rows = extract.drop("fiscalyear", "period").join(
-        context.select(*request, "period_year", "period_num"), request)
-    body = rows.select(*request, "segment1", join_fields(list(fields.values())).alias("line"))
-    numbered = number_rows(body, request, [F.col("segment1").asc_nulls_last(), F.col("line").asc()]
-                           ).select(*request, "line_no", "line")
-    header = numbered.select(*request).distinct().select(
-        *request, F.lit(0).alias("line_no"), F.lit("\t".join(fields)).alias("line"))
-    return numbered.unionByName(header)
+        context.select(*REQUEST, "period_year", "period_num"), REQUEST)
+    body = rows.select(*REQUEST, place("segment1").alias("place"),
+                       join_fields(list(fields.values())).alias("line"))
+    return with_heads(body, REQUEST, {HEADER: "\t".join(fields)})
+
+
+def subledger_file_name(layout: FileLayout, instance: str, run_ts: datetime) -> Column:
+    """Name of the file of a row's ledger and period."""
+    code = F.concat(F.lit(layout.code), F.col("ledger_id").cast("string"), F.lit("-"),
+                    F.col("period_name"))
+    return extract_file_name(layout.prefix, instance, code, run_ts)
 
 
 def write_subledger_files(extract: DataFrame, context: DataFrame, layout: FileLayout,
                           out_dir: str, instance: str, run_ts: datetime) -> DataFrame:
     """Write one file per ledger and period; return ``file_name, row_count`` of each."""
-    code = F.concat(F.lit(layout.code), F.col("ledger_id").cast("string"), F.lit("-"),
-                    F.col("period_name"))
-    lines = materialize(subledger_lines(extract, context, layout).select(
-        extract_file_name(layout.prefix, instance, code, run_ts).alias("file_name"),
-        "line_no", "line"))
-    write_named_files(lines, out_dir)
-    return lines.filter("line_no > 0").groupBy("file_name").agg(
-        F.count("*").alias("row_count"))
+    lines = subledger_lines(extract, context, layout).withColumn(
+        "file_name", subledger_file_name(layout, instance, run_ts))
+    return write_named_files(lines, out_dir).select(
+        "file_name", (F.col("line_count") - 1).alias("row_count"))

@@ -224,7 +224,7 @@ def ar_balance_extract(tables, config: ExtractConfig = ExtractConfig(),
                     ).select(*AR_COLUMNS)
 
 
-FA_COLUMNS = ["ledger_id", "segment1", "natural_account", "assetclass", "assetnumber",
+FA_COLUMNS = ["ledger_id", "period_name", "segment1", "natural_account", "assetclass", "assetnumber",
               "accountdescription", "ccy1", "ccy1amt", "ccy2", "ccy2amt", "ccy3", "ccy3amt"]
 
 
@@ -233,7 +233,7 @@ def fixed_asset_extract(tables, config: ExtractConfig = ExtractConfig(period_nam
                         class_range: tuple | None = None,
                         asset_range: tuple | None = None,
                         context: DataFrame | None = None) -> DataFrame:
-    """Original cost of assets in service at the period end, per asset.
+    """Original cost of assets in service at each requested period end, per asset.
 
     Current book and distribution rows of the ledger, in service by the
     period end at 00:00, with a reserve account that exists and a
@@ -271,7 +271,7 @@ def fixed_asset_extract(tables, config: ExtractConfig = ExtractConfig(period_nam
     reserve = tables.gl_code_combinations.select(
         F.col("code_combination_id").alias("reserve_account_ccid"))
     books = books.join(reserve, "reserve_account_ccid", "left_semi")
-    books = books.join(ctx.select("ledger_id", "end_date", "chart_of_accounts_id",
+    books = books.join(ctx.select("ledger_id", "period_name", "end_date", "chart_of_accounts_id",
                                   "global_currency", "local_currency", "rate"), "ledger_id")
     books = books.filter(up_to_midnight("date_placed_in_service", F.col("end_date")))
     dist_acc = (scoped_accounts(tables, config, enabled_only=False, typed_only=False)
@@ -283,15 +283,15 @@ def fixed_asset_extract(tables, config: ExtractConfig = ExtractConfig(period_nam
     rows = (books.join(dist_acc, ["dist_code_combination_id", "chart_of_accounts_id"])
             .join(cost_desc, "asset_cost_account_ccid", "left"))
     tuples = rows.select(
-        "ledger_id", "segment1", "natural_account", F.col("asset_cost_acct").alias("assetclass"),
+        "ledger_id", "period_name", "segment1", "natural_account", F.col("asset_cost_acct").alias("assetclass"),
         F.col("asset_id").alias("assetnumber"), "accountdescription",
         F.coalesce(F.col("original_cost"), F.lit(0)).alias("cost"),
         "global_currency", "local_currency", "rate").distinct()
-    g = tuples.groupBy("ledger_id", "segment1", "natural_account", "assetclass", "assetnumber",
-                       "accountdescription", "global_currency", "local_currency", "rate") \
+    g = tuples.groupBy("ledger_id", "period_name", "segment1", "natural_account", "assetclass",
+                       "assetnumber", "accountdescription", "global_currency", "local_currency", "rate") \
         .agg(F.sum("cost").alias("local")).withColumn("ccy3", F.col("local_currency"))
-    return g.select("ledger_id", "segment1", "natural_account", "assetclass", "assetnumber",
-                    "accountdescription",
+    return g.select("ledger_id", "period_name", "segment1", "natural_account", "assetclass",
+                    "assetnumber", "accountdescription",
                     *currency_columns(F.col("local"), F.col("local"), round3=True)
                     ).select(*FA_COLUMNS)
 

@@ -1,11 +1,12 @@
-"""Named text files: one file per extract request, written by Spark.
+"""Named text files: one file per extract request, written and named by tasks.
 
-Spark's writers produce part files; an extract file has a fixed name.  Lines
-are hash-partitioned by file name so each file's lines are written by one
-task into its own ``file_name=<name>`` folder, sorted by line number; the
-single part file is then renamed to the file name through the Hadoop file
-system API, replacing the file of an earlier run atomically (a metadata
-operation on the driver, no data through it).
+An extract file has a fixed name, while Spark's writers name their own part files.
+Here the lines of all files are sorted together over all tasks.  Each task writes
+the stretch of every file that it holds, so a large file has several writers.  A
+second, small step puts each file's parts together in order and gives it its name.
+The driver handles no file of its own but the folder that held the parts.
+
+``out_dir`` may be any location that Hadoop and Arrow's file systems both reach.
 
 Reading back keeps file order without a single task per file: each split is
 numbered locally and offset by the line counts of the earlier splits of the
@@ -14,13 +15,25 @@ same file.
 
 from __future__ import annotations
 
+import sys
 import uuid
+from collections.abc import Iterator
 from datetime import datetime
+from itertools import groupby, pairwise
+from urllib.parse import urlsplit
 
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebooks.functions.formats import compact_timestamp, run_time
+from closebooks.session import materialize
+
+# Functions of this module travel to tasks as code, so that executors can write
+# files without having this library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CRLF = "\r\n"
 
@@ -38,69 +51,93 @@ def extract_file_name(prefix: str, instance: str, config_code: Column,
                     F.lit(".txt"))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
+def file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system of a location, and the path in it."""
+    uri = urlsplit(location)
+    if uri.scheme in ("", "file"):
+        return fs.LocalFileSystem(), uri.path.rstrip("/")
+    found, path = fs.FileSystem.from_uri(location.replace("s3a:", "s3:", 1))
+    return found, path.rstrip("/")
 
 
-def write_named_files(lines: DataFrame, out_dir: str, line_sep: str = CRLF) -> None:
-    """Write ``(file_name, line_no, line)`` rows as one text file per file name.
+def write_named_files(lines: DataFrame, out_dir: str, line_sep: str = CRLF) -> DataFrame:
+    """Write ``(file_name, place, line)`` rows as one text file per file name.
 
-    A rerun writes the same names and overwrites the files in place; the only
-    folder removed is this call's own staging folder.
+    A file's lines are ordered by ``place`` and then by the line.  Returns
+    ``file_name, line_count``.  A rerun writes the same names and replaces the
+    files; a reader sees the old file or the new one, never a part of it.
+    """
+    parts_dir = f"{out_dir.rstrip('/')}/_parts-{uuid.uuid4().hex}"
+    spark = lines.sparkSession
+    hadoop, folder = _hadoop_path(spark, parts_dir)
+    hadoop.mkdirs(folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = file_system(parts_dir)
+        stretches = ((name, part) for b in batches for name, part in _stretches(b))
+        number = TaskContext.get().partitionId()
+        for name, found in groupby(stretches, key=lambda s: s[0]):
+            path, count = f"{root}/{uuid.uuid4().hex}", 0
+            with files.open_output_stream(path) as out:
+                for _, part in found:
+                    out.write((line_sep.join(part) + line_sep).encode())
+                    count += len(part)
+            yield pa.record_batch({"file_name": [name], "part": [number], "path": [path],
+                                   "line_count": [count]})
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = file_system(out_dir)
+        for b in batches:
+            for name, parts in zip(*(b.column(c).to_pylist() for c in ("file_name", "parts"))):
+                _join([p["path"] for p in parts], f"{root}/{name}", files)
+            yield b.select(["file_name", "line_count"])
+
+    written = materialize(
+        lines.select("file_name", "place", "line").orderBy("file_name", "place", "line")
+        .select("file_name", "line")
+        .mapInArrow(write, "file_name string, part long, path string, line_count long"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    done = materialize(
+        written.repartition(tasks, "file_name").groupBy("file_name").agg(
+            F.sort_array(F.collect_list(F.struct("part", "path"))).alias("parts"),
+            F.sum("line_count").alias("line_count"))
+        .mapInArrow(finish, "file_name string, line_count long"))
+    hadoop.delete(folder, True)
+    return done
+
+
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, list[str]]]:
+    """Neighbouring lines of one file."""
+    names, lines = (c.to_pylist() for c in batch.columns)
+    ends = [i for i in range(1, len(names)) if names[i] != names[i - 1]]
+    for start, end in pairwise([0, *ends, len(names)]):
+        if end > start:
+            yield names[start], lines[start:end]
+
+
+def _join(parts: list[str], target: str, files: fs.FileSystem) -> None:
+    """Put parts together in order under their final name.
+
+    Parts go last, so when one is missing, an earlier attempt of the task has
+    already given the file its name.
     """
-    staging = out_dir.rstrip("/") + "/_staging-" + uuid.uuid4().hex
-    n = max(1, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    (lines.repartition(n, "file_name")
-     .sortWithinPartitions("file_name", "line_no")
-     .select("file_name", "line")
-     .write.mode("overwrite").partitionBy("file_name")
-     .option("lineSep", line_sep).text(staging))
-    fs, root, jvm = _fs(lines.sparkSession, staging)
-    rename_over = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith("file_name="):
-            continue
-        target_name = name[len("file_name="):]
-        target = jvm.org.apache.hadoop.fs.Path(out_dir.rstrip("/") + "/" + _unescape(target_name))
-        parts = [p.getPath() for p in fs.listStatus(status.getPath())
-                 if p.getPath().getName().startswith("part-")]
-        if len(parts) == 1 and not fs.exists(target):
-            fs.rename(parts[0], target)
-        elif len(parts) == 1:
-            rename_over = rename_over or _renamer(lines.sparkSession, out_dir)
-            rename_over(parts[0], target)
-        else:
-            # Not reached with one writer per file name; kept for writers that
-            # cap records per file.  Streams the parts in order into the file.
-            out = fs.create(target, True)
-            for p in sorted(parts, key=lambda q: q.getName()):
-                inp = fs.open(p)
-                jvm.org.apache.hadoop.io.IOUtils.copyBytes(inp, out, 65536, False)
-                inp.close()
-            out.close()
-    fs.delete(root, True)
-
-
-def _renamer(spark: SparkSession, out_dir: str):
-    """A function renaming ``src`` to ``dst`` under ``out_dir``, atomically
-    replacing a file from an earlier run; the file context is made once."""
+    if any(info.type == fs.FileType.NotFound for info in files.get_file_info(parts)):
+        return
+    whole = parts[0]
+    if len(parts) > 1:
+        whole += "-whole"
+        with files.open_output_stream(whole) as out:
+            for part in parts:
+                with files.open_input_stream(part) as source:
+                    while data := source.read(2 ** 24):
+                        out.write(data)
+    files.move(whole, target)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
     sc = spark.sparkContext
-    jvm = sc._jvm
-    root = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(root.toUri(),
-                                                             sc._jsc.hadoopConfiguration())
-    opts = sc._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    return lambda src, dst: fc.rename(src, dst, opts)
-
-
-def _unescape(name: str) -> str:
-    from urllib.parse import unquote
-
-    return unquote(name)
+    found = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(sc._jsc.hadoopConfiguration()), found
 
 
 def read_named_files(spark: SparkSession, out_dir: str, pattern: str = "*.txt",

@@ -4,6 +4,9 @@ A line joins its fields with single tabs, no quoting and no trailing tab; NULL
 is an empty field; tabs, carriage returns and newlines inside values become
 spaces.  Numbers use the extract masks and dates ``MM/DD/YYYY``.
 
+A line carries its ``place``, a text that sorts the lines of a file: first its
+header, then a run stamp where it has one, then the data.
+
 Line numbers are assigned without gathering a file into one task: rows are
 range-sorted by (file, order keys) across all partitions, each partition
 numbers its rows locally, and a small table of per-partition counts gives the
@@ -56,6 +59,33 @@ def join_fields(fields: list[Column]) -> Column:
     return F.concat_ws("\t", *[F.coalesce(f, F.lit("")) for f in fields])
 
 
+REQUEST = ["ledger_id", "period_name"]
+#: Places of a file's first lines and, as a prefix, of its data lines.
+HEADER, STAMP, DATA = "0", "1", "2"
+
+
+def place(*keys: str) -> Column:
+    """Place of a data line: binary text order of the columns ``keys``, NULL last."""
+    return F.concat(F.lit(DATA), *(
+        F.concat(F.coalesce(F.concat(F.lit("\x01"), F.col(k)), F.lit("\x02")), F.lit("\x00"))
+        for k in keys))
+
+
+def with_heads(body: DataFrame, keys: list[str], heads: dict[str, str]) -> DataFrame:
+    """``body`` (``keys``, ``place``, ``line``) and, for each of its files, the first lines."""
+    files = body.select(*keys).distinct()
+    for where, text in heads.items():
+        body = body.unionByName(files.select(*keys, F.lit(where).alias("place"),
+                                             F.lit(text).alias("line")))
+    return body
+
+
+def numbered(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Lines with their number in each file, from 0."""
+    return number_rows(lines, keys, [F.col("place"), F.col("line")], start=0).select(
+        *keys, "line_no", "line")
+
+
 #: Header of the GL balance extract file with the ledger column shown.
 GL_BALANCE_HEADER = ["segment1", "natural_account", "ledger", "accountdescription", "fiscalyear",
                      "period", "periodenddate", "ccy1", "ccy1amt", "ccy2", "ccy2amt", "ccy3",
@@ -86,79 +116,72 @@ def gl_balance_fields(trim: bool = False) -> dict[str, Column]:
     return fields
 
 
-def rendered_gl_balance_lines(extract: DataFrame) -> DataFrame:
-    """``(ledger_id, period_name, line_no, line)``: header as line 0, then data lines.
+def gl_balance_lines(extract: DataFrame) -> DataFrame:
+    """``(ledger_id, period_name, place, line)`` of the GL balance files.
 
     Data lines are ordered by segment 1 (binary, NULL last) and then by the
     whole line text.  Requests without rows get no lines at all.
     """
     fields = gl_balance_fields()
-    body = extract.select("ledger_id", "period_name", "segment1",
+    body = extract.select(*REQUEST, place("segment1").alias("place"),
                           join_fields([fields[c] for c in GL_BALANCE_HEADER]).alias("line"))
-    numbered = number_rows(body, ["ledger_id", "period_name"],
-                           [F.col("segment1").asc_nulls_last(), F.col("line").asc()])
-    header = (numbered.select("ledger_id", "period_name").distinct()
-              .select("ledger_id", "period_name", F.lit(0).alias("line_no"),
-                      F.lit("\t".join(GL_BALANCE_HEADER)).alias("line")))
-    return numbered.select("ledger_id", "period_name", "line_no", "line").unionByName(header)
+    return with_heads(body, REQUEST, {HEADER: "\t".join(GL_BALANCE_HEADER)})
 
 
-#: Header of the GL transaction file (before any extra columns).
-GL_TRANSACTION_HEADER = ["segment1", "natural_account", "accountdescription", "periodenddate",
-                         "postingdate", "documentdate", "documentnumber", "ccy1", "ccy1amt",
-                         "ccy2", "ccy2amt", "ccy3", "ccy3amt"]
+#: Segments that a journal file shows, and its columns after them.
+JOURNAL_SEGMENTS = [f"segment{i}" for i in range(1, 6)]
+JOURNAL_COLUMNS = ["ledger", "accountdescription", "periodenddate", "postingdate", "documentdate",
+                   "documentnumber", "ccy1", "ccy1amt", "ccy2", "ccy2amt", "ccy3", "ccy3amt"]
 
 
-def rendered_gl_transaction_lines(extract: DataFrame, extras: list[str], batch_stamp: str
-                                  ) -> DataFrame:
-    """Transaction file lines per ledger and period: header, a run-time stamp line,
-    then one line per journal line ordered by segments and document.
+def segment_headings(ledgers: DataFrame, segment_names: DataFrame) -> DataFrame:
+    """``ledger_id, headings``: the first five segments' names in each ledger's chart,
+    joined by tabs.  A segment without a name is called by its number."""
+    cleaned = F.regexp_replace(F.lower("segment_name"), "[^\\p{L}\\p{Nd}']", "")
+    named = segment_names.groupBy("chart_of_accounts_id").agg(*(
+        F.min(F.when(F.col("segment_num") == i, F.nullif(F.when(
+            cleaned == "company", "companycode").otherwise(cleaned), F.lit("")))).alias(name)
+        for i, name in enumerate(JOURNAL_SEGMENTS, 1)))
+    return ledgers.join(named, "chart_of_accounts_id", "left").select("ledger_id", F.concat_ws(
+        "\t", *(F.coalesce(F.col(name), F.lit(name)) for name in JOURNAL_SEGMENTS)).alias("headings"))
 
-    Amounts use the 10.2 mask; tabs and newlines inside text become spaces;
-    there is no trailing tab when no extra columns are configured.
+
+def journal_lines(extract: DataFrame, extras: list[str], batch_stamp: str,
+                  headings: DataFrame) -> DataFrame:
+    """``(ledger_id, period_name, place, line)`` of the journal files.
+
+    A file has a header with the chart's own segment names, a line with the run
+    time, and a line per journal line, ordered by segments 1 to 5 (binary, NULL
+    last) and then by the whole line.  Amounts use the 10.2 mask.
     """
-    def amount(c):
-        return format_amount(F.col(c), 10, 2)
-
-    fields = [text_field("segment1"), text_field("natural_account"),
-              text_field(fixed_description(F.col("accountdescription"))),
-              format_date(F.col("periodenddate"), "MM/DD/YYYY"),
-              format_date(F.col("postingdate"), "MM/DD/YYYY"),
-              format_date(F.col("documentdate"), "MM/DD/YYYY"),
-              F.col("documentnumber").cast("string"),
-              text_field("ccy1"), amount("ccy1amt"), text_field("ccy2"), amount("ccy2amt"),
-              text_field("ccy3"), amount("ccy3amt")] + [text_field(e) for e in extras]
-    body = extract.select("ledger_id", "period_name", "segment1", "natural_account",
-                          "documentnumber", "je_line_num", join_fields(fields).alias("line"))
-    numbered = number_rows(body, ["ledger_id", "period_name"],
-                           [F.col("segment1").asc_nulls_last(),
-                            F.col("natural_account").asc_nulls_last(),
-                            F.col("documentnumber").asc(), F.col("je_line_num").asc()],
-                           start=2)
-    requests = numbered.select("ledger_id", "period_name").distinct()
-    header = requests.select("ledger_id", "period_name", F.lit(0).alias("line_no"),
-                             F.lit("\t".join(GL_TRANSACTION_HEADER + list(extras))).alias("line"))
-    stamp = requests.select("ledger_id", "period_name", F.lit(1).alias("line_no"),
-                            F.lit(batch_stamp).alias("line"))
-    return (numbered.select("ledger_id", "period_name", "line_no", "line")
-            .unionByName(header).unionByName(stamp))
+    def field(name: str) -> Column:
+        if name.endswith("amt"):
+            return format_amount(F.col(name), 10, 2)
+        if name.endswith("date"):
+            return format_date(F.col(name), "MM/DD/YYYY")
+        if name == "accountdescription":
+            return text_field(fixed_description(F.col(name)))
+        return text_field(F.col("ledger_id" if name == "ledger" else name).cast("string"))
+
+    body = extract.select(*REQUEST, place(*JOURNAL_SEGMENTS).alias("place"), join_fields(
+        [field(c) for c in [*JOURNAL_SEGMENTS, *JOURNAL_COLUMNS, *extras]]).alias("line"))
+    header = body.select(*REQUEST).distinct().join(headings, "ledger_id").select(
+        *REQUEST, F.lit(HEADER).alias("place"),
+        F.concat_ws("\t", "headings", F.lit("\t".join([*JOURNAL_COLUMNS, *extras]))).alias("line"))
+    return with_heads(body, REQUEST, {STAMP: batch_stamp}).unionByName(header)
 
 
 #: Header of the exchange-rate file.
 RATE_HEADER = ["date", "fromcurrency", "tocurrency", "exchangerate", "typeid"]
 
 
-def rendered_rate_lines(snapshot: DataFrame, date_mask: str = "DD/MM/YYYY") -> DataFrame:
-    """Rate file lines: the header always (even for an empty snapshot), then rates."""
+def rate_lines(snapshot: DataFrame, file_name: str, date_mask: str = "DD/MM/YYYY") -> DataFrame:
+    """``(file_name, place, line)`` of a rate file: always a header, then the rates."""
     fields = [format_date(F.col("date"), date_mask), text_field("fromcurrency"),
               text_field("tocurrency"), format_amount(F.col("exchangerate"), 10, 5),
               text_field("typeid")]
-    body = snapshot.select(F.lit(1).alias("_file"), "fromcurrency", "tocurrency", "typeid",
+    name = F.lit(file_name).alias("file_name")
+    body = snapshot.select(name, place("fromcurrency", "tocurrency", "typeid").alias("place"),
                            join_fields(fields).alias("line"))
-    numbered = number_rows(body, ["_file"], [F.col("fromcurrency").asc_nulls_last(),
-                                             F.col("tocurrency").asc_nulls_last(),
-                                             F.col("typeid").asc_nulls_last()])
-    spark = snapshot.sparkSession
-    header = spark.range(1).select(F.lit(0).alias("line_no"),
-                                   F.lit("\t".join(RATE_HEADER)).alias("line"))
-    return numbered.select("line_no", "line").unionByName(header)
+    return body.unionByName(snapshot.sparkSession.range(1).select(
+        name, F.lit(HEADER).alias("place"), F.lit("\t".join(RATE_HEADER)).alias("line")))

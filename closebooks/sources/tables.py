@@ -82,6 +82,11 @@ SCHEMAS: dict[str, str] = {
 
 ACCOUNTING_TABLES = tuple(SCHEMAS)
 
+#: Names of a chart's segments and its map to the group's chart of accounts.
+SCHEMAS["gl_segments"] = (
+    "chart_of_accounts_id bigint, segment_num int, segment_name string, "
+    "account_map array<struct<account_value: string, group_account: string, group_name: string>>")
+
 
 class SchemaMismatch(ValueError):
     """A table file lacks a declared column or stores it with another type."""

@@ -2,7 +2,7 @@ import datetime as dt
 import os
 import tempfile
 
-from closebooks.plans.close_batch import EXTRACT_TYPES, close_batch_run
+from closebooks.plans.close_batch import close_batch_files, close_batch_run
 from closebooks.plans.gl_balances import gl_balance_extract
 from closebooks.plans.gl_transactions import gl_transaction_extract
 from closebooks.plans.subledgers import ap_balance_extract, ar_balance_extract, \
@@ -28,18 +28,25 @@ def test_close_batch_counts_each_extract_and_reruns_in_place(spark, tables):
                "APBALS": ap_balance_extract(tables, cfg),
                "ARBALS": ar_balance_extract(tables, cfg),
                "FABALS": fixed_asset_extract(tables, cfg)}
-    assert set(singles) == set(EXTRACT_TYPES)
     for etype, df in singles.items():
         want = {r.ledger_id: r["count"] for r in df.groupBy("ledger_id").count().collect()}
         rows = {led: n for (t, led), (n, _) in got.items() if t == etype}
         assert set(rows) == ledgers, etype
         assert rows == {led: want.get(led, 0) for led in ledgers}, etype
-        assert len(_files(f"{out}/{etype}")) >= sum(1 for n in rows.values() if n > 0), etype
+        assert sum(n.startswith(etype) for n in _files(f"{out}/files")) == sum(
+            1 for n in rows.values() if n > 0), etype
     fx = [v for (t, _), v in got.items() if t == "FXRATE"]
     assert len(fx) == 1 and fx[0][0] > 0 and fx[0][1] == "OK"
 
-    before = {t: _files(f"{out}/{t}") for t in EXTRACT_TYPES}
+    lines = close_batch_files(manifest, out)
+    heads = {r.file_name[:6]: r.line for r in lines.filter("line_no = 0").collect()}
+    assert heads["FABALS"].startswith("segment1\tnatural_account\tassetclass\tassetnumber\tledger")
+    assert "\tpostingdate\t" in heads["GLTRAN"] and heads["FXRATE"].startswith("date\t")
+    stamps = sum(n > 0 for (t, _), (n, _) in got.items() if t == "GLTRAN")
+    assert lines.filter("line_no > 0").count() - stamps == sum(n for n, _ in got.values())
+
+    before = _files(f"{out}/files")
     again = {(r.extract_type, r.ledger_id): (r.row_count, r.status)
              for r in close_batch_run(tables, "Dec-24", RUN, out).collect()}
     assert again == got
-    assert {t: _files(f"{out}/{t}") for t in EXTRACT_TYPES} == before
+    assert _files(f"{out}/files") == before

@@ -12,7 +12,8 @@ from closebooks.plans.gl_balances import gl_balance_extract
 from closebooks.sinks.outbox import append_outbox, delivery_status, outbox_rows, read_outbox
 from closebooks.sinks.payloads import decrypt_filedata, encrypt_payloads, filedata_of, \
     to_payloads
-from closebooks.sinks.render import number_rows, rendered_gl_balance_lines
+from closebooks.sinks.files import read_named_files, write_named_files
+from closebooks.sinks.render import REQUEST, gl_balance_lines, number_rows, numbered
 
 RUN = dt.datetime(2025, 1, 10, 14, 5, 9)
 
@@ -28,7 +29,7 @@ def test_number_rows_matches_row_number(spark):
 
 def test_rendered_lines_and_files(spark, tables):
     ext = gl_balance_extract(tables).filter(F.col("ledger_id") == 2)
-    lines = rendered_gl_balance_lines(ext)
+    lines = numbered(gl_balance_lines(ext), REQUEST)
     n_req = ext.select("ledger_id", "period_name").distinct().count()
     assert lines.filter(F.col("line_no") == 0).count() == n_req
     assert lines.filter(F.col("line_no") > 0).count() == ext.count()
@@ -107,21 +108,47 @@ def test_outbox_is_idempotent_and_status(spark, tables):
     assert st.count() == box.count()
 
 
+def test_large_files_have_several_writers(spark, tmp_path):
+    lines = spark.range(20_000).select(
+        F.when(F.col("id") % 50 == 0, F.concat(F.lit("small-"), F.col("id") % 7)).otherwise("large")
+        .alias("file_name"), F.format_string("%05d", "id").alias("place"),
+        F.concat(F.lit("né "), F.col("id").cast("string")).alias("line"))
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    results = []
+    for tasks in ("1", "6"):
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+        for attempt in range(2):  # the second run replaces the files of the first
+            done = write_named_files(lines, f"file:{tmp_path}/{tasks}")
+        results.append({r.file_name: r.line_count for r in done.collect()})
+        assert lines.orderBy("file_name", "place").select(F.spark_partition_id().alias("p"), "file_name") \
+            .filter("file_name = 'large'").select("p").distinct().count() == int(tasks)
+    for key, value in kept.items():
+        spark.conf.set(key, value)
+    names = sorted(os.listdir(tmp_path / "1"))
+    assert names == sorted(os.listdir(tmp_path / "6")) == sorted(results[0]) and results[0] == results[1]
+    for name in names:
+        assert (tmp_path / "1" / name).read_bytes() == (tmp_path / "6" / name).read_bytes()
+    whole = (tmp_path / "6" / "large").read_text(encoding="utf-8", newline="").split("\r\n")
+    assert whole == [f"né {i}" for i in range(20_000) if i % 50] + [""]
+    assert write_named_files(lines.limit(0), str(tmp_path / "none")).count() == 0
+
+
 def test_transaction_and_rate_files(spark, tables):
     import pytest
 
     from closebooks.operators.currency import rate_snapshot
-    from closebooks.plans.delivery import deliver_rate_snapshot, write_gl_transaction_files
-    from closebooks.plans.gl_transactions import gl_transaction_extract
+    from closebooks.plans.delivery import deliver_rate_snapshot, write_journal_files
+    from closebooks.plans.gl_transactions import gl_transactions
+    from closebooks.sources.configs import ExtractConfig
 
-    ext = gl_transaction_extract(tables).filter((F.col("ledger_id") == 1)
-                                                & (F.col("period_name") == "Dec-24"))
+    ext = gl_transactions(tables, ExtractConfig(ledger_id=1, period_name="Dec-24"), segments=5)
     out = tempfile.mkdtemp(prefix="gltran-", dir="/tmp")
-    named = write_gl_transaction_files(ext, [], out, "ERP1", RUN)
-    lines = {r.line_no: r.line for r in named.collect()}
-    assert lines[1] == "20250110140509" and lines[0].startswith("segment1\tnatural_account")
+    assert write_journal_files(ext, tables, [], out, "ERP1", RUN).first().line_count == ext.count() + 2
+    lines = {r.line_no: r.line for r in read_named_files(spark, out).collect()}
+    assert lines[1] == "20250110140509" and lines[0].startswith("companycode\t")
     assert len(lines) == ext.count() + 2
-    assert all(len(v.split("\t")) == 13 for k, v in lines.items() if k >= 2)
+    assert all(len(v.split("\t")) == 17 for k, v in lines.items() if k != 1)
     snap = rate_snapshot(tables.gl_daily_rates, dt.date(2024, 12, 31))
     fx_dir = tempfile.mkdtemp(prefix="fx-", dir="/tmp")
     row = deliver_rate_snapshot(snap, fx_dir, "ERP1", "FX-CORP", RUN).first()
