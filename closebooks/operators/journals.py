@@ -1,11 +1,12 @@
 """Journal lines: deduplication, header join and posting filters.
 
 Journal lines are the largest table.  A line is identified by
-``(je_header_id, je_line_num)``; exact re-landed copies count once.  The header
-join comes first and the deduplication after it: the deduplication's
-clustering on ``(je_header_id, je_line_num)`` is satisfied by the join's hash
-partitioning on ``je_header_id``, so a sort-merge join and the deduplication
-share one shuffle of the lines.
+``(je_header_id, je_line_num)``; exact re-landed copies count once.
+
+A journal's lines are joined to its header in stretches of ``STRETCH`` line
+numbers.  Nearly all journals have one.  A journal that holds a large part of all
+lines has many, which go to different tasks.  A line and its copies share a
+stretch, so one shuffle of the lines serves both the join and the removal of copies.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LINE_KEY = ["je_header_id", "je_line_num"]
+#: Line numbers of a journal that are joined to its header in one task.
+STRETCH = 100_000
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
@@ -21,8 +24,21 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(LINE_KEY)
 
 
-def lines_with_headers(lines: DataFrame, headers: DataFrame, header_cols: list[str],
-                       how: str = "inner") -> DataFrame:
+def join_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every line of a header once, with the header's columns."""
+    number = F.col("je_line_num")
+    stretch = F.coalesce(F.floor(number / F.lit(STRETCH)), F.lit(0)).alias("stretch")
+    # Only journals with high line numbers have further stretches; the filter
+    # reaches the scan, which skips nearly all data.
+    further = (lines.filter((number >= STRETCH) | (number < 0))
+               .select("je_header_id", stretch).distinct())
+    everywhere = headers.withColumn("stretch", F.lit(0).cast("bigint")).unionByName(
+        headers.join(further, "je_header_id"))
+    return (lines.select("*", stretch).join(everywhere, ["je_header_id", "stretch"])
+            .dropDuplicates([*LINE_KEY, "stretch"]).drop("stretch"))
+
+
+def lines_with_headers(lines: DataFrame, headers: DataFrame, header_cols: list[str]) -> DataFrame:
     """Lines joined to the listed header columns, then deduplicated.
 
     Header columns are renamed with a ``h_`` prefix where they clash with line
@@ -31,7 +47,7 @@ def lines_with_headers(lines: DataFrame, headers: DataFrame, header_cols: list[s
     clash = {"status", "creation_date", "description"}
     hdr = headers.select("je_header_id", *[F.col(c).alias(f"h_{c}") if c in clash else F.col(c)
                                            for c in header_cols])
-    return lines.join(hdr, "je_header_id", how).dropDuplicates(LINE_KEY)
+    return join_headers(lines, hdr)
 
 
 def signed_amount(dr: str, cr: str):

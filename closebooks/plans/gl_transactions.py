@@ -6,9 +6,8 @@ amount is ``accounted_dr - accounted_cr`` and the transaction amount the same
 over the entered columns, in the header currency.
 
 Plan: headers are filtered first (flag, batch, posted date) and joined to the
-run context, which is small; lines with status ``P`` join them on
-``je_header_id`` and are deduplicated on the line key within the same
-partitioning.  The scoped account dimension joins on ``(code_combination_id,
+run context, which is small; lines with status ``P`` join them in stretches that
+split large journals, and copies go within the same partitioning.  The scoped account dimension joins on ``(code_combination_id,
 chart)``; the hot clearing account is handled by a broadcast of the dimension
 when it is small and by adaptive skew splitting when it is not.
 """
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebooks.functions.predicates import drop_zero as without_zero
-from closebooks.operators.journals import LINE_KEY, signed_amount
+from closebooks.operators.journals import join_headers, signed_amount
 from closebooks.plans.common import currency_columns, extract_context, scoped_accounts
 from closebooks.sources.configs import ExtractConfig
 
@@ -82,10 +81,7 @@ def journal_rows(tables, config: ExtractConfig, *, actual_only: bool = True,
                  "accounted_dr", "accounted_cr", "entered_dr", "entered_cr"]
     line_cols += [OFFERED_EXTRAS[e] for e in extras
                   if OFFERED_EXTRAS[e] in ("description", "tax_code", "invoice_identifier")]
-    # Copies go after the header join: its partitioning by header also keeps a
-    # line's copies together, so the lines are shuffled once for both.
-    ln = src.filter(F.col("status") == "P").select(*dict.fromkeys(line_cols))
-    joined = ln.join(hdr, "je_header_id").dropDuplicates(LINE_KEY)
+    joined = join_headers(src.filter(F.col("status") == "P").select(*dict.fromkeys(line_cols)), hdr)
     accounts = scoped_accounts(tables, config, enabled_only=enabled_only, typed_only=False) \
         .select("code_combination_id", "chart_of_accounts_id", *segment_columns(segments),
                 "natural_account", "accountdescription")

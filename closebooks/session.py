@@ -14,9 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: ANSI arithmetic, UTC, adaptive execution with
-#: skew-join splitting, no web UI, and streaming state kept in RocksDB (on
-#: local disk with changelog checkpoints, not in the executor heap), because
-#: journal-line deduplication keeps every line key.
+#: skew-join splitting and no web UI.
 DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -28,9 +26,6 @@ DEFAULT_CONF = {
     # Checkpoint files go once no DataFrame refers to them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

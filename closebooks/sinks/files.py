@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from closebooks.functions.formats import compact_timestamp, run_time
 from closebooks.session import materialize
+from closebooks.sources.folders import hadoop_path
 
 # Functions of this module travel to tasks as code, so that executors can write
 # files without having this library installed.
@@ -69,7 +70,7 @@ def write_named_files(lines: DataFrame, out_dir: str, line_sep: str = CRLF) -> D
     """
     parts_dir = f"{out_dir.rstrip('/')}/_parts-{uuid.uuid4().hex}"
     spark = lines.sparkSession
-    hadoop, folder = _hadoop_path(spark, parts_dir)
+    hadoop, folder = hadoop_path(spark, parts_dir)
     hadoop.mkdirs(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,12 +135,6 @@ def _join(parts: list[str], target: str, files: fs.FileSystem) -> None:
     files.move(whole, target)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    sc = spark.sparkContext
-    found = sc._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(sc._jsc.hadoopConfiguration()), found
-
-
 def read_named_files(spark: SparkSession, out_dir: str, pattern: str = "*.txt",
                      line_sep: str = CRLF) -> DataFrame:
     """``(file_name, line_no, line)`` of the text files in ``out_dir``, 0-based."""

@@ -4,17 +4,20 @@
   stored high-water mark, up to the newest posting in scope; the slice is
   written first, to a folder of its own, and the new marks are appended
   afterwards, so a run that fails in between is repeated in full.
-* ``stream_transactions``: journal lines as a file stream.  Exact re-landed
-  copies are dropped with streaming deduplication on the line key; each
-  micro-batch is joined to the static tables and written under its batch id,
-  so a replayed batch overwrites itself and a restart from the checkpoint
-  neither loses nor repeats lines.  No watermark: late postings are delivered.
+* ``stream_transactions``: journal lines as a file stream.  Each micro-batch is
+  joined to the static tables and written under its batch id, so a replayed batch
+  overwrites itself and a restart from the checkpoint neither loses nor repeats
+  lines.  The keys of delivered lines are stored by ranges of journals; a batch
+  reads the ranges that it touches and drops what was delivered before.  The
+  stream itself keeps no state and has no watermark: late postings are delivered.
 * ``stream_payables``: trial-balance rows as a stream, reduced per batch to
   sums per account, currency and day; the balances are the running sums over
-  all batches' days, equal to the batch payables extract.  Rows dated after the
+  these days, equal to the batch payables extract.  Rows dated after the
   last requested period end stay stored for when that period is requested.
-* ``stream_rate_snapshot``: daily quotes as a stream, all kept per batch, so a
-  later effective date finds them too; the snapshot is recomputed over them.
+* ``stream_rate_snapshot``: daily quotes as a stream, all kept, so a later
+  effective date finds them too; the snapshot is recomputed over them.
+
+The last two merge what they store into a snapshot on each run (see ``batches``).
 """
 
 from __future__ import annotations
@@ -29,7 +32,9 @@ from pyspark.sql.utils import AnalysisException
 from closebooks.functions.formats import run_time
 from closebooks.plans.context import run_context
 from closebooks.session import materialize
-from closebooks.sources.tables import empty_to_null, schema_of
+from closebooks.sources.folders import child_folders
+from closebooks.sources.tables import SCHEMAS, empty_to_null, schema_of
+from closebooks.streaming.batches import read_merged, stored_folders, write_batch
 
 MARK_SCHEMA = ("config_code string, ledger_id bigint, period_year int, period_name string, "
                "mark timestamp_ntz, recorded timestamp_ntz")
@@ -119,25 +124,55 @@ def _run_until_consumed(df: DataFrame, batch_fn, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
+#: Journals whose delivered line keys are stored together.
+JOURNAL_RANGE = 1_000_000
+
+
+def _not_delivered(rows: DataFrame, keys_path: str, batch_id: int) -> DataFrame:
+    """Lines that no other batch has delivered."""
+    spark = rows.sparkSession
+    ranges = [r[0] for r in rows.select(_journal_range()).distinct().collect()]
+    known = [f"{keys_path}/journals={r}" for r in ranges]
+    known = [path for path in known if child_folders(spark, path)]
+    if not known:
+        return rows
+    keys = (spark.read.option("basePath", keys_path)
+            .schema("documentnumber bigint, je_line_num int, journals bigint, batch_id bigint")
+            .parquet(*known).filter(F.col("batch_id") != batch_id))
+    return rows.join(keys.select("documentnumber", "je_line_num"), ["documentnumber", "je_line_num"],
+                     "left_anti")
+
+
+def _journal_range():
+    return F.floor(F.col("documentnumber") / F.lit(JOURNAL_RANGE)).alias("journals")
+
+
 def stream_transactions(tables, config, source_dir: str, file_glob: str, out_dir: str,
                         checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Deliver every posted journal line exactly once from a stream of line files."""
     from closebooks.plans.gl_transactions import gl_transactions
 
     spark = tables.gl_ledgers.sparkSession
-    lines = _stream(spark, "gl_je_lines", source_dir, file_glob, max_files) \
-        .dropDuplicates(["je_header_id", "je_line_num"])
+    deliveries, keys = f"{out_dir}/deliveries", f"{out_dir}/delivered_keys"
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        out = gl_transactions(tables, config, lines=batch)
-        out.write.mode("overwrite").parquet(f"{out_dir}/deliveries/batch_id={batch_id}")
+        rows = materialize(gl_transactions(tables, config, lines=batch))
+        write_batch(_not_delivered(rows, keys, batch_id), deliveries, batch_id)
+        # Keys come second: a batch stopped in between runs again and finds none of its own.
+        (spark.read.schema(rows.schema).parquet(f"{deliveries}/batch_id={batch_id}")
+         .select("documentnumber", "je_line_num", _journal_range(), F.lit(batch_id).alias("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("journals", "batch_id").parquet(keys))
+
+    _run_until_consumed(_stream(spark, "gl_je_lines", source_dir, file_glob, max_files), deliver,
+                        checkpoint)
+    schema = gl_transactions(tables, config, lines=spark.createDataFrame([], schema_of("gl_je_lines"))).schema
+    folders, _ = stored_folders(spark, deliveries)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
-    _run_until_consumed(lines, deliver, checkpoint)
-    try:
-        return spark.read.parquet(f"{out_dir}/deliveries").drop("batch_id")
-    except AnalysisException:
-        return gl_transactions(tables, config, lines=spark.createDataFrame(
-            [], schema_of("gl_je_lines")))
+
+DAY_SUMS = ("ledger_id bigint, code_combination_id bigint, trx_currency_code string, day date, "
+            "local decimal(38,4), trans decimal(38,4)")
 
 
 def stream_payables(tables, config, source_dir: str, file_glob: str, out_dir: str,
@@ -150,14 +185,20 @@ def stream_payables(tables, config, source_dir: str, file_glob: str, out_dir: st
 
     spark = tables.gl_ledgers.sparkSession
     req = requests if requests is not None else period_end_requests(tables, config)
-    rows = _stream(spark, "xla_trial_balances", source_dir, file_glob, max_files)
+    amounts = [F.col(c).cast("decimal(38,4)").alias(c) for c in ("local", "trans")]
 
     def reduce_batch(batch: DataFrame, batch_id: int) -> None:
         sums = payables_day_sums(tables, config, batch)
-        sums.write.mode("overwrite").parquet(f"{out_dir}/days/batch_id={batch_id}")
+        write_batch(sums.select("ledger_id", "code_combination_id", "trx_currency_code", "day", *amounts),
+                    f"{out_dir}/days", batch_id)
+
+    def merge(days: DataFrame) -> DataFrame:
+        return days.groupBy("ledger_id", "code_combination_id", "trx_currency_code", "day").agg(
+            *(F.sum(c).cast("decimal(38,4)").alias(c) for c in ("local", "trans")))
 
-    _run_until_consumed(rows, reduce_batch, checkpoint)
-    days = spark.read.parquet(f"{out_dir}/days").drop("batch_id")
+    _run_until_consumed(_stream(spark, "xla_trial_balances", source_dir, file_glob, max_files),
+                        reduce_batch, checkpoint)
+    days = read_merged(spark, f"{out_dir}/days", DAY_SUMS, merge)
     sums = assign_buckets(days, F.col("day"), req.select("ledger_id", "end_date"))
     return payables_from_sums(tables, config, sums, req)
 
@@ -168,11 +209,10 @@ def stream_rate_snapshot(spark: SparkSession, source_dir: str, file_glob: str, o
     """Rate snapshot as of ``as_of`` maintained from a stream of quote files."""
     from closebooks.operators.currency import rate_snapshot, three_letter_pairs
 
-    quotes = _stream(spark, "gl_daily_rates", source_dir, file_glob, max_files)
-
     def keep(batch: DataFrame, batch_id: int) -> None:
-        three_letter_pairs(batch).write.mode("overwrite").parquet(f"{out_dir}/quotes/batch_id={batch_id}")
+        write_batch(three_letter_pairs(batch), f"{out_dir}/quotes", batch_id)
 
-    _run_until_consumed(quotes, keep, checkpoint)
-    stored = spark.read.schema(schema_of("gl_daily_rates")).parquet(f"{out_dir}/quotes")
-    return rate_snapshot(stored, as_of, rate_type, rate_type)
+    _run_until_consumed(_stream(spark, "gl_daily_rates", source_dir, file_glob, max_files), keep,
+                        checkpoint)
+    quotes = read_merged(spark, f"{out_dir}/quotes", SCHEMAS["gl_daily_rates"], lambda rows: rows)
+    return rate_snapshot(quotes, as_of, rate_type, rate_type)
