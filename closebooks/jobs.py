@@ -555,6 +555,20 @@ def balance_flux_analysis(spark: SparkSession, location: str) -> DataFrame:
     return run(_tables(spark, location))
 
 
+def late_posting_restatements(spark: SparkSession, location: str) -> DataFrame:
+    """Accounts whose period changed more than 25 days after its end."""
+    from closebooks.plans.analysis import late_posting_restatements as run
+
+    return run(_tables(spark, location))
+
+
+def intercompany_matching(spark: SparkSession, location: str) -> DataFrame:
+    """Balances between the companies of chart 101 at every period end, in USD."""
+    from closebooks.plans.analysis import intercompany_matching as run
+
+    return run(_tables(spark, location))
+
+
 def receivables_ageing(spark: SparkSession, location: str) -> DataFrame:
     """Open receivables by days overdue on 2024-12-31."""
     from closebooks.plans.analysis import receivables_ageing as run

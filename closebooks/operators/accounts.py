@@ -128,18 +128,26 @@ def account_descriptions(accounts: DataFrame, ledgers: DataFrame, segment_values
 
 
 def account_dimension(accounts: DataFrame, ledgers: DataFrame, segment_values: DataFrame,
-                      language: str = "US") -> DataFrame:
+                      language: str = "US", value_table: DataFrame | None = None) -> DataFrame:
     """Accounts with segments, type, flags, natural account and description.
 
     This is the dimension every extract joins its facts to, after filtering it
-    to the extract's scope.
+    to the extract's scope.  With a ``value_table`` (``value`` and, where it has
+    them, ``language`` and ``description``) that table alone describes accounts.
     """
     seg_array = F.array(*[F.col(f"segment{i}") for i in SEGMENTS])
     naturals = (accounts.join(chart_positions(ledgers), "chart_of_accounts_id")
                 .withColumn("natural_account",
                             F.when(F.col("segment_num").between(1, 9),
                                    F.element_at(seg_array, F.col("segment_num")))))
-    return describe_accounts(naturals, segment_values, language)
+    if value_table is None:
+        return describe_accounts(naturals, segment_values, language)
+    if "language" in value_table.columns:
+        value_table = value_table.filter(F.col("language") == F.lit(language))
+    text = F.col("description") if "description" in value_table.columns else F.lit(None)
+    known = value_table.groupBy(F.col("value").alias("natural_account")).agg(
+        F.min(F.nullif(text.cast("string"), F.lit(""))).alias("accountdescription"))
+    return naturals.join(known, "natural_account", "left")
 
 
 def segment_label(name) -> "F.Column":

@@ -1,4 +1,5 @@
-"""Period-end analysis: revaluation, balance changes and overdue receivables."""
+"""Period-end analysis: revaluation, balance changes, overdue receivables, late
+postings and balances between group companies."""
 
 from __future__ import annotations
 
@@ -8,9 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebooks.functions.predicates import up_to_day
-from closebooks.operators.currency import resolve_rates
+from closebooks.operators.currency import conversion_rate_lookup, resolve_rates
+from closebooks.operators.journals import join_headers, signed_amount
 from closebooks.operators.periods import calendar, ledger_calendar
 from closebooks.plans.common import exact_product
+from closebooks.plans.context import context_sql
 
 SUM, CENTS = "decimal(30,4)", "decimal(30,2)"
 AGES = {"not_due": (None, 0), "days_1_30": (1, 30), "days_31_60": (31, 60),
@@ -136,6 +139,128 @@ def receivables_ageing(schedules: DataFrame, rates: DataFrame, as_of: date,
         _converted(F.col("total_open")).alias("total_" + to_currency.lower()))
 
 
+def late_posting_restatements(tables, days: int = 25) -> DataFrame:
+    """Accounts whose period changed after its delivery, ``days`` after the period's end.
+
+    A line belongs to its journal's period, but counts from the moment it was
+    posted.  ``delivered_amount`` is the movement as the period was delivered,
+    ``restated_amount`` the movement with the late lines.  Lines are those of the
+    journal extract, whether or not a conversion rate exists.
+    """
+    request = ["ledger_id", "period_name"]
+    moments = (ledger_calendar(tables.gl_ledgers, tables.gl_periods).filter("found")
+               .join(tables.gl_ledgers.select("ledger_id", "chart_of_accounts_id"), "ledger_id")
+               .select(*request, "chart_of_accounts_id",
+                       F.date_add("end_date", days).cast("timestamp_ntz").alias("delivered")))
+    headers = (tables.gl_je_headers
+               .filter("actual_flag = 'A' and je_batch_id is not null and posted_date is not null")
+               .select("je_header_id", *request, "posted_date").join(moments, request))
+    lines = tables.gl_je_lines.filter("status = 'P'").select(
+        "je_header_id", "je_line_num", "code_combination_id", "accounted_dr", "accounted_cr")
+    accounts = tables.gl_code_combinations.filter("enabled_flag = 'Y'").select(
+        "code_combination_id", "chart_of_accounts_id")
+    late, local = F.col("posted_date") >= F.col("delivered"), signed_amount("accounted_dr", "accounted_cr")
+    return (join_headers(lines, headers)
+            .join(accounts, ["code_combination_id", "chart_of_accounts_id"], "left_semi")
+            .groupBy(*request, "code_combination_id").agg(
+                F.sum(F.when(late, 0).otherwise(local)).cast(SUM).alias("delivered_amount"),
+                F.sum(F.when(late, local).otherwise(0)).cast(SUM).alias("late_amount"),
+                F.sum(local).cast(SUM).alias("restated_amount"), F.count_if(late).alias("late_lines"),
+                F.max(F.when(late, F.col("posted_date"))).alias("last_posted"))
+            .filter("late_lines > 0"))
+
+
+def intercompany_matching(tables, chart: int = 101, company: str = "segment1",
+                          partner: str = "segment5", currency: str = "USD") -> DataFrame:
+    """What each pair of companies holds against each other at every period end.
+
+    Balance-sheet balances of primary ledgers, converted at the period's end and
+    added up per company and partner.  The two sides of a pair agree when they
+    add up to zero; ``difference`` is what is left to eliminate.  A side without
+    balances is 0; one that lacks a rate is NULL, and so is the difference.
+    Accounts whose partner is missing, ``00`` or the company itself don't count.
+    """
+    ledgers = tables.gl_ledgers.filter((F.col("chart_of_accounts_id") == chart)
+                                       & (F.col("ledger_category_code") == "PRIMARY"))
+    rates = conversion_rate_lookup(ledgers, tables.gl_periods, tables.gl_daily_rates, currency).select(
+        "ledger_id", "period_name", "rate")
+    accounts = tables.gl_code_combinations.filter(
+        (F.col("chart_of_accounts_id") == chart) & F.col("account_type").isin("A", "L", "O")
+        & (F.col(partner) != "00") & (F.col(partner) != F.col(company))).select(
+        "code_combination_id", F.col(company).alias("company"), F.col(partner).alias("partner"))
+    sides = (tables.gl_balances.filter("actual_flag = 'A' and currency_code != 'STAT'")
+             .join(ledgers.select("ledger_id"), "ledger_id", "left_semi")
+             .join(accounts, "code_combination_id")
+             .groupBy("ledger_id", "period_name", "company", "partner")
+             .agg(F.coalesce(F.sum(_closing("_beq")), F.lit(0)).cast(SUM).alias("local"))
+             .join(rates, ["ledger_id", "period_name"], "left")
+             .withColumn("amount", _converted(F.col("local")))
+             .groupBy("period_name", "company", "partner")
+             .agg(F.when(F.count("amount") == F.count("*"), F.sum("amount")).cast(CENTS).alias("amount")))
+    first = F.col("company") < F.col("partner")
+
+    def side(condition: Column, name: str) -> Column:
+        held = F.max(F.when(condition, F.struct("amount")))
+        return F.when(held.isNull(), F.lit(0)).otherwise(held["amount"]).cast(CENTS).alias(name)
+
+    return (sides.groupBy("period_name", F.least("company", "partner").alias("company_a"),
+                          F.greatest("company", "partner").alias("company_b"))
+            .agg(side(first, "amount_a"), side(~first, "amount_b"))
+            .withColumn("difference", (F.col("amount_a") + F.col("amount_b")).cast(CENTS)))
+
+
+# Reference SQL (DuckDB): accounts restated by postings 25 days or more after period end.
+LATE_POSTING_RESTATEMENTS_SQL = """
+WITH cal AS (
+  SELECT l.ledger_id, l.chart_of_accounts_id, p.period_name, min(p.end_date) + INTERVAL 25 DAY AS delivered
+  FROM gl_ledgers l JOIN gl_periods p USING (period_set_name)
+  GROUP BY ALL HAVING count(DISTINCT p.end_date) = 1),
+x AS (
+  SELECT DISTINCT ON (h.je_header_id, l.je_line_num)
+         h.ledger_id, h.period_name, l.code_combination_id, h.posted_date, h.posted_date >= c.delivered AS late,
+         coalesce(l.accounted_dr, 0) - coalesce(l.accounted_cr, 0) AS local
+  FROM gl_je_lines l JOIN gl_je_headers h USING (je_header_id)
+  JOIN cal c ON c.ledger_id = h.ledger_id AND c.period_name = h.period_name
+  JOIN gl_code_combinations a ON a.code_combination_id = l.code_combination_id
+   AND a.chart_of_accounts_id = c.chart_of_accounts_id AND a.enabled_flag = 'Y'
+  WHERE l.status = 'P' AND h.actual_flag = 'A' AND h.je_batch_id IS NOT NULL AND h.posted_date IS NOT NULL)
+SELECT ledger_id, period_name, code_combination_id,
+       coalesce(sum(local) FILTER (NOT late), 0) AS delivered_amount, sum(local) FILTER (late) AS late_amount,
+       sum(local) AS restated_amount, count(*) FILTER (late) AS late_lines,
+       max(posted_date) FILTER (late) AS last_posted
+FROM x GROUP BY ALL HAVING late_lines > 0
+"""
+
+# Reference SQL (DuckDB): balances between the companies of chart 101, in USD.
+INTERCOMPANY_MATCHING_SQL = "WITH " + context_sql("USD") + """,
+b AS (
+  SELECT b.ledger_id, b.period_name, a.segment1 AS company, a.segment5 AS partner,
+         coalesce(sum(begin_balance_dr_beq + period_net_dr_beq
+                      - begin_balance_cr_beq - period_net_cr_beq), 0) AS local
+  FROM gl_balances b JOIN gl_ledgers l USING (ledger_id)
+  JOIN gl_code_combinations a ON a.code_combination_id = b.code_combination_id
+  WHERE l.chart_of_accounts_id = 101 AND l.ledger_category_code = 'PRIMARY'
+    AND a.chart_of_accounts_id = 101 AND a.account_type IN ('A', 'L', 'O')
+    AND a.segment5 <> '00' AND a.segment5 <> a.segment1
+    AND b.actual_flag = 'A' AND b.currency_code <> 'STAT'
+  GROUP BY ALL),
+s AS (
+  SELECT b.period_name, company, partner, bool_or(x.rate IS NULL) AS missing,
+         sum(round(CAST(local AS DECIMAL(18,4)) * CAST(x.rate AS DECIMAL(20,12)), 2)) AS amount
+  FROM b LEFT JOIN ctx x ON x.ledger_id = b.ledger_id AND x.period_name = b.period_name GROUP BY ALL),
+p AS (
+  SELECT period_name, least(company, partner) AS company_a, greatest(company, partner) AS company_b,
+         coalesce(sum(amount) FILTER (company < partner), 0) AS a,
+         coalesce(sum(amount) FILTER (company > partner), 0) AS b,
+         coalesce(bool_or(missing) FILTER (company < partner), false) AS no_a,
+         coalesce(bool_or(missing) FILTER (company > partner), false) AS no_b
+  FROM s GROUP BY ALL)
+SELECT period_name, company_a, company_b, CAST(CASE WHEN NOT no_a THEN a END AS DECIMAL(30,2)) AS amount_a,
+       CAST(CASE WHEN NOT no_b THEN b END AS DECIMAL(30,2)) AS amount_b,
+       CAST(CASE WHEN NOT no_a AND NOT no_b THEN a + b END AS DECIMAL(30,2)) AS difference
+FROM p
+"""
+
 # Reference SQL (DuckDB): changes of closing balances, with the default limits.
 BALANCE_FLUX_ANALYSIS_SQL = """
 WITH p AS (

@@ -27,7 +27,8 @@ def scoped_accounts(tables, config: ExtractConfig, *, enabled_only: bool = True,
         acc = acc.filter(F.col("account_type").isin(*types))
     elif config.balance_sheet_only:
         acc = acc.filter(F.col("account_type").isin(*BALANCE_SHEET_TYPES))
-    return account_dimension(acc, tables.gl_ledgers, tables.gl_segment_values, language)
+    named = tables.value_tables[config.value_table] if config.value_table else None
+    return account_dimension(acc, tables.gl_ledgers, tables.gl_segment_values, language, named)
 
 
 def extract_context(tables, config: ExtractConfig, requests: DataFrame | None = None,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from closebooks.operators.periods import period_by_cutoff
 from closebooks.plans.context import ok_context, run_context
-from closebooks.plans.gl_balances import gl_balance_extract
+from closebooks.plans.gl_balances import gl_balance_extract, gl_balances
 from closebooks.plans.gl_transactions import gl_transactions
 from closebooks.plans.subledger_files import LAYOUTS, subledger_lines
 from closebooks.plans.subledgers import ap_balance_extract, ar_balance_extract, \
@@ -49,7 +49,8 @@ def read_config(record: Row) -> ExtractConfig:
         code=record["config_code"], extract_type=record["config_type"],
         ledger_id=record["ledger_id"], period_name=known.get("period_name"),
         cutoff_days=known.get("cutoff_days"), global_currency=record["global_currency"],
-        extras=tuple(record["extras"]), **{k: v for k, v in chosen.items() if v})
+        extras=tuple(record["extras"]), value_table=known.get("value_table"),
+        **{k: v for k, v in chosen.items() if v})
 
 
 def _extract(tables, config: ExtractConfig, context: DataFrame, stamp: str
@@ -71,6 +72,28 @@ def _extract(tables, config: ExtractConfig, context: DataFrame, stamp: str
     return rows, subledger_lines(rows, context, LAYOUTS[layout])
 
 
+def saved_balances(tables, records: DataFrame) -> DataFrame:
+    """Balances of saved configurations, in every period that their ledgers have.
+
+    Rows carry ``ledger_id, period_name``, the displayed segments, the description
+    and the amounts.  Configurations that differ only in their ledger share a scan.
+    """
+    spark = tables.gl_ledgers.sparkSession
+    ledgers: dict[ExtractConfig, list[tuple]] = {}
+    for config in map(read_config, records.collect()):
+        ledgers.setdefault(config.with_(code="", ledger_id=None), []).append((config.ledger_id,))
+    parts = []
+    for config, wanted in ledgers.items():
+        requests = tables.gl_balances.select("ledger_id", "period_name").join(
+            spark.createDataFrame(wanted, "ledger_id bigint"), "ledger_id", "left_semi")
+        parts.append(gl_balances(tables, config, requests=requests).drop(
+            "fiscalyear", "period", "periodenddate"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
 def run_saved_configs(tables, records: DataFrame, today: date, run_ts: datetime, out_dir: str,
                       instance: str) -> DataFrame:
     """One row per saved configuration: status, row count, totals and output file.

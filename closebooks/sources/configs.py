@@ -99,6 +99,8 @@ class ExtractConfig:
     extras: tuple[str, ...] = ()
     show_ledger: bool = False
     show_period_end: bool = False
+    #: Name of the table that describes natural accounts instead of their value set.
+    value_table: Optional[str] = None
 
     def with_(self, **changes) -> "ExtractConfig":
         return replace(self, **changes)

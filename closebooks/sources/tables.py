@@ -160,12 +160,14 @@ class Tables:
     """Lazy access to the accounting tables of one location.
 
     ``tables.gl_balances`` returns the normalised DataFrame; each table's file
-    schema is checked once, on first use.
+    schema is checked once, on first use.  ``value_tables`` holds the named tables
+    that saved configurations may describe accounts from.
     """
 
     spark: SparkSession
     location: str
     validate: bool = True
+    value_tables: dict[str, DataFrame] = field(default_factory=dict, repr=False)
     _cache: dict = field(default_factory=dict, repr=False)
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -55,32 +55,35 @@ def last_marks(marks: DataFrame, config_code: str) -> DataFrame:
             .agg(F.max("mark").alias("last_mark")))
 
 
-def incremental_transactions(tables, config, marks_path: str, out_dir: str,
-                             run_ts: datetime) -> DataFrame:
-    """Run one incremental transaction extract; returns the slice read back.
-
-    A request is a ledger and period that has journals.  Periods, currencies and
-    rates are resolved first (the run context).  Only lines of headers posted
-    after the request's stored mark are read; the new mark is the largest posted
-    time of those that are in scope, whatever their balance type or account
-    flag, or the old mark when there are none.  Every request gets one mark.
+def next_slice(tables, config, marks_path: str, segments: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Journal lines posted since each request's stored mark, and the requests.
+
+    A request is a ledger and period that has journals, or the config's period in
+    every ledger that has it.  Periods, currencies and rates are resolved first
+    (the run context).  Only lines of headers posted after the request's stored
+    mark are read; the new ``mark`` is the largest posted time of those that are
+    in scope, whatever their balance type or account flag, or the old mark when
+    there are none.
     """
     from closebooks.plans.common import extract_context, scoped_accounts
     from closebooks.plans.gl_transactions import gl_transactions
 
-    spark = tables.gl_ledgers.sparkSession
-    requests = tables.gl_je_headers.select("ledger_id", "period_name").distinct()
-    for name in ("ledger_id", "period_name"):
-        if getattr(config, name) is not None:
-            requests = requests.filter(F.col(name) == F.lit(getattr(config, name)))
+    request = ["ledger_id", "period_name"]
+    if config.period_name is None:
+        requests = tables.gl_je_headers.select(*request).distinct()
+    else:
+        requests = tables.gl_ledgers.select("ledger_id", F.lit(config.period_name).alias("period_name"))
+    if config.ledger_id is not None:
+        requests = requests.filter(F.col("ledger_id") == F.lit(config.ledger_id))
     context = run_context(tables.gl_ledgers, tables.gl_periods, tables.gl_daily_rates,
                           config.global_currency, requests)
-    lower = last_marks(read_marks(spark, marks_path), config.code)
+    if config.period_name is not None:
+        context = context.filter(F.col("status") != "PERIOD_DETAILS_")
+    lower = last_marks(read_marks(tables.gl_ledgers.sparkSession, marks_path), config.code)
     marked = materialize(
-        context.select("ledger_id", "period_name", "period_year")
-        .join(lower, ["ledger_id", "period_name", "period_year"], "left")
+        context.select(*request, "period_year")
+        .join(lower, [*request, "period_year"], "left")
         .withColumn("last_mark", F.coalesce("last_mark", run_time(NO_MARK))))
-    request = ["ledger_id", "period_name"]
     new = (tables.gl_je_headers.join(marked.drop("period_year"), request)
            .filter(F.col("posted_date") > F.col("last_mark")).drop("last_mark"))
     accounts = scoped_accounts(tables, config, enabled_only=False, typed_only=False).select(
@@ -93,18 +96,30 @@ def incremental_transactions(tables, config, marks_path: str, out_dir: str,
                .join(accounts, ["code_combination_id", "chart_of_accounts_id"], "left_semi")
                .groupBy(*request).agg(F.max("posted_date").alias("current_mark")))
     bounds = materialize(marked.join(current, request, "left"))
-    slice_ = (gl_transactions(tables, config, context=context, headers=new)
-              .join(bounds.select(*request, "current_mark"), request)
-              .filter(F.col("postingdate") <= F.col("current_mark")).drop("current_mark"))
+    lines = (gl_transactions(tables, config, context=context, headers=new, segments=segments)
+             .join(bounds.select(*request, "current_mark"), request)
+             .filter(F.col("postingdate") <= F.col("current_mark")).drop("current_mark"))
+    return lines, bounds.select(*request, F.col("period_year").cast("int").alias("period_year"),
+                                F.coalesce("current_mark", "last_mark").alias("mark"))
+
+
+def mark_rows(requests: DataFrame, config, run_ts: datetime) -> DataFrame:
+    """Rows of the mark table for the requests of one run."""
+    return requests.select(F.lit(config.code).alias("config_code"), "ledger_id", "period_year",
+                           "period_name", "mark", run_time(run_ts).alias("recorded"))
+
+
+def incremental_transactions(tables, config, marks_path: str, out_dir: str,
+                             run_ts: datetime) -> DataFrame:
+    """Run one incremental transaction extract; returns the slice read back.
+
+    The marks follow once the slice is written: every request gets one.
+    """
+    lines, requests = next_slice(tables, config, marks_path)
     slice_path = f"{out_dir.rstrip('/')}/slice-{uuid.uuid4().hex}"
-    slice_.write.parquet(slice_path)
-    new_marks = bounds.select(
-        F.lit(config.code).alias("config_code"), "ledger_id",
-        F.col("period_year").cast("int").alias("period_year"), "period_name",
-        F.coalesce("current_mark", "last_mark").alias("mark"),
-        run_time(run_ts).alias("recorded"))
-    new_marks.write.mode("append").parquet(marks_path)
-    return spark.read.parquet(slice_path)
+    lines.write.parquet(slice_path)
+    mark_rows(requests, config, run_ts).write.mode("append").parquet(marks_path)
+    return lines.sparkSession.read.parquet(slice_path)
 
 
 def _stream(spark: SparkSession, table: str, source_dir: str, file_glob: str,

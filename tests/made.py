@@ -59,10 +59,10 @@ def line(journal, number, account_id, debit=0, credit=None, **changes):
             "entered_dr": debit, "entered_cr": credit} | changes
 
 
-def made_tables(spark, **rows):
+def made_tables(spark, value_tables=None, **rows):
     """All accounting tables: the given rows (as dicts), else a ledger with a calendar."""
     rows = {"gl_ledgers": [LEDGER], "gl_periods": PERIODS, "gl_daily_rates": [rate("1.1")]} | rows
-    return SimpleNamespace(**{
+    return SimpleNamespace(value_tables=value_tables or {}, **{
         name: spark.createDataFrame([tuple(r.get(c) for c in schema_of(name).names)
                                      for r in rows.get(name, [])], schema_of(name))
         for name in SCHEMAS})
