@@ -4,8 +4,7 @@ A rule passes an account when each of the nine segments (NULL read as '0')
 lies within the rule's text range and is not excluded.  An account is in scope
 when any rule passes; no rules select nothing.  For one configuration the rules
 fold into a single OR-of-ANDs filter on the account dimension, evaluated in the
-scan without any join.  For many configurations at once the rules are a table,
-and ``scope_by_rule_table`` equi-joins them to accounts on segment 1.
+scan without any join.  For many configurations at once see ``rule_index``.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebooks.functions.predicates import segment_in_range, segment_not_excluded, segment_value
+from closebooks.functions.predicates import segment_in_range, segment_not_excluded
 from closebooks.sources.configs import OPEN_RULE, SEGMENTS, ScopeRule
 
 BALANCE_SHEET_TYPES = ("A", "L", "O")
@@ -76,50 +75,6 @@ RULE_TABLE_SCHEMA = "config_name string, rule_seq int, " + ", ".join(
     f"segment{i}_lo string, segment{i}_hi string, segment{i}_exclude string" for i in SEGMENTS)
 
 
-def _table_segment_test(i: int) -> Column:
-    v = segment_value(F.col(f"segment{i}"))
-    lo, hi, ex = F.col(f"segment{i}_lo"), F.col(f"segment{i}_hi"), F.col(f"segment{i}_exclude")
-    tokens = F.filter(F.split(F.coalesce(ex, F.lit("")), ","), lambda t: t != "")
-    return ((lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
-            & ~F.array_contains(tokens, v))
-
-
-def scope_by_rule_table(accounts: DataFrame, rules: DataFrame, chart: int | None = None,
-                        segment_domain: DataFrame | None = None) -> DataFrame:
-    """``(config_name, code_combination_id)`` for every config and account in scope.
-
-    ``rules`` has ``RULE_TABLE_SCHEMA``.  Each rule is first expanded over the
-    chart's distinct segment-1 values (NULL as '0') that pass its segment-1
-    test; that expansion pairs two small dimension-sized sets.  Accounts then
-    equi-join the expansion on the segment-1 value, so no account is ever
-    compared with every rule, and the remaining eight segment tests run as a
-    filter on the joined rows.  Overlapping rules give one row per account.
-    """
-    acc = accounts
-    if chart is not None:
-        acc = acc.filter(F.col("chart_of_accounts_id") == F.lit(chart))
-    acc = acc.withColumn("_seg1", segment_value(F.col("segment1")))
-    domain = (segment_domain if segment_domain is not None
-              else acc.select("_seg1").distinct())
-    lo, hi = F.col("segment1_lo"), F.col("segment1_hi")
-    # Point rules (lo == hi) join the domain on equality; the others take the
-    # values inside their range.  Both are joins between small sets.
-    point = rules.filter(lo.isNotNull() & (lo == hi))
-    ranged = rules.filter(~(lo.isNotNull() & (lo == hi)))
-    expanded_point = point.join(domain, F.col("_seg1") == lo)
-    expanded_range = ranged.join(
-        domain, (lo.isNull() | (F.col("_seg1") >= lo)) & (hi.isNull() | (F.col("_seg1") <= hi)))
-    expanded = expanded_point.unionByName(expanded_range)
-    seg1_tokens = F.filter(F.split(F.coalesce(F.col("segment1_exclude"), F.lit("")), ","),
-                           lambda t: t != "")
-    expanded = expanded.filter(~F.array_contains(seg1_tokens, F.col("_seg1")))
-    joined = acc.join(expanded, "_seg1")
-    cond = F.lit(True)
-    for i in SEGMENTS[1:]:
-        cond = cond & _table_segment_test(i)
-    return joined.filter(cond).select("config_name", "code_combination_id").distinct()
-
-
 def describe_rules(rules: DataFrame) -> DataFrame:
     """Per config and segment, ``name(from-to-exclude)`` of each rule in rule order.
 

@@ -1,8 +1,12 @@
+import random
+
 from pyspark.sql import functions as F
 
-from closebooks.operators.scope import RULE_TABLE_SCHEMA, account_scope, rule_table, \
-    scope_by_rule_table
+from closebooks.operators import rule_index
+from closebooks.operators.rule_index import delivery_coverage, scope_by_rule_table
+from closebooks.operators.scope import RULE_TABLE_SCHEMA, account_scope, rule_table
 from closebooks.sources.configs import OPEN_RULE, ScopeRule, SegmentRange
+from made import account, balance, made_tables
 
 COLS = ", ".join(f"segment{i} string" for i in range(1, 10))
 
@@ -51,3 +55,38 @@ def test_rule_table_matches_single_config_filter(spark):
     c1 = sorted(r.code_combination_id for r in got.filter(F.col("config_name") == "c1").collect())
     c2 = sorted(r.code_combination_id for r in got.filter(F.col("config_name") == "c2").collect())
     assert c1 == [1, 4, 5, 6] and c2 == [1, 4, 5]
+
+
+def test_thousands_of_rules_select_as_each_does_alone(spark, monkeypatch):
+    monkeypatch.setattr(rule_index, "RULES", 700)
+    rng = random.Random(4)
+    values = ["0", "00", "01", "1", "10", "100", "2", "Z", "a", "é", None]
+    rows = [(i, *(rng.choice(values) for _ in range(9))) for i in range(300)]
+    acc = spark.createDataFrame(rows, f"code_combination_id bigint, {COLS}")
+
+    def restriction():
+        low, high = (rng.choice([*values, "05", "x"]) for _ in range(2))
+        return SegmentRange(low, high, rng.choice([None, None, ",", "01", "0,é,,7"]))
+
+    configs = [(f"c{i}", [ScopeRule.of("r", **{f"segment{s}": restriction()
+                                               for s in rng.sample(range(1, 10), rng.randint(0, 3))})
+                          for _ in range(rng.randint(0, 4))]) for i in range(1000)]
+    rules = spark.createDataFrame(rule_table(configs), RULE_TABLE_SCHEMA)
+    found = {}
+    for r in scope_by_rule_table(acc, rules).collect():
+        found.setdefault(r.config_name, []).append(r.code_combination_id)
+    for name, own in rng.sample(configs, 40):
+        assert sorted(found.get(name, [])) == ids(account_scope(acc, own)), own
+    assert scope_by_rule_table(acc, rules.limit(0)).count() == 0
+
+
+def test_balances_without_exactly_one_config(spark):
+    t = made_tables(spark, gl_code_combinations=[account(i, f"0{i}") for i in range(1, 4)],
+                    gl_balances=[balance(1, 5, 0), balance(2, 6, 1), balance(2, 1, None, currency="GBP"),
+                                 balance(3, 7, 0), balance(3, 9, 0, currency="STAT")])
+    rules = spark.createDataFrame(rule_table([
+        ("a", [ScopeRule.of(segment1=SegmentRange("01", "02")), ScopeRule.of(segment1=SegmentRange("01", "01"))]),
+        ("b", [ScopeRule.of(segment1=SegmentRange("02", "02"))])]), RULE_TABLE_SCHEMA)
+    found = delivery_coverage(t.gl_balances, t.gl_code_combinations,
+                              scope_by_rule_table(t.gl_code_combinations, rules))
+    assert {r.code_combination_id: (r.configs, r.amount) for r in found.collect()} == {2: (2, 7), 3: (0, 7)}
