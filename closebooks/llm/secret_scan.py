@@ -5,8 +5,8 @@ and long hexadecimal strings.  Beyond those, strings in a sensitive context are
 measured by their novelty: the bytes they add when compressed with a dictionary
 of the surrounding text and common identifiers, against those that a random
 string of the same length and characters adds.  A name is largely in the
-dictionary already; a random key is not.  Strings without a digit may also be
-words, which are known by their letter triples.
+dictionary already; a random key is not, and its own copies don't count.  Strings
+without a digit may also be words, which are known by their letter triples.
 """
 
 from __future__ import annotations
@@ -32,8 +32,11 @@ ASSIGN = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: Whole strings of key-like characters, with padding.
-STRING = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
+#: Whole strings of characters that keys and passwords have, with padding.  Those
+#: of under 12 must mix a digit with two other kinds of characters, as passwords do.
+KEY = r"A-Za-z0-9+/_!#$%&*@^~|\\?-"
+STRING = re.compile(rf"(?<![{KEY}])(?:[{KEY}]{{12,}}|(?=[{KEY}]*[0-9])[{KEY}]{{6,11}}(?![{KEY}]))={{0,2}}")
+LETTERS_AND_SIGNS = re.compile("[a-z]"), re.compile("[A-Z]"), re.compile("[^A-Za-z0-9]")
 DIGIT = re.compile("[0-9]")
 SENSITIVE = re.compile(r"""(?ai)key|token|secret|passw|pwd|credential|bearer|auth|private|"""
                        r"""[:=]\s*["']?$""")
@@ -43,7 +46,7 @@ IDENTIFIERS = " ".join(sorted({*keyword.kwlist, *dir(builtins), *dir(str), *dir(
 
 #: Characters that random strings have together: digits, hexadecimal and other letters.
 ALPHABETS = (string.digits, "abcdef", string.ascii_lowercase[6:], "ABCDEF",
-             string.ascii_uppercase[6:], *"+/_-=")
+             string.ascii_uppercase[6:], *"+/_-=!#$%&*@^~|\\?")
 
 #: Share of known letter triples from which a string without digits is words.
 WORDLIKE = 0.6
@@ -69,6 +72,8 @@ def novelty(text: str, start: int, end: int) -> float:
     some = text[start:end]
     alphabet = "".join(a for a in ALPHABETS if not set(a).isdisjoint(some))
     around = text[max(0, start - CONTEXT):start] + text[end:end + CONTEXT]
+    if not is_words(some):  # a name may be known from its copies, a key may not
+        around = around.replace(some, "")
     return _added(some, around) / _random_adds(end - start, alphabet)
 
 
@@ -99,10 +104,15 @@ def secrets_in(text: str | None, min_novelty: float = 0.85) -> list[dict]:
     spans += [("hex", *m.span(), False) for m in HEX.finditer(text)]
     base = list(spans)
     for m in STRING.finditer(text):
-        start, end = m.span()
+        some = m[0].rstrip("!?")
+        start, end = m.start(), m.start() + len(some)
+        if len(some) < 12 and sum(bool(kind.search(some)) for kind in LETTERS_AND_SIGNS) < 2:
+            continue
+        if "@" in some and text[end:end + 1] == ".":
+            continue  # an e-mail address
         if (SENSITIVE.search(text[max(0, start - 40):start])
                 and free_of(start, end, base)
-                and (DIGIT.search(m[0]) or not is_words(m[0]))
+                and (DIGIT.search(some) or not is_words(some))
                 and novelty(text, start, end) >= min_novelty):
             spans.append(("novel", start, end, True))
     return in_order(spans, KINDS) if spans else spans

@@ -75,6 +75,15 @@ def test_random_keys_of_any_alphabet_and_length_are_novel(alphabet, size):
                 ("novel", len(before), len(before) + size)]
 
 
+@pytest.mark.parametrize("key", ['aB3$kL9!xQ2#mN7&vR', "x7#Kp2Qz", "Zq9!wE4t", "q7Zk2Lw9Xv4Tn8Rb1Yc6"])
+def test_short_keys_symbols_and_copies_are_found(key):
+    # Made-up keys.
+    text = f'pwd: "{key}" and once more the pwd "{key}".'
+    first, second = text.index(key), text.rindex(key)
+    assert [(s["kind"], s["start"], s["end"]) for s in secret_scan.secrets_in(text)] == [
+        ("novel", at, at + len(key)) for at in (first, second)]
+
+
 def test_words_in_a_sensitive_context_are_not_novel():
     for word in ("authentication", "responsibilities", "client_credentials", "//stackoverflow"):
         assert secret_scan.secrets_in(f"the private key: {word} and more") == []
@@ -94,6 +103,38 @@ def test_redaction(spark, documents, no_documents):
     assert secret_scan.find_secrets(documents).count() == documents.count()
 
 
+@pytest.fixture(scope="module")
+def contact_model(spark):
+    """Learned from made-up contact data in ordinary sentences."""
+    rng = random.Random(6)
+
+    def sentence():
+        number = "".join(rng.choices(string.digits[1:], k=10))
+        return rng.choice([
+            f"please call me at +1 ({number[:3]}) {number[3:6]}-{number[6:]} before noon",
+            f"my phone is +49 {number[:3]} {number[3:]} as always", f"write to user{number[:3]}@mail.example.com soon",
+            f"the river was {number[:2]} metres wide in {rng.randint(1900, 2020)}-0{rng.randint(1, 9)}-1{number[0]}"])
+
+    docs = spark.createDataFrame([(i, f"We met. {sentence()}. Then {sentence()}.") for i in range(600)],
+                                 "doc_id long, text string")
+    return personal_data.learn(docs)
+
+
+@pytest.mark.parametrize("text", [
+    "2024-01-10 12:30", "the constant 3.14159265 is old", "order 4711123456 has left", "release 10.2.34567 is out",
+    "from 1998-2004 in the north", "it cost 1 250 000 in all", "on 10.01.2024 we met"])
+def test_ordinary_numbers_stay(contact_model, text):
+    assert personal_data.personal_data_in(text, contact_model) == []
+
+
+@pytest.mark.parametrize("text, some", [
+    ("you can call (555) 123-4567 today", "(555) 123-4567"), ("write to ann(at)example.org today", "ann(at)example.org"),
+    ("my phone: 555-123-4567.", "555-123-4567")])
+def test_other_formats_are_found(contact_model, text, some):
+    found = personal_data.personal_data_in(text, contact_model)
+    assert [text[s["start"]:s["end"]] for s in found] == [some]
+
+
 def test_long_texts_take_linear_time():
     for text in ("a" * 300_000, "1" * 300_000, "@" * 300_000, "+1" * 100_000, "token " * 50_000):
         personal_data.fixed_spans(text)
