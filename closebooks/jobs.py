@@ -569,6 +569,20 @@ def intercompany_matching(spark: SparkSession, location: str) -> DataFrame:
     return run(_tables(spark, location))
 
 
+def group_balance_sheet(spark: SparkSession, location: str) -> DataFrame:
+    """Balance sheet of the whole group per month in USD."""
+    from closebooks.plans.group_balance import group_balance_sheet as run
+
+    return run(_tables(spark, location), GLOBAL_CURRENCY)
+
+
+def open_item_matching(spark: SparkSession, location: str) -> DataFrame:
+    """Matched and open journal lines of balance-sheet accounts on 2024-12-31."""
+    from closebooks.plans.open_items import open_item_matching as run
+
+    return run(_tables(spark, location), RATE_DATE)
+
+
 def receivables_ageing(spark: SparkSession, location: str) -> DataFrame:
     """Open receivables by days overdue on 2024-12-31."""
     from closebooks.plans.analysis import receivables_ageing as run
