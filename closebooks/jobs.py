@@ -82,7 +82,8 @@ def segment_catalog(spark: SparkSession, location: str) -> DataFrame:
     """Display labels of segments 1-4 of each ledger's chart."""
     from closebooks.operators.accounts import segment_catalog as run
 
-    return run(_tables(spark, location).gl_ledgers)
+    t = _tables(spark, location)
+    return run(t.gl_ledgers, t.gl_segments)
 
 
 def clean_fields(spark: SparkSession, location: str) -> DataFrame:

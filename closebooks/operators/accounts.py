@@ -152,34 +152,21 @@ def account_dimension(accounts: DataFrame, ledgers: DataFrame, segment_values: D
 
 def segment_label(name) -> "F.Column":
     """Lower case without spaces or symbols; ``Company`` becomes ``companycode``."""
-    cleaned = F.regexp_replace(F.lower(name), "[^a-z0-9]", "")
+    cleaned = F.regexp_replace(F.lower(name), r"[^\p{L}\p{Nd}]", "")
     return F.when(cleaned == "company", F.lit("companycode")).otherwise(cleaned)
 
 
-def default_segment_names(ledgers: DataFrame, count: int = 4) -> DataFrame:
-    """Segment names when no flex-segment table is supplied.
+def segment_catalog(ledgers: DataFrame, segment_names: DataFrame,
+                    max_segment: int = 4) -> DataFrame:
+    """Display labels of segments 1..``max_segment`` of each ledger's chart.
 
-    Segment 1 is the balancing segment (``Company``), the chart's natural
-    account position is ``Account`` and the others are ``Segment <n>``.
+    ``segment_names`` holds each chart's own names.  A segment that its chart
+    does not name is left out.
     """
-    positions = chart_positions(ledgers).withColumnRenamed("segment_num", "account_num")
-    nums = F.explode(F.sequence(F.lit(1), F.lit(count)))
-    return (positions.select("chart_of_accounts_id", "account_num", nums.alias("segment_num"))
-            .select("chart_of_accounts_id", "segment_num",
-                    F.when(F.col("segment_num") == 1, F.lit("Company"))
-                    .when(F.col("segment_num") == F.col("account_num"), F.lit("Account"))
-                    .otherwise(F.concat(F.lit("Segment "), F.col("segment_num").cast("string")))
-                    .alias("segment_name")))
-
-
-def segment_catalog(ledgers: DataFrame, segment_names: DataFrame | None = None,
-                    max_segment: int = 4) -> DataFrame:
-    """Display labels of segments 1..``max_segment`` of each ledger's chart."""
-    names = segment_names if segment_names is not None else default_segment_names(
-        ledgers, max_segment)
-    names = names.filter(F.col("segment_num") <= max_segment)
+    names = segment_names.filter(F.col("segment_num") <= max_segment).select(
+        "chart_of_accounts_id", F.col("segment_num").cast("int").alias("segment_num"),
+        "segment_name")
     return (ledgers.select("ledger_id", "chart_of_accounts_id")
             .join(names, "chart_of_accounts_id")
-            .select("ledger_id", "chart_of_accounts_id",
-                    F.col("segment_num").cast("int").alias("segment_num"), "segment_name",
+            .select("ledger_id", "chart_of_accounts_id", "segment_num", "segment_name",
                     segment_label(F.col("segment_name")).alias("label")))
