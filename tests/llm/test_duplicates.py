@@ -7,6 +7,7 @@ from closebooks.llm import near_dedup, suffix_dedup
 from closebooks.llm.components import connected
 from closebooks.llm.decontaminate import words_of
 from closebooks.llm.loser_tree import common_prefix, merge
+from invented import prose
 
 
 def plain_repeats(texts):
@@ -34,6 +35,28 @@ def test_repeated_text_equals_plain_search(documents):
     assert found[2][1] == found[2][0] and found[12][1] > 0
 
 
+@pytest.mark.parametrize("often", [2, 10, 1000])
+def test_shared_passages_are_split_with_the_same_result(spark, monkeypatch, often):
+    rng = random.Random(5)
+    passage, line = prose(7, 60), prose(8, 22)
+    texts = {}
+    for i in range(90):
+        parts = [prose(100 + i, rng.randint(1, 30))]
+        if i % 3:
+            cut = rng.choice([0, 0, 3, 50])
+            parts += [rng.choice(["", "by A ", "by B "]) + passage[cut:], prose(300 + i % 7, 9)]
+        if i % 4 == 0:
+            parts += [line, line]
+        texts[i * 7 - 50] = " ".join(parts)
+    texts[1000], texts[1001] = passage, passage
+    monkeypatch.setattr(suffix_dedup, "OFTEN", often)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    assert (len(suffix_dedup.frequent_anchors(docs)) > 0) == (often < 1000)
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
+             for r in suffix_dedup.remove_repeats(docs).collect()}
+    assert found == plain_repeats(texts)
+
+
 def test_rows_with_one_id_are_one_document(documents, no_documents):
     found = suffix_dedup.remove_repeats(documents)
     assert found.count() == documents.count()
