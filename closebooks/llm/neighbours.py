@@ -39,6 +39,18 @@ def usable(vectors: DataFrame) -> DataFrame:
             .select("vec_id", v.alias("vector")))
 
 
+def first_copies(rows: DataFrame, ids: int) -> DataFrame:
+    """The rows without copies of a vector beyond its ``ids`` smallest ``vec_id``.
+
+    Equal vectors are equally near to everything and ties go to smaller ids, so
+    ``k`` nearest rows never need more than the first ``k + 1``.  Each task drops
+    its own surplus before the exchange.
+    """
+    copies = Window.partitionBy("vector").orderBy("vec_id")
+    return (rows.withColumn("copy", F.dense_rank().over(copies)).filter(F.col("copy") <= ids)
+            .drop("copy"))
+
+
 class KMeansTree:
     """Centres of a tree whose every inner node has up to ``branches`` children."""
 
@@ -106,8 +118,9 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, recall: float = 0.97,
 
     The tree sees ``sample`` rows, drawn by a hash; its leaves aim at
     ``leaf_rows`` rows each, but never less than four sample rows.  Leaves of
-    more than ``block_rows`` rows, such as copies of one vector, are dealt out
-    over several blocks that each return their best ``k``.
+    more than ``block_rows`` rows are dealt out over several blocks that each
+    return their best ``k``.  Of many copies of one vector only those that can be
+    among the nearest are filed.
     """
     rows = usable(vectors)
     drawn = hashed_sample(rows, "vec_id", sample).collect()
@@ -128,9 +141,10 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, recall: float = 0.97,
         if held:
             yield from _with_leaf(held, tree)
 
-    index = materialize(map_rows(rows, filed, "vec_id long, leaf int, vector array<double>"))
+    index = materialize(map_rows(first_copies(rows, k + 1), filed,
+                                 "vec_id long, leaf int, vector array<double>"))
     sizes = {r["leaf"]: r["n"] for r in index.groupBy("leaf").agg(F.count("*").alias("n")).collect()}
-    queries = index.filter(is_query)
+    queries = rows.filter(is_query)
     visits = _calibrate(queries, index, tree, set(sizes), k, recall, calibration)
     return _search(queries, index, tree, sizes, block_rows, k, visits)
 

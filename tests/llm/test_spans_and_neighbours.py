@@ -175,6 +175,16 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest(table.filter("vec_id > 1499"), F.lit(True)).count() == 0
 
 
+def test_copies_of_a_vector_answer_by_smallest_id(spark):
+    vectors = [[1.0, 0.0, 0.0]] * 300 + [[0.9, 0.1, 0.0], [0.0, 1.0, 0.0], [0.0, 1.0, 0.1]]
+    table = spark.createDataFrame([*enumerate(vectors), (2, vectors[2])], "vec_id long, embedding array<double>")
+    assert neighbours.first_copies(neighbours.usable(table), 6).count() == 7 + 3
+    found = {}
+    for r in neighbours.nearest(table, F.col("vec_id").isin(0, 3, 299, 300)).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert found == {0: [1, 2, 2, 3, 4], 3: [0, 1, 2, 2, 4], 299: [0, 1, 2, 2, 3], 300: [0, 1, 2, 2, 3]}
+
+
 def test_queries_in_small_leaves_find_all_neighbours(spark):
     rng = np.random.default_rng(5)
     vectors = np.concatenate([np.repeat(rng.normal(size=(24, 8)), 100, axis=0),
