@@ -202,3 +202,18 @@ def test_encryption_leaves_no_clear_text(spark):
     assert "salary" not in text and "list" not in text and '"bid":7' in text
     plain = decrypt_filedata(encrypted, key).first().filedata
     assert json.loads(plain) == {"d": [clear]}
+
+
+def test_file_lines_are_rendered_once(spark, tmp_path):
+    rendered = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def render(number):
+        rendered.add(1)
+        return f"line {number:04d}"
+
+    lines = spark.range(500).select(F.lit("one").alias("file_name"), F.lit("").alias("place"),
+                                    render("id").alias("line"))
+    write_named_files(lines, str(tmp_path), render_once=True)
+    assert rendered.value == 500 and os.listdir(tmp_path) == ["one"]
+    assert (tmp_path / "one").read_text(newline="").split("\r\n") == [f"line {i:04d}" for i in range(500)] + [""]
