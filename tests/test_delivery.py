@@ -217,3 +217,22 @@ def test_file_lines_are_rendered_once(spark, tmp_path):
     write_named_files(lines, str(tmp_path), render_once=True)
     assert rendered.value == 500 and os.listdir(tmp_path) == ["one"]
     assert (tmp_path / "one").read_text(newline="").split("\r\n") == [f"line {i:04d}" for i in range(500)] + [""]
+
+
+def test_ranges_of_lines_are_chosen_by_their_start(spark, tmp_path, monkeypatch):
+    from closebooks.sinks import files
+
+    plans, materialize = [], files.materialize
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(files, "materialize", noted)
+    # Long lines that differ only at their end.
+    lines = spark.range(50).select(F.lit("one").alias("file_name"), F.lit("").alias("place"), F.concat(
+        F.repeat(F.lit("é"), 5000), F.format_string("%02d", F.lit(49) - F.col("id"))).alias("line"))
+    write_named_files(lines, str(tmp_path))
+    assert "substring(line" in plans[0] and ", true" not in plans[0].split("Sort [")[1].split("\n")[0]
+    assert (tmp_path / "one").read_text(encoding="utf-8", newline="").split("\r\n") == [
+        "é" * 5000 + f"{i:02d}" for i in range(50)] + [""]
