@@ -236,3 +236,8 @@ def test_ranges_of_lines_are_chosen_by_their_start(spark, tmp_path, monkeypatch)
     assert "substring(line" in plans[0] and ", true" not in plans[0].split("Sort [")[1].split("\n")[0]
     assert (tmp_path / "one").read_text(encoding="utf-8", newline="").split("\r\n") == [
         "é" * 5000 + f"{i:02d}" for i in range(50)] + [""]
+
+
+def test_journal_payloads_read_the_stored_extract(spark, sf001):
+    read = jobs.gl_transaction_payloads(spark, sf001).inputFiles()
+    assert read and all("/gl-transaction-payloads-" in name for name in read)
