@@ -31,7 +31,7 @@ from pyspark.sql.utils import AnalysisException
 
 from closebooks.functions.formats import run_time
 from closebooks.plans.context import run_context
-from closebooks.session import materialize
+from closebooks.session import materialize, new_work_dir, stored
 from closebooks.sources.folders import child_folders
 from closebooks.sources.tables import SCHEMAS, empty_to_null, schema_of
 from closebooks.streaming.batches import read_merged, stored_folders, write_batch
@@ -86,6 +86,12 @@ def next_slice(tables, config, marks_path: str, segments: int = 1) -> tuple[Data
         .withColumn("last_mark", F.coalesce("last_mark", run_time(NO_MARK))))
     new = (tables.gl_je_headers.join(marked.drop("period_year"), request)
            .filter(F.col("posted_date") > F.col("last_mark")).drop("last_mark"))
+    posted = tables.gl_je_lines
+    if config.period_name is not None:
+        # One period has few of all journals.  Once they are stored, Spark knows how few and
+        # sends them to the lines, so that only the period's lines are shuffled.
+        new = stored(new, f"{new_work_dir(new.sparkSession, 'new-journals')}/headers")
+        posted = posted.join(new.select("je_header_id"), "je_header_id", "left_semi")
     accounts = scoped_accounts(tables, config, enabled_only=False, typed_only=False).select(
         "code_combination_id", "chart_of_accounts_id")
     current = (tables.gl_je_lines.filter(F.col("status") == "P")
@@ -96,7 +102,7 @@ def next_slice(tables, config, marks_path: str, segments: int = 1) -> tuple[Data
                .join(accounts, ["code_combination_id", "chart_of_accounts_id"], "left_semi")
                .groupBy(*request).agg(F.max("posted_date").alias("current_mark")))
     bounds = materialize(marked.join(current, request, "left"))
-    lines = (gl_transactions(tables, config, context=context, headers=new, segments=segments)
+    lines = (gl_transactions(tables, config, context=context, lines=posted, headers=new, segments=segments)
              .join(bounds.select(*request, "current_mark"), request)
              .filter(F.col("postingdate") <= F.col("current_mark")).drop("current_mark"))
     return lines, bounds.select(*request, F.col("period_year").cast("int").alias("period_year"),

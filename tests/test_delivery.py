@@ -241,3 +241,11 @@ def test_ranges_of_lines_are_chosen_by_their_start(spark, tmp_path, monkeypatch)
 def test_journal_payloads_read_the_stored_extract(spark, sf001):
     read = jobs.gl_transaction_payloads(spark, sf001).inputFiles()
     assert read and all("/gl-transaction-payloads-" in name for name in read)
+
+
+def test_slice_of_one_period_shuffles_only_its_lines(spark, tables, tmp_path):
+    from closebooks.sources.configs import ExtractConfig
+    from closebooks.streaming.runs import next_slice
+
+    lines, _ = next_slice(tables, ExtractConfig(code="one", period_name="Dec-24"), str(tmp_path / "marks"))
+    assert "LeftSemi" in lines._jdf.queryExecution().optimizedPlan().toString()
