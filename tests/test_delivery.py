@@ -249,3 +249,8 @@ def test_slice_of_one_period_shuffles_only_its_lines(spark, tables, tmp_path):
 
     lines, _ = next_slice(tables, ExtractConfig(code="one", period_name="Dec-24"), str(tmp_path / "marks"))
     assert "LeftSemi" in lines._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_delivered_journals_are_stored_by_column(spark, sf001):
+    assert all("/rows/" in name for name in jobs.gl_transaction_extract(spark, sf001).inputFiles())
+    assert jobs.gl_transaction_extract(spark, sf001).inputFiles()
