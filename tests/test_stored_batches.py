@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from closebooks.operators import journals
 from closebooks.plans.gl_transactions import gl_transactions
-from closebooks.plans.reconciliation import balance_journal_reconciliation
+from closebooks.plans.reconciliation import balance_journal_reconciliation, balances_from_journals
 from closebooks.streaming import runs
 from closebooks.streaming.batches import read_merged, stored_folders, write_batch
 from closebooks.sources.configs import ExtractConfig
@@ -93,3 +93,17 @@ def test_large_journals_are_spread(spark, monkeypatch, stretch):
     found = gl_transactions(t)
     assert found.count() == 302 and found.agg(F.sum("ccy2amt")).first()[0] == 45156
     assert balance_journal_reconciliation(t.gl_balances, t.gl_je_headers, t.gl_je_lines).first().difference == 0
+
+
+def test_more_lines_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(journals, "TASK_LINES", 20)
+    lines = [line(j, i, 1, 2, 1) for j in range(1, 101) for i in range(1, 7)]
+    t = made_tables(spark, gl_code_combinations=[account(1, "01")], gl_je_lines=lines + lines[:100],
+                    gl_je_headers=[header(j, period="Jan-20" if j % 2 else "Feb-20") for j in range(1, 101)])
+    joined = journals.join_headers(t.gl_je_lines, t.gl_je_headers.select("je_header_id", "ledger_id"))
+    shares = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 600 and max(shares) <= 60
+    found = balances_from_journals(t.gl_je_lines, t.gl_je_headers, t.gl_ledgers, t.gl_periods)
+    assert found.rdd.getNumPartitions() == 35
+    assert {(r.period_name, r.begin_dr, r.begin_cr, r.net_dr, r.net_cr) for r in found.collect()} == {
+        ("Jan-20", 0, 0, 600, 300), ("Feb-20", 600, 300, 600, 300)}
